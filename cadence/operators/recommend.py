@@ -30,6 +30,7 @@ from cadence.functions.prices import price_or_zero
 from cadence.functions.scoring import action_score
 from cadence.operators.metrics import MIN_INTERACTIONS, latest_per_key
 from cadence.operators.running import running_total
+from cadence.session import materialize, ship_package
 
 DEFAULT_CHUNK_EVENTS = 1 << 20  # events of one user folded by one task
 
@@ -48,6 +49,20 @@ def ranked_catalog(catalog: DataFrame) -> DataFrame:
             .withColumn("price_rank", F.row_number().over(w).cast("long")))
 
 
+# The dearest track of each catalog artist name, in DuckDB SQL over the stored tables.
+DEAREST_TRACK_SQL = """
+WITH catalog AS (
+  SELECT t.id AS track_id, t.name AS track_name, a.name AS artist_name, al.title AS album_title,
+         CAST(t.unit_price AS DOUBLE) AS unit_price
+  FROM tracks t JOIN albums al ON t.album_id = al.id JOIN artists a ON al.artist_id = a.id),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY artist_name
+                               ORDER BY unit_price DESC NULLS FIRST, track_id) AS r
+  FROM catalog WHERE artist_name IS NOT NULL)
+SELECT artist_name, track_id, track_name, album_title, unit_price FROM ranked WHERE r = 1
+"""
+
+
 def artist_tracks_by_price(catalog: DataFrame) -> DataFrame:
     """Each catalog artist name's dearest track, the one offered first."""
     return (ranked_catalog(catalog).where(F.col("price_rank") == 1)
@@ -120,7 +135,7 @@ def _seen_prefix(pairs: DataFrame, first_seen: DataFrame, ranked: DataFrame) ->
 def recommend_current(uev: DataFrame, catalog: DataFrame,
                       min_count: int = MIN_INTERACTIONS) -> DataFrame:
     """The rule evaluated once on each user's full history; no row when nothing qualifies."""
-    ranked = ranked_catalog(catalog)
+    ranked = materialize(ranked_catalog(catalog))
     names = ranked.select("artist_name").distinct()
     counts = uev.groupBy("user_id").agg(F.count(F.lit(1)).alias("events"))
     prefs = (artist_scores(uev).where(F.col("score") > 0)
@@ -229,8 +244,10 @@ def recommend_history(uev: DataFrame, catalog: DataFrame, min_count: int = MIN_I
     bounds how many consecutive events of one user a single task folds; the
     result does not depend on it.
     """
+    ship_package(uev.sparkSession)
     C = int(chunk_events)
-    ranked = ranked_catalog(catalog)
+    # Each of these feeds several branches below; written once, read many times.
+    ranked = materialize(ranked_catalog(catalog))
     names = ranked.select("artist_name").distinct()
 
     def chunk_of(n):
@@ -243,6 +260,7 @@ def recommend_history(uev: DataFrame, catalog: DataFrame, min_count: int = MIN_I
         named.select("user_id", "artist_name", "n", "action_score"), ["user_id", "artist_name"],
         ["n"], [F.floor(F.col("n") / F.lit(C))], value=F.col("action_score"), out="score"
     ).join(firsts, ["user_id", "artist_name"])
+    score_steps = materialize(score_steps)
 
     # When each (user, artist) pair's offer changes: rank r is offered from the
     # moment ranks 1..r-1 are all seen until r itself is seen.
@@ -262,7 +280,7 @@ def recommend_history(uev: DataFrame, catalog: DataFrame, min_count: int = MIN_I
             .join(ranked.select("artist_name", "price_rank", F.col("track_id").alias("offer")),
                   ["artist_name", "price_rank"], "left")
             .select("user_id", "artist_name", "n", "offer"))
-    offer_steps = early_offers.unionByName(tail)
+    offer_steps = materialize(early_offers.unionByName(tail))
 
     counts = uev.groupBy("user_id").agg(F.count(F.lit(1)).alias("events"))
 

@@ -20,6 +20,7 @@ from cadence.operators import running as run
 from cadence.operators import windows as win
 from cadence.operators.lookup import count_lookup, recommendation_lookup
 from cadence.operators.store import compact_change_log, merge_recommendations
+from cadence.session import materialize
 from cadence.sources.catalog import load_catalog
 from cadence.sources.logs import (distinct_records, keyed_json_records, offset_replay, read_log,
                                   topic_preview)
@@ -40,8 +41,11 @@ def player_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Known users' scored events with their arrival position ``n``."""
-    return rec.user_events(player_events(spark, data_dir))
+    """Known users' scored events with their arrival position ``n``.
+
+    Materialized once: the recommender jobs read it in several branches.
+    """
+    return materialize(rec.user_events(player_events(spark, data_dir)))
 
 
 # ------------------------------------------------------------------ logs and parsing

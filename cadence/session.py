@@ -23,7 +23,8 @@ def build_session(app_name: str = "cadence", master: str | None = None,
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
@@ -80,3 +81,16 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)
     sc._cadence_shipped = True
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and read it back (``checkpoint()``).
+
+    Used where one intermediate result feeds several branches of a plan: the
+    branches read the written rows instead of re-running the lineage, and a
+    lost executor does not force recomputation from the source.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession) + "/cadence/rdd")
+    return df.checkpoint(eager=True)

@@ -12,6 +12,13 @@ from pyspark.sql import functions as F
 
 from cadence.sources.logs import read_table
 
+# The joined catalog in DuckDB SQL over the stored tables.
+CATALOG_SNAPSHOT_SQL = """
+SELECT t.id AS track_id, t.name AS track_name, a.name AS artist_name, al.title AS album_title,
+       t.milliseconds AS track_length_ms, CAST(t.unit_price AS DOUBLE) AS unit_price
+FROM tracks t JOIN albums al ON t.album_id = al.id JOIN artists a ON al.artist_id = a.id
+"""
+
 CATALOG_COLUMNS = ["track_id", "track_name", "artist_name", "album_title",
                    "track_length_ms", "unit_price"]
 
