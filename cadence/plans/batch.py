@@ -320,3 +320,13 @@ def play_count_lookup(spark, data_dir):
            .unionByName(parse_player_events(spark, data_dir).where(F.col("user_id").isNotNull())
                         .select(F.col("user_id").alias("userId"))))
     return count_lookup(req, counts, "userId", "songplays", out="count")
+
+
+# ------------------------------------------------------------------ frames
+
+def frame_decode(spark, data_dir):
+    """Each camera frame's decodability, size and channel count."""
+    from cadence.operators.frames import frame_decode as decode
+    from cadence.session import ship_package
+    ship_package(spark)
+    return decode(read_log(spark, data_dir, "frames"))
