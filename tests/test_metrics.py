@@ -11,7 +11,7 @@ from cadence.operators import running as run
 from cadence.operators import windows as win
 from cadence.operators.store import compact_change_log, merge_recommendations
 from cadence.sources.logs import LOG_SCHEMA, read_log
-from tests.reference_rules import PLAYER_FIELDS, WEIGHTS, cents_mean, decode, load_strict, read_object, _INVALID
+from tests.rule_statements import PLAYER_FIELDS, WEIGHTS, cents_mean, decode, load_strict, read_object, _INVALID
 
 
 def _records(path):

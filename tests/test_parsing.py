@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from cadence.operators import events as ev
 from cadence.sources.logs import LOG_SCHEMA, read_log
-from tests.reference_rules import PLAYER_FIELDS, decode, load_strict, read_object, _INVALID
+from tests.rule_statements import PLAYER_FIELDS, decode, load_strict, read_object, _INVALID
 
 
 def _distinct_rows(path):

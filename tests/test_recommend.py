@@ -6,7 +6,7 @@ from cadence.operators import recommend as rec
 from cadence.operators.events import parse_player_events
 from cadence.sources.catalog import load_catalog
 from cadence.sources.logs import read_log
-from tests.reference_rules import history_picks
+from tests.rule_statements import history_picks
 
 CATALOG = [  # track_id, artist, price: the hand-built catalog of the rule's edge cases
     (1, "A", 1.99), (2, "A", 0.99), (3, "B", 0.99), (4, "B", 0.99), (5, "B", 0.99),
