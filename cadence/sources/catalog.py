@@ -35,14 +35,14 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, *, id_column: str
     """Read a database table in ``num_partitions`` parallel ranges of ``id_column``.
 
     ``bounds`` are the id range used to split the scan (rows outside it are still
-    read by the first and last ranges); when omitted they are fetched with one
-    small ``min``/``max`` query. Credentials and driver go in ``properties``.
+    read by the first and last ranges); when omitted they come from one small
+    ``min``/``max`` aggregate, pushed to the database where it supports that.
+    Credentials and driver go in ``properties``.
     """
     props = dict(properties or {})
     if bounds is None:
-        row = (spark.read.format("jdbc").options(url=url, **props)
-               .option("query", f"SELECT MIN({id_column}) AS lo, MAX({id_column}) AS hi FROM {table}")
-               .load().first())
+        row = (spark.read.format("jdbc").options(url=url, dbtable=table, **props).load()
+               .agg(F.min(id_column), F.max(id_column)).first())
         lo, hi = (row[0], row[1]) if row is not None else (None, None)
         bounds = (int(lo or 0), int(hi or 0))
     lo, hi = bounds

@@ -132,8 +132,18 @@ def kafka_replay_options(topic: str, partition: int, offset: int) -> dict[str, s
 
 
 def topic_preview(log: DataFrame, n: int = 10) -> DataFrame:
-    """Up to ``n`` distinct records of a log, for inspection (which ones is open)."""
-    return distinct_records(log).limit(n)
+    """Up to ``n`` distinct records of a log, for inspection (which ones is open).
+
+    Reads only a prefix of the log: the first ``k`` rows are de-duplicated and
+    ``k`` grows (x4) only while copies leave fewer than ``n`` distinct records,
+    so a preview of a huge log scans a few rows instead of shuffling all.
+    """
+    k = max(n, 1)
+    while True:
+        head = distinct_records(log.limit(k)).limit(n)
+        if head.count() >= n or log.limit(k + 1).count() <= k:
+            return head
+        k *= 4
 
 
 def keyed_json_records(df: DataFrame, key: Column, fields: list[str],
