@@ -124,3 +124,34 @@ def streaming_recommender(spark: SparkSession, data_dir: str, work_dir: str | No
     out = run_recommender(spark, log_source(data_dir, "player_log"), load_catalog(spark, data_dir),
                           stored, wd)
     return out["store"]
+
+
+def user_interactions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Users with at least ten actions, re-published in complete mode on the player stream."""
+    wd = run_work_dir(spark, work_dir, "user_interactions")
+    return jobs.player_metric(spark, log_source(data_dir, "player_log"), wd, "user_interactions")
+
+
+def artist_preferences(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Positive (user, artist) preferences, re-published in complete mode on the player stream."""
+    wd = run_work_dir(spark, work_dir, "artist_preferences")
+    return jobs.player_metric(spark, log_source(data_dir, "player_log"), wd, "artist_preferences")
+
+
+def track_popularity(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Positive tracks by revenue score, re-published in complete mode on the player stream."""
+    wd = run_work_dir(spark, work_dir, "track_popularity")
+    return jobs.player_metric(spark, log_source(data_dir, "player_log"), wd, "track_popularity")
+
+
+def user_profiles(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Per-user recommender state after the player log, kept in streaming state."""
+    wd = run_work_dir(spark, work_dir, "user_profiles")
+    return jobs.user_profiles(spark, log_source(data_dir, "player_log"), wd)
+
+
+def malformed_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Unreadable listen and player records written to a quarantine table."""
+    wd = run_work_dir(spark, work_dir, "malformed_quarantine")
+    return jobs.quarantine_malformed(
+        spark, [log_source(data_dir, "listen_log"), log_source(data_dir, "player_log")], wd)

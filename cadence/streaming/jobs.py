@@ -252,3 +252,92 @@ def deliver(spark: SparkSession, src: LogSource, readers_dir: str, reader: str,
     new_ids = spark.createDataFrame([(i,) for i in sorted(
         {r["batch_id"] for r in table.committed_ids().collect()} - before)], "batch_id long")
     return table.appended().join(F.broadcast(new_ids), "batch_id", "left_semi").drop("batch_id")
+
+
+# ------------------------------------------------------------------ player metrics and profiles
+
+def _player_events(spark, src, dedupe_within):
+    return ev.score_events(ev.parse_player_events(distinct_stream(src.read(spark), dedupe_within),
+                                                  distinct=False))
+
+
+def player_metric(spark: SparkSession, src: LogSource, work_dir: str, metric: str, *,
+                  dedupe_within: str | None = None) -> DataFrame:
+    """``user_interactions``, ``artist_preferences`` or ``track_popularity`` kept in complete mode.
+
+    Each trigger re-publishes the whole filtered, sorted table, so a group whose
+    score falls to 0 or below disappears instead of leaving a stale row.
+    """
+    build = {"user_interactions": m.user_interactions, "artist_preferences": m.artist_preferences,
+             "track_popularity": m.track_popularity}[metric]
+    agg = build(_player_events(spark, src, dedupe_within))
+    return run_aggregate(agg, work_dir, "complete", name=metric).latest_batch()
+
+
+_PROFILE_STATE = "count long, artists array<string>, scores array<bigint>, seen array<bigint>"
+_PROFILE_OUT = ("user_id string, interaction_count bigint, artists array<string>, "
+                "scores array<bigint>, seen_track_ids array<int>")
+
+
+def _profile_fold(key, batches, state):
+    import pandas as pd
+
+    if state.exists:
+        count, artists, scores, seen = state.get
+        artists, scores, seen = list(artists), list(scores), set(seen)
+    else:
+        count, artists, scores, seen = 0, [], [], set()
+    index = {a: i for i, a in enumerate(artists)}
+    for pdf in batches:
+        count += len(pdf)
+        for artist, track, s in zip(pdf["artist_name"].to_numpy(dtype=object),
+                                    pdf["track_id"].to_numpy(dtype=object),
+                                    pdf["action_score"].to_numpy(dtype=object)):
+            if artist is not None:
+                i = index.get(artist)
+                if i is None:
+                    i = index[artist] = len(artists)
+                    artists.append(artist)
+                    scores.append(0)
+                scores[i] += int(s)
+            if track is not None and not pd.isna(track):
+                seen.add(int(track))
+    ordered = sorted(seen)
+    state.update((count, artists, scores, ordered))
+    yield pd.DataFrame({"user_id": [key[0]], "interaction_count": [count], "artists": [artists],
+                        "scores": [scores], "seen_track_ids": [ordered]})
+
+
+def user_profiles(spark: SparkSession, src: LogSource, work_dir: str, *,
+                  dedupe_within: str | None = None) -> DataFrame:
+    """Per-user state (count, score per artist, tracks touched) kept across batches and restarts."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    from cadence.session import ship_package
+    ship_package(spark)
+    ev_ = _player_events(spark, src, dedupe_within).where(F.col("user_id").isNotNull())
+    profiles = ev_.select("user_id", "artist_name", F.col("track_id").cast("long").alias("track_id"),
+                          "action_score").groupBy("user_id").applyInPandasWithState(
+        _profile_fold, _PROFILE_OUT, _PROFILE_STATE, "update", GroupStateTimeout.NoTimeout)
+    table = run_aggregate(profiles, work_dir, "update", name="user_profiles")
+    return table.latest_per_key(["user_id"]).select(
+        "user_id", "interaction_count",
+        F.map_from_arrays("artists", "scores").alias("artist_scores"), "seen_track_ids")
+
+
+def quarantine_malformed(spark: SparkSession, sources: list[LogSource], work_dir: str, *,
+                         dedupe_within: str | None = None) -> DataFrame:
+    """Append unreadable records (with the reason) of each log to its quarantine table.
+
+    Each log has its own table ``<work_dir>/table-<i>`` (a file sink owns its
+    folder); the result is their union.
+    """
+    out = spark.createDataFrame([], "topic string, partition int, offset bigint, reason string, value binary")
+    for i, src in enumerate(sources):
+        bad = ev.malformed_records(distinct_stream(src.read(spark), dedupe_within), distinct=False)
+        finish(bad.writeStream.format("parquet").outputMode("append")
+               .option("path", f"{work_dir}/table-{i}")
+               .option("checkpointLocation", f"{work_dir}/checkpoint-{i}")
+               .trigger(availableNow=True).start(), True)
+        out = out.unionByName(spark.read.parquet(f"{work_dir}/table-{i}"))
+    return out

@@ -23,6 +23,7 @@ and a catalog above ``max_catalog_tracks`` is refused rather than shipped.
 
 from __future__ import annotations
 
+import heapq
 from typing import Iterator
 
 import pandas as pd
@@ -60,7 +61,13 @@ def ranked_track_lists(catalog: DataFrame, max_tracks: int = MAX_CATALOG_TRACKS)
 
 
 def make_state_fold(lists_bc, min_count: int = m.MIN_INTERACTIONS):
-    """The per-user state function for ``applyInPandasWithState``."""
+    """The per-user state function for ``applyInPandasWithState``.
+
+    Within a micro-batch the user's eligible artists (score above 0 and an
+    unseen track left) sit in a heap ordered by (score desc, first position)
+    with lazy invalidation, and each artist's offer is a pointer into its
+    price-ranked tracks that only moves forward; an event costs O(log artists).
+    """
 
     def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         lists = lists_bc.value
@@ -71,12 +78,32 @@ def make_state_fold(lists_bc, min_count: int = m.MIN_INTERACTIONS):
         else:
             count, artists, scores, firsts, pointers, seen = 0, [], [], [], [], set()
         index = {a: i for i, a in enumerate(artists)}
+        version = [0] * len(artists)
+        offered_by: dict[int, list[int]] = {}
+        heap: list[tuple] = []
+
+        def refresh(i: int) -> None:
+            """Advance artist i's offer past seen tracks and re-queue it if eligible."""
+            offers = lists.get(artists[i]) or []
+            p = pointers[i]
+            while p < len(offers) and offers[p] in seen:
+                p += 1
+            pointers[i] = p
+            version[i] += 1
+            if p < len(offers):
+                offered_by.setdefault(offers[p], []).append(i)
+                if scores[i] > 0:
+                    heapq.heappush(heap, (-scores[i], firsts[i], i, version[i]))
+
+        for i in range(len(artists)):
+            refresh(i)
         pdf = pd.concat(list(batches), ignore_index=True).sort_values(["partition", "offset"])
         last = None
         for artist, track, s in zip(pdf["artist_name"].to_numpy(dtype=object),
                                     pdf["track_id"].to_numpy(dtype=object),
                                     pdf["action_score"].to_numpy(dtype=object)):
             count += 1
+            touched = set()
             if artist is not None:
                 i = index.get(artist)
                 if i is None:
@@ -85,23 +112,23 @@ def make_state_fold(lists_bc, min_count: int = m.MIN_INTERACTIONS):
                     scores.append(0)
                     firsts.append(count)
                     pointers.append(0)
+                    version.append(0)
                 scores[i] += int(s)
+                touched.add(i)
             if track is not None and not pd.isna(track):
-                seen.add(int(track))
+                t = int(track)
+                if t not in seen:
+                    seen.add(t)
+                    touched.update(offered_by.pop(t, []))
+            for i in touched:
+                refresh(i)
             if count < min_count:
                 continue
-            for i in sorted((i for i in range(len(artists)) if scores[i] > 0),
-                            key=lambda i: (-scores[i], firsts[i])):
-                offers = lists.get(artists[i])
-                if not offers:
-                    continue
-                p = pointers[i]
-                while p < len(offers) and offers[p] in seen:
-                    p += 1
-                pointers[i] = p
-                if p < len(offers):
-                    last = (count, offers[p], artists[i], scores[i])
-                    break
+            while heap and heap[0][3] != version[heap[0][2]]:
+                heapq.heappop(heap)
+            if heap:
+                i = heap[0][2]
+                last = (count, lists[artists[i]][pointers[i]], artists[i], scores[i])
         state.update((count, artists, scores, firsts, pointers, sorted(seen)))
         if last is not None:
             yield pd.DataFrame({"user_id": [key[0]], "n": [last[0]], "track_id": [last[1]],

@@ -116,3 +116,16 @@ def test_counters_and_views(spark, sf001, scratch):
     loc = jobs.location_counts(spark, src, f"{scratch}/loc")
     assert _rows(loc, ["location", "count"]) == _rows(
         lis.groupBy("location").agg(F.count("*").alias("count")), ["location", "count"])
+
+
+def test_stream_tables_equal_batch(spark, odd_dir, scratch):
+    from cadence.plans import streams
+
+    for name, cols in [("user_interactions", ["user_id", "interaction_count", "total_preference_score"]),
+                       ("artist_preferences", ["user_id", "artist_name", "artist_score", "avg_price"]),
+                       ("track_popularity", ["track_id", "track_name", "popularity_score", "revenue_score"]),
+                       ("malformed_quarantine", ["topic", "partition", "offset", "reason"]),
+                       ("user_profiles", ["user_id", "interaction_count", "seen_track_ids"])]:
+        got = getattr(streams, name)(spark, odd_dir, work_dir=f"{scratch}/{name}")
+        want = getattr(batch, name)(spark, odd_dir)
+        assert _rows(got, cols) == _rows(want, cols), name
