@@ -204,9 +204,13 @@ def _fold_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
     version: dict[str, int] = {}
     heap: list[tuple] = []
     out_n, out_t, out_a, out_s = [], [], [], []
-    cols = [pdf[c].to_numpy(dtype=object) for c in
-            ("n", "kind", "artist_name", "set_score", "score", "first_n", "set_offer", "offer")]
-    for n, kind, artist, set_score, s, fn, set_offer, off in zip(*cols):
+    # Plain Python lists, nulls resolved once per column rather than per row.
+    has_offer = pdf["offer"].notna().tolist()
+    cols = (pdf["n"].tolist(), pdf["kind"].tolist(), pdf["artist_name"].tolist(),
+            pdf["set_score"].tolist(), pdf["score"].fillna(0).astype("int64").tolist(),
+            pdf["first_n"].fillna(0).astype("int64").tolist(), pdf["set_offer"].tolist(),
+            pdf["offer"].fillna(0).astype("int64").tolist(), has_offer)
+    for n, kind, artist, set_score, s, fn, set_offer, off, off_ok in zip(*cols):
         if kind == 3:
             while heap and heap[0][3] != version[heap[0][2]]:
                 heapq.heappop(heap)
@@ -218,10 +222,10 @@ def _fold_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
                 out_s.append(score[a])
             continue
         if set_score:
-            score[artist] = int(s)
-            first[artist] = int(fn)
+            score[artist] = s
+            first[artist] = fn
         if set_offer:
-            offer[artist] = None if off is None or pd.isna(off) else int(off)
+            offer[artist] = off if off_ok else None
         v = version.get(artist, 0) + 1
         version[artist] = v
         if score.get(artist, 0) > 0 and offer.get(artist) is not None:
@@ -330,7 +334,12 @@ def recommend_history(uev: DataFrame, catalog: DataFrame, min_count: int = MIN_I
         F.lit(None).cast("long").alias("offer"))
     timeline = starts.unionByName(scores_tl).unionByName(offers_tl).unionByName(evals_tl)
 
-    picks = timeline.groupBy("user_id", "chunk").applyInPandas(_fold_chunk, schema=_PICKS)
+    # The fold is Python-heavy but its input is narrow, so adaptive execution
+    # would pack it into very few tasks; an explicit partition count keeps it
+    # spread over the cluster (the grouping reuses this partitioning).
+    parts = int(uev.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    picks = (timeline.repartition(parts, "user_id", "chunk")
+             .groupBy("user_id", "chunk").applyInPandas(_fold_chunk, schema=_PICKS))
     return _with_track_details(picks, catalog).select(
         "user_id", "n", "track_id", "track_name", "artist_name", "album_title", "unit_price", "score")
 
