@@ -130,6 +130,21 @@ def _listens(spark, src, dedupe_within):
     return ev.parse_listen_events(distinct_stream(src.read(spark), dedupe_within), distinct=False)
 
 
+def start_aggregate(agg: DataFrame, work_dir: str, mode: str, *, once: bool = True,
+                    trigger: str | None = None, name: str | None = None) -> tuple[BatchTable, StreamingQuery]:
+    """Start a streaming aggregate writing into a :class:`BatchTable`; do not wait."""
+    table = BatchTable(agg.sparkSession, f"{work_dir}/table")
+    writer = (agg.writeStream.outputMode(mode).foreachBatch(table.writer())
+              .option("checkpointLocation", f"{work_dir}/checkpoint"))
+    if name:
+        writer = writer.queryName(name)
+    if trigger and not once:
+        writer = writer.trigger(processingTime=trigger)
+    elif once:
+        writer = writer.trigger(availableNow=True)
+    return table, writer.start()
+
+
 def run_aggregate(agg: DataFrame, work_dir: str, mode: str, *, once: bool = True,
                   trigger: str | None = None, name: str | None = None) -> BatchTable:
     """Run a streaming aggregate into a :class:`BatchTable` under ``work_dir``."""

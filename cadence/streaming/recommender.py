@@ -37,7 +37,7 @@ from cadence.operators import events as ev
 from cadence.operators import metrics as m
 from cadence.operators.recommend import ranked_catalog
 from cadence.session import ship_package
-from cadence.streaming.jobs import LogSource, distinct_stream, run_aggregate
+from cadence.streaming.jobs import LogSource, distinct_stream, finish, start_aggregate
 from cadence.streaming.sinks import BatchTable
 
 MAX_CATALOG_TRACKS = 5_000_000  # largest catalog shipped to every executor
@@ -170,23 +170,20 @@ def run_recommender(spark: SparkSession, player: LogSource, catalog: DataFrame,
 
     writer = (picks.writeStream.outputMode("update").foreachBatch(upsert)
               .queryName("recommender").option("checkpointLocation", f"{work_dir}/checkpoint"))
-    query = (writer.trigger(availableNow=True) if once else writer).start()
-
-    tables = {
-        "user_interactions": run_aggregate(m.user_interactions(events), f"{work_dir}/user_interactions",
-                                           "complete", once=once, name="user_interactions"),
-        "artist_preferences": run_aggregate(m.artist_preferences(events), f"{work_dir}/artist_preferences",
-                                            "complete", once=once, name="artist_preferences"),
-        "track_popularity": run_aggregate(m.track_popularity(events), f"{work_dir}/track_popularity",
-                                          "complete", once=once, name="track_popularity"),
-    }
-    if once:
-        query.awaitTermination()
-    else:
-        query.processAllAvailable()
-        query.stop()
-    if query.exception() is not None:
-        raise query.exception()
+    queries = [(writer.trigger(availableNow=True) if once else writer).start()]
+
+    # The three metric tables are separate queries over the same log, started
+    # together with the recommender and re-published in complete mode.
+    tables = {}
+    for name, build in (("user_interactions", m.user_interactions),
+                        ("artist_preferences", m.artist_preferences),
+                        ("track_popularity", m.track_popularity)):
+        table, query = start_aggregate(build(events), f"{work_dir}/{name}", "complete", once=once,
+                                       name=name)
+        tables[name] = table
+        queries.append(query)
+    for query in queries:
+        finish(query, once)
     out = {name: t.latest_batch() for name, t in tables.items()}
     out["store"] = store.latest_per_key(["user_id"])
     return out
