@@ -158,6 +158,22 @@ def keyed_json_records(df: DataFrame, key: Column, fields: list[str],
                      value.cast("binary").alias("value"))
 
 
+def unkeyed_records(df: DataFrame, value: Column, keep: list[str] | None = None) -> DataFrame:
+    """Rows as broker records with a binary ``value`` and no key (spread over partitions)."""
+    return df.select(*(keep or []), F.lit(None).cast("binary").alias("key"),
+                     value.cast("binary").alias("value"))
+
+
+def ordered_by_key(records: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:
+    """Records grouped by ``key`` into writer tasks and sorted within each key by ``order``.
+
+    A producer task then sends each key's records in order; the broker puts
+    one key in one topic partition, so consumers see them in that order.
+    """
+    n = partitions or int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return records.repartition(n, "key").sortWithinPartitions("key", *order)
+
+
 def write_kafka(records: DataFrame, bootstrap: str, topic: str,
                 options: dict[str, str] | None = None) -> None:
     """Publish ``key``/``value`` rows to a topic, acknowledged by all replicas.

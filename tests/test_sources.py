@@ -44,3 +44,30 @@ def test_replay_and_preview(spark, odd_dir):
     rows = preview.collect()
     assert len(rows) == 10
     assert len({(r["topic"], r["partition"], r["offset"]) for r in rows}) == 10
+
+
+def test_per_record_callback_reports_failures(spark):
+    from cadence.operators.callbacks import apply_per_record
+    from cadence.sources.logs import LOG_SCHEMA
+    # Payloads made up for this test: two good, one not JSON, one the callback rejects.
+    rows = [(None, b'{"userId": "1"}', "t", 0, 0, None), (None, b'{"userId": "2"}', "t", 0, 1, None),
+            (None, b"{bad", "t", 0, 2, None), (None, b'{"other": 1}', "t", 0, 3, None)]
+    out = apply_per_record(spark.createDataFrame(rows, LOG_SCHEMA), lambda e: e["userId"])
+    got = {r["offset"]: (r["result"], r["error"] is not None) for r in out.collect()}
+    assert got == {0: ("1", False), 1: ("2", False), 2: (None, True), 3: (None, True)}
+
+
+def test_keyed_and_unkeyed_records(spark):
+    from cadence.sources.logs import keyed_json_records, ordered_by_key, unkeyed_records
+    df = spark.createDataFrame([("u1", 1, None, 5), ("u2", 2, "x", 3), ("u1", 3, "y", 1)],
+                               "user_id string, track_id int, note string, seq int")
+    recs = keyed_json_records(df, F.col("user_id"), ["user_id", "track_id", "note"], keep=["seq"])
+    values = {r["seq"]: (bytes(r["key"]), bytes(r["value"]).decode()) for r in recs.collect()}
+    assert values[5] == (b"u1", '{"user_id":"u1","track_id":1,"note":null}')
+    ordered = ordered_by_key(recs, ["seq"], partitions=2)
+    per_key = {}
+    for r in ordered.collect():
+        per_key.setdefault(bytes(r["key"]), []).append(r["seq"])
+    assert per_key == {b"u1": [1, 5], b"u2": [3]}
+    blobs = unkeyed_records(df, F.col("note").cast("binary")).collect()
+    assert all(r["key"] is None for r in blobs)
