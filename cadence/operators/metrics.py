@@ -133,3 +133,92 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
     ordering = F.struct(*[F.col(c) for c in order])
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in others]), ordering).alias("_r"))
     return latest.select(*keys, *[F.col("_r." + c).alias(c) for c in others])
+
+
+# ------------------------------------------------------------------ the same metrics in DuckDB SQL
+# Over the stored logs registered as views named after them. A payload counts
+# as an event when it is valid UTF-8 holding a JSON object; text fields take
+# strings as they are and numbers as their text, numeric fields take only JSON
+# numbers (integers within range for int fields).
+
+def _text_field(name: str, source: str = "j") -> str:
+    return (f"CASE WHEN json_type({source}, '$.{name}') = 'VARCHAR' THEN json_extract_string({source}, '$.{name}') "
+            f"WHEN json_type({source}, '$.{name}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+            f"THEN json_extract({source}, '$.{name}')::VARCHAR END AS {name}")
+
+
+def _int_field(name: str, source: str = "j") -> str:
+    return (f"CASE WHEN json_type({source}, '$.{name}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST(json_extract({source}, '$.{name}')::VARCHAR AS INTEGER) END AS {name}")
+
+
+def _double_field(name: str, source: str = "j") -> str:
+    return (f"CASE WHEN json_type({source}, '$.{name}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+            f"THEN json_extract({source}, '$.{name}')::DOUBLE END AS {name}")
+
+
+def _json_objects(log: str) -> str:
+    return f"""
+rec AS (SELECT DISTINCT topic, "partition", "offset", value FROM {log}),
+txt AS (SELECT "partition", "offset", try(decode(value)) AS t FROM rec),
+obj AS (SELECT "partition", "offset",
+               CASE WHEN json_valid(t) AND json_type(t::JSON) = 'OBJECT' THEN t::JSON END AS j
+        FROM txt)"""
+
+
+# Player events with their action score (one row per distinct record).
+PLAYER_EVENTS_SQL = "WITH" + _json_objects("player_log") + f""",
+ev AS (
+  SELECT "partition", "offset", {_text_field("user_id")}, {_int_field("track_id")},
+         {_text_field("track_name")}, {_text_field("artist_name")}, {_text_field("album_title")},
+         {_double_field("unit_price")}, {_text_field("action_type")}
+  FROM obj),
+scored AS (
+  SELECT *, CASE action_type WHEN 'like' THEN 3 WHEN 'play' THEN 1 WHEN 'skip' THEN -1
+                             WHEN 'dislike' THEN -3 ELSE 0 END AS action_score,
+         CAST(round(unit_price * 100) AS BIGINT) AS cents
+  FROM ev)
+"""
+
+_MEAN_PRICE = ("CAST(floor((2 * sum(cents) + count(cents)) / nullif(2 * count(cents), 0)) AS DOUBLE) / 100")
+
+# Users with at least ten player actions.
+USER_INTERACTIONS_SQL = PLAYER_EVENTS_SQL + """
+SELECT user_id, count(*) AS interaction_count, sum(action_score) AS total_preference_score
+FROM scored GROUP BY user_id HAVING count(*) >= 10
+"""
+
+# Positively scored (user, artist) pairs with interactions, score and mean price.
+ARTIST_PREFERENCES_SQL = PLAYER_EVENTS_SQL + f"""
+SELECT user_id, artist_name, count(*) AS artist_interactions, sum(action_score) AS artist_score,
+       {_MEAN_PRICE} AS avg_price
+FROM scored GROUP BY user_id, artist_name HAVING sum(action_score) > 0
+"""
+
+# Positively scored tracks with popularity, mean price and revenue score.
+TRACK_POPULARITY_SQL = PLAYER_EVENTS_SQL + f"""
+SELECT track_id, track_name, artist_name, album_title, count(*) AS total_interactions,
+       sum(action_score) AS popularity_score, {_MEAN_PRICE} AS avg_price,
+       sum(action_score) * ({_MEAN_PRICE}) AS revenue_score
+FROM scored GROUP BY track_id, track_name, artist_name, album_title HAVING sum(action_score) > 0
+"""
+
+# Distinct (user, track) pairs of player actions.
+SEEN_TRACKS_SQL = PLAYER_EVENTS_SQL + """
+SELECT DISTINCT user_id, track_id FROM scored WHERE user_id IS NOT NULL AND track_id IS NOT NULL
+"""
+
+# Listen events: the text fields the counters group on.
+LISTEN_FIELDS_SQL = "WITH" + _json_objects("listen_log") + f""",
+ev AS (SELECT "partition", "offset", {_text_field("userId")}, {_text_field("artist")},
+              {_text_field("location")}, {_text_field("level")} FROM obj)
+"""
+
+# Listen events per location.
+LOCATION_COUNTS_SQL = LISTEN_FIELDS_SQL + 'SELECT location, count(*) AS "count" FROM ev GROUP BY location'
+
+# Song plays per user id.
+USER_PLAY_COUNTS_SQL = LISTEN_FIELDS_SQL + "SELECT userId, count(*) AS songplays FROM ev GROUP BY userId"
+
+# Song plays per artist.
+ARTIST_PLAY_COUNTS_SQL = LISTEN_FIELDS_SQL + "SELECT artist, count(*) AS songplays FROM ev GROUP BY artist"
