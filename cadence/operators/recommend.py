@@ -360,3 +360,55 @@ def stale_recommendations(latest: DataFrame, current: DataFrame, uev: DataFrame)
             .join(counts, "user_id", "inner")
             .select("user_id", "stale_track_id", "stale_n", "current_track_id",
                     (F.col("events") - F.col("stale_n")).alias("events_since")))
+
+
+# ------------------------------------------------------------------ the rule in DuckDB SQL
+# A direct statement of the rule for checking: every event is joined with the
+# user's whole earlier history, so it is quadratic per user and meant for
+# small test data only.
+
+def _history_sql() -> str:
+    from cadence.operators.metrics import PLAYER_EVENTS_SQL
+    return PLAYER_EVENTS_SQL + """,
+catalog AS (
+  SELECT t.id AS track_id, t.name AS track_name, a.name AS artist_name, al.title AS album_title,
+         CAST(t.unit_price AS DOUBLE) AS unit_price
+  FROM tracks t JOIN albums al ON t.album_id = al.id JOIN artists a ON al.artist_id = a.id),
+numbered AS (
+  SELECT user_id, artist_name, track_id, action_score AS s,
+         row_number() OVER (PARTITION BY user_id ORDER BY "partition", "offset") AS n
+  FROM scored WHERE user_id IS NOT NULL),
+pref AS (
+  SELECT p.user_id, p.n, e.artist_name, sum(e.s) AS score, min(e.n) AS first_n
+  FROM numbered p JOIN numbered e ON e.user_id = p.user_id AND e.n <= p.n
+  WHERE p.n >= 10 AND e.artist_name IS NOT NULL
+  GROUP BY p.user_id, p.n, e.artist_name HAVING sum(e.s) > 0),
+pick AS (
+  SELECT p.user_id, p.n, c.track_id, c.track_name, c.artist_name, c.album_title, c.unit_price, p.score,
+         row_number() OVER (PARTITION BY p.user_id, p.n
+                            ORDER BY p.score DESC, p.first_n, c.unit_price DESC NULLS FIRST, c.track_id) AS r
+  FROM pref p JOIN catalog c ON c.artist_name = p.artist_name
+  WHERE NOT EXISTS (SELECT 1 FROM numbered x
+                    WHERE x.user_id = p.user_id AND x.track_id = c.track_id AND x.n <= p.n)),
+history AS (
+  SELECT user_id, n, track_id, track_name, artist_name, album_title,
+         coalesce(unit_price, 0.0) AS unit_price, CAST(score AS DOUBLE) AS score
+  FROM pick WHERE r = 1)
+"""
+
+
+# The pick after every event from a user's tenth on.
+RECOMMEND_HISTORY_SQL = _history_sql() + "SELECT * FROM history"
+
+# Each user's last pick.
+RECOMMEND_LATEST_SQL = _history_sql() + """
+SELECT h.* FROM history h
+JOIN (SELECT user_id, max(n) AS n FROM history GROUP BY user_id) l USING (user_id, n)
+"""
+
+# The pick on each user's full history.
+RECOMMEND_CURRENT_SQL = _history_sql() + """
+SELECT h.user_id, h.track_id, h.track_name, h.artist_name, h.album_title, h.unit_price, h.score
+FROM history h
+JOIN (SELECT user_id, count(*) AS n FROM numbered GROUP BY user_id) c USING (user_id, n)
+"""

@@ -48,3 +48,30 @@ def sliding_level_counts(listens: DataFrame) -> DataFrame:
 def watermarked_level_counts(listens: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Tumbling level counts with a watermark; in append mode each window is emitted once."""
     return window_counts(listens, watermark=delay)
+
+
+# ------------------------------------------------------------------ the same counts in DuckDB SQL
+
+def _listen_times_sql() -> str:
+    from cadence.operators.metrics import _json_objects, _text_field
+    bigint_ts = ("CASE WHEN json_type(j, '$.ts') IN ('BIGINT', 'UBIGINT') "
+                 "THEN TRY_CAST(json_extract(j, '$.ts')::VARCHAR AS BIGINT) END AS ts")
+    return "WITH" + _json_objects("listen_log") + f""",
+ev AS (SELECT {bigint_ts}, {_text_field("level")} FROM obj),
+timed AS (SELECT ts, level FROM ev WHERE ts IS NOT NULL)
+"""
+
+
+# Listen events per one-minute window (aligned to the epoch) and level.
+TUMBLING_LEVEL_COUNTS_SQL = _listen_times_sql() + """
+SELECT make_timestamp(w * 1000000) AS window_start, make_timestamp((w + 60) * 1000000) AS window_end, level, count(*) AS "count"
+FROM (SELECT floor(ts / 60)::BIGINT * 60 AS w, level FROM timed) GROUP BY w, level
+"""
+
+# Listen events per level in one-minute windows starting every 30 seconds.
+SLIDING_LEVEL_COUNTS_SQL = _listen_times_sql() + """
+SELECT make_timestamp(w * 1000000) AS window_start, make_timestamp((w + 60) * 1000000) AS window_end, level, count(*) AS "count"
+FROM (SELECT floor(ts / 30)::BIGINT * 30 AS w, level FROM timed
+      UNION ALL SELECT floor(ts / 30)::BIGINT * 30 - 30 AS w, level FROM timed)
+GROUP BY w, level
+"""

@@ -7,6 +7,8 @@ import duckdb
 import pytest
 
 from cadence.operators import metrics as m
+from cadence.operators import recommend as rec
+from cadence.operators import windows as win
 from cadence.operators.recommend import DEAREST_TRACK_SQL
 from cadence.plans import batch
 from cadence.sources.catalog import CATALOG_SNAPSHOT_SQL
@@ -21,12 +23,23 @@ STATEMENTS = {
     "location_counts": m.LOCATION_COUNTS_SQL,
     "user_play_counts": m.USER_PLAY_COUNTS_SQL,
     "artist_play_counts": m.ARTIST_PLAY_COUNTS_SQL,
+    "tumbling_level_counts": win.TUMBLING_LEVEL_COUNTS_SQL,
+    "sliding_level_counts": win.SLIDING_LEVEL_COUNTS_SQL,
+    "recommend_history": rec.RECOMMEND_HISTORY_SQL,
+    "recommend_latest": rec.RECOMMEND_LATEST_SQL,
+    "recommend_current": rec.RECOMMEND_CURRENT_SQL,
 }
 
 
 def _norm(row):
-    return tuple(None if isinstance(v, float) and math.isnan(v) else
-                 (round(v, 6) if isinstance(v, float) else v) for v in row)
+    out = []
+    for v in row:
+        if isinstance(v, float):
+            v = None if math.isnan(v) else round(v, 6)
+        elif hasattr(v, "timestamp"):
+            v = int(v.timestamp())
+        out.append(v)
+    return tuple(out)
 
 
 @pytest.mark.parametrize("folder", ["sf01", "odd_dir"])
@@ -37,6 +50,7 @@ def test_job_equals_sql(spark, request, folder, name):
     for f in os.listdir(data_dir):
         if f.endswith(".parquet"):
             con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{data_dir}/{f}')")
+    con.execute("SET TimeZone = 'UTC'")
     want = sorted((_norm(r) for r in con.execute(STATEMENTS[name]).fetchall()), key=str)
     got = sorted((_norm(r) for r in getattr(batch, name)(spark, data_dir).collect()), key=str)
     assert got == want
