@@ -157,11 +157,16 @@ def _double_field(name: str, source: str = "j") -> str:
             f"THEN json_extract({source}, '$.{name}')::DOUBLE END AS {name}")
 
 
+def _bigint_field(name: str, source: str = "j") -> str:
+    return (f"CASE WHEN json_type({source}, '$.{name}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST(json_extract({source}, '$.{name}')::VARCHAR AS BIGINT) END AS {name}")
+
+
 def _json_objects(log: str) -> str:
     return f"""
-rec AS (SELECT DISTINCT topic, "partition", "offset", value FROM {log}),
-txt AS (SELECT "partition", "offset", try(decode(value)) AS t FROM rec),
-obj AS (SELECT "partition", "offset",
+rec AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM {log}),
+txt AS (SELECT "partition", "offset", "timestamp", try(decode(value)) AS t FROM rec),
+obj AS (SELECT "partition", "offset", "timestamp",
                CASE WHEN json_valid(t) AND json_type(t::JSON) = 'OBJECT' THEN t::JSON END AS j
         FROM txt)"""
 
@@ -171,7 +176,8 @@ PLAYER_EVENTS_SQL = "WITH" + _json_objects("player_log") + f""",
 ev AS (
   SELECT "partition", "offset", {_text_field("user_id")}, {_int_field("track_id")},
          {_text_field("track_name")}, {_text_field("artist_name")}, {_text_field("album_title")},
-         {_double_field("unit_price")}, {_text_field("action_type")}
+         {_int_field("track_length_ms")}, {_double_field("unit_price")}, {_text_field("action_type")},
+         {_text_field("timestamp")}
   FROM obj),
 scored AS (
   SELECT *, CASE action_type WHEN 'like' THEN 3 WHEN 'play' THEN 1 WHEN 'skip' THEN -1
@@ -208,10 +214,82 @@ SEEN_TRACKS_SQL = PLAYER_EVENTS_SQL + """
 SELECT DISTINCT user_id, track_id FROM scored WHERE user_id IS NOT NULL AND track_id IS NOT NULL
 """
 
-# Listen events: the text fields the counters group on.
+# Listen events with all eighteen fields, event time and broker time.
 LISTEN_FIELDS_SQL = "WITH" + _json_objects("listen_log") + f""",
-ev AS (SELECT "partition", "offset", {_text_field("userId")}, {_text_field("artist")},
-              {_text_field("location")}, {_text_field("level")} FROM obj)
+ev AS (SELECT "partition", "offset", {_bigint_field("ts")},
+              CASE WHEN json_type(j, '$.ts') IN ('BIGINT', 'UBIGINT')
+                   THEN make_timestamp(TRY_CAST(json_extract(j, '$.ts')::VARCHAR AS BIGINT) * 1000000)
+              END AS event_time,
+              {_text_field("auth")}, {_text_field("page")}, {_text_field("song")}, {_text_field("level")},
+              {_text_field("artist")}, {_text_field("gender")}, {_text_field("method")},
+              {_int_field("status")}, {_text_field("userId")}, {_text_field("lastName")},
+              {_text_field("location")}, {_int_field("track_id")}, {_text_field("firstName")},
+              {_int_field("sessionId")}, {_text_field("userAgent")}, {_bigint_field("registration")},
+              {_int_field("itemInSession")}, "timestamp" AS broker_time
+       FROM obj)
+"""
+
+_LISTEN_COLUMNS = ('"partition", "offset", ts, event_time, auth, page, song, level, artist, gender, method, '
+                   'status, userId, lastName, location, track_id, firstName, sessionId, userAgent, '
+                   'registration, itemInSession')
+
+# Every listen record parsed.
+PARSE_LISTEN_EVENTS_SQL = LISTEN_FIELDS_SQL + f"SELECT {_LISTEN_COLUMNS} FROM ev"
+
+# Listen events that carry a user id.
+KNOWN_USER_FILTER_SQL = LISTEN_FIELDS_SQL + f"SELECT {_LISTEN_COLUMNS} FROM ev WHERE userId <> ''"
+
+# Every player record parsed.
+PARSE_PLAYER_EVENTS_SQL = PLAYER_EVENTS_SQL + """
+SELECT "partition", "offset", user_id, track_id, track_name, artist_name, album_title, track_length_ms,
+       unit_price, action_type, "timestamp" FROM ev
+"""
+
+# Every player action with its score.
+SCORE_ACTIONS_SQL = PLAYER_EVENTS_SQL + """
+SELECT "partition", "offset", user_id, artist_name, track_id, action_type, action_score FROM scored
+"""
+
+# Running counts in log order (user) and broker-time order (artist), and their log lines.
+RUNNING_USER_COUNT_SQL = LISTEN_FIELDS_SQL + """
+SELECT "partition", "offset", userId,
+       count(*) OVER (PARTITION BY userId ORDER BY "partition", "offset"
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_count
+FROM ev
+"""
+
+RUNNING_ARTIST_COUNT_SQL = LISTEN_FIELDS_SQL + """
+SELECT "partition", "offset", artist,
+       count(*) OVER (PARTITION BY artist ORDER BY broker_time, "partition", "offset"
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_count
+FROM ev
+"""
+
+COUNTER_MESSAGES_SQL = LISTEN_FIELDS_SQL + """
+SELECT "partition", "offset",
+       'User ' || coalesce(userId, 'None') || ' has listened to '
+         || count(*) OVER (PARTITION BY userId ORDER BY "partition", "offset"
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) || ' songs.' AS user_message,
+       'Artist ' || coalesce(artist, 'None') || ' has been played '
+         || count(*) OVER (PARTITION BY artist ORDER BY broker_time, "partition", "offset"
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) || ' times.' AS artist_message
+FROM ev
+"""
+
+# A user's running score for the event's artist, in log order.
+RUNNING_ARTIST_SCORE_SQL = PLAYER_EVENTS_SQL + """
+SELECT "partition", "offset", user_id, artist_name,
+       sum(action_score) OVER (PARTITION BY user_id, artist_name ORDER BY "partition", "offset"
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_score
+FROM scored WHERE user_id IS NOT NULL AND artist_name IS NOT NULL
+"""
+
+# Song plays of every user id seen in either log, 0 when never counted.
+PLAY_COUNT_LOOKUP_SQL = LISTEN_FIELDS_SQL + """,
+pev AS (SELECT user_id FROM (""" + PLAYER_EVENTS_SQL.replace("WITH", "WITH", 1) + """ SELECT user_id FROM ev)),
+counts AS (SELECT userId, count(*) AS songplays FROM ev GROUP BY userId),
+req AS (SELECT userId FROM ev WHERE userId IS NOT NULL UNION SELECT user_id FROM pev WHERE user_id IS NOT NULL)
+SELECT r.userId, coalesce(c.songplays, 0) AS "count" FROM req r LEFT JOIN counts c ON c.userId = r.userId
 """
 
 # Listen events per location.
@@ -222,3 +300,36 @@ USER_PLAY_COUNTS_SQL = LISTEN_FIELDS_SQL + "SELECT userId, count(*) AS songplays
 
 # Song plays per artist.
 ARTIST_PLAY_COUNTS_SQL = LISTEN_FIELDS_SQL + "SELECT artist, count(*) AS songplays FROM ev GROUP BY artist"
+
+
+# Player records parsed and scored, as the landing table holds them.
+PLAYER_EVENT_LANDING_SQL = PLAYER_EVENTS_SQL + """
+SELECT "partition", "offset", user_id, track_id, track_name, artist_name, album_title, track_length_ms,
+       unit_price, action_type, "timestamp", action_score FROM scored
+"""
+
+# Parsed listen events emitted once each (the update-mode pass-through).
+UPDATE_PASSTHROUGH_SQL = LISTEN_FIELDS_SQL + 'SELECT "partition", "offset", event_time, level, userId FROM ev'
+
+_ANY_JSON = """
+WITH rec AS (SELECT DISTINCT topic, "partition", "offset", value FROM listen_log),
+good AS (SELECT try(decode(value)) AS t FROM rec WHERE json_valid(try(decode(value)))),
+obj AS (SELECT CASE WHEN json_type(t::JSON) = 'OBJECT' THEN t::JSON END AS j FROM good)
+"""
+
+# Records per payload user id of valid JSON payloads (a string as is, other values as JSON text).
+USER_SONG_COUNTS_SQL = _ANY_JSON + """
+SELECT CASE WHEN json_type(j, '$.userId') = 'VARCHAR' THEN json_extract_string(j, '$.userId')
+            WHEN json_type(j, '$.userId') IN ('NULL') THEN NULL
+            ELSE json_extract(j, '$.userId')::VARCHAR END AS user_id,
+       count(*) AS total_songs
+FROM obj GROUP BY 1
+"""
+
+# Song plays per known user: valid JSON payloads whose userId is a non-empty string or a number.
+KNOWN_USER_PLAY_COUNTS_SQL = _ANY_JSON + """,
+users AS (SELECT CASE WHEN json_type(j, '$.userId') = 'VARCHAR' THEN json_extract_string(j, '$.userId')
+                      WHEN json_type(j, '$.userId') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                      THEN json_extract(j, '$.userId')::VARCHAR END AS userId FROM obj)
+SELECT userId, count(*) AS songplays FROM users WHERE userId <> '' GROUP BY userId
+"""

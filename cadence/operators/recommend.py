@@ -113,7 +113,8 @@ def candidate_tracks(uev: DataFrame, catalog: DataFrame) -> DataFrame:
 def unseen_tracks(uev: DataFrame, catalog: DataFrame) -> DataFrame:
     """Candidate tracks the user has not interacted with, whatever the action."""
     seen = uev.where(F.col("track_id").isNotNull()).select("user_id", "track_id").distinct()
-    return candidate_tracks(uev, catalog).join(seen, ["user_id", "track_id"], "left_anti")
+    return (candidate_tracks(uev, catalog).join(seen, ["user_id", "track_id"], "left_anti")
+            .select("user_id", "artist_name", "score", "track_id", "unit_price"))
 
 
 def _seen_prefix(pairs: DataFrame, first_seen: DataFrame, ranked: DataFrame) -> DataFrame:
@@ -412,3 +413,47 @@ SELECT h.user_id, h.track_id, h.track_name, h.artist_name, h.album_title, h.unit
 FROM history h
 JOIN (SELECT user_id, count(*) AS n FROM numbered GROUP BY user_id) c USING (user_id, n)
 """
+
+# A user's positively scored artists numbered by score, then first met.
+ARTIST_RANK_SQL = _history_sql() + """,
+totals AS (SELECT user_id, artist_name, sum(s) AS score, min(n) AS first_n
+           FROM numbered WHERE artist_name IS NOT NULL GROUP BY user_id, artist_name)
+SELECT user_id, artist_name, score, first_n,
+       CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, first_n) AS INTEGER) AS rank
+FROM totals WHERE score > 0
+"""
+
+_CANDIDATES = """,
+totals AS (SELECT user_id, artist_name, sum(s) AS score
+           FROM numbered WHERE artist_name IS NOT NULL GROUP BY user_id, artist_name HAVING sum(s) > 0),
+candidates AS (SELECT t.user_id, t.artist_name, t.score, c.track_id, c.unit_price
+               FROM totals t JOIN catalog c ON c.artist_name = t.artist_name)
+"""
+
+# Every catalog track of every artist a user scores above zero.
+CANDIDATE_TRACKS_SQL = _history_sql() + _CANDIDATES + "SELECT * FROM candidates"
+
+# Candidate tracks the user has not interacted with.
+UNSEEN_TRACKS_SQL = _history_sql() + _CANDIDATES + """
+SELECT * FROM candidates c
+WHERE NOT EXISTS (SELECT 1 FROM numbered x WHERE x.user_id = c.user_id AND x.track_id = c.track_id)
+"""
+
+# Users whose stored pick differs from the pick on their full history.
+STALE_RECOMMENDATIONS_SQL = _history_sql() + """,
+counts AS (SELECT user_id, count(*) AS events FROM numbered GROUP BY user_id),
+latest AS (SELECT h.user_id, h.track_id, h.n FROM history h
+           JOIN (SELECT user_id, max(n) AS n FROM history GROUP BY user_id) l USING (user_id, n)),
+current AS (SELECT h.user_id, h.track_id FROM history h JOIN counts c ON c.user_id = h.user_id AND h.n = c.events)
+SELECT l.user_id, l.track_id AS stale_track_id, l.n AS stale_n, c.track_id AS current_track_id,
+       k.events - l.n AS events_since
+FROM latest l LEFT JOIN current c USING (user_id) JOIN counts k USING (user_id)
+WHERE c.track_id IS NULL OR c.track_id <> l.track_id
+"""
+
+# The log line for each user's stored pick.
+RECOMMENDATION_MESSAGES_SQL = _history_sql() + """
+SELECT h.user_id, 'Recommendation for ' || h.user_id || ': ' || coalesce(h.track_name, 'None') || ' by '
+       || coalesce(h.artist_name, 'None') || ' ($' || printf('%.2f', h.unit_price) || ')' AS message
+FROM history h JOIN (SELECT user_id, max(n) AS n FROM history GROUP BY user_id) l USING (user_id, n)
+"""

@@ -49,3 +49,24 @@ def merge_recommendations(store: DataFrame, changes: DataFrame,
         out.append(F.when(has_change, F.col("_n_" + c)).otherwise(F.col(c)).alias(c))
     out.append(F.when(has_change, stamp).otherwise(F.col("generated_at")).alias("generated_at"))
     return merged.select(*out)
+
+
+def _store_sql() -> str:
+    from cadence.operators.metrics import _double_field, _int_field, _text_field
+    return f"""
+WITH rec AS (SELECT DISTINCT topic, "partition", "offset", key, value FROM pick_log),
+keyed AS (SELECT try(decode(key)) AS user_id, "partition", "offset", value FROM rec),
+current AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY "offset" DESC,
+                                                              "partition" DESC) AS r FROM keyed)
+            WHERE r = 1 AND value IS NOT NULL),
+obj AS (SELECT user_id, CASE WHEN json_valid(try(decode(value))) AND json_type(try(decode(value))::JSON) = 'OBJECT'
+                             THEN try(decode(value))::JSON END AS j FROM current)
+SELECT user_id, {_int_field("track_id")}, {_text_field("track_name")}, {_text_field("artist_name")},
+       {_text_field("album_title")}, {_double_field("unit_price")}, {_double_field("score")},
+       {_text_field("generated_at")}
+FROM obj
+"""
+
+
+# The current stored recommendation per key of the change log.
+PICK_STORE_COMPACTION_SQL = _store_sql()

@@ -8,6 +8,7 @@ import pytest
 
 from cadence.operators import metrics as m
 from cadence.operators import recommend as rec
+from cadence.operators import store
 from cadence.operators import windows as win
 from cadence.operators.recommend import DEAREST_TRACK_SQL
 from cadence.plans import batch
@@ -28,6 +29,23 @@ STATEMENTS = {
     "recommend_history": rec.RECOMMEND_HISTORY_SQL,
     "recommend_latest": rec.RECOMMEND_LATEST_SQL,
     "recommend_current": rec.RECOMMEND_CURRENT_SQL,
+    "parse_listen_events": m.PARSE_LISTEN_EVENTS_SQL,
+    "known_user_filter": m.KNOWN_USER_FILTER_SQL,
+    "parse_player_events": m.PARSE_PLAYER_EVENTS_SQL,
+    "score_actions": m.SCORE_ACTIONS_SQL,
+    "running_user_count": m.RUNNING_USER_COUNT_SQL,
+    "running_artist_count": m.RUNNING_ARTIST_COUNT_SQL,
+    "counter_messages": m.COUNTER_MESSAGES_SQL,
+    "running_artist_score": m.RUNNING_ARTIST_SCORE_SQL,
+    "play_count_lookup": m.PLAY_COUNT_LOOKUP_SQL,
+    "known_user_play_counts": m.KNOWN_USER_PLAY_COUNTS_SQL,
+    "user_song_counts": m.USER_SONG_COUNTS_SQL,
+    "artist_rank": rec.ARTIST_RANK_SQL,
+    "candidate_tracks": rec.CANDIDATE_TRACKS_SQL,
+    "unseen_tracks": rec.UNSEEN_TRACKS_SQL,
+    "stale_recommendations": rec.STALE_RECOMMENDATIONS_SQL,
+    "recommendation_messages": rec.RECOMMENDATION_MESSAGES_SQL,
+    "pick_store_compaction": store.PICK_STORE_COMPACTION_SQL,
 }
 
 
@@ -52,5 +70,6 @@ def test_job_equals_sql(spark, request, folder, name):
             con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{data_dir}/{f}')")
     con.execute("SET TimeZone = 'UTC'")
     want = sorted((_norm(r) for r in con.execute(STATEMENTS[name]).fetchall()), key=str)
-    got = sorted((_norm(r) for r in getattr(batch, name)(spark, data_dir).collect()), key=str)
+    df = getattr(batch, name)(spark, data_dir)
+    got = sorted((_norm(tuple(r[c] for c in df.columns)) for r in df.collect()), key=str)
     assert got == want
