@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cadence.session import run_work_dir
 from cadence.sources.catalog import load_catalog
-from cadence.sources.logs import after_positions, read_log, save_start_positions
+from cadence.sources.logs import LOG_SCHEMA, after_positions, read_log, save_start_positions
 from cadence.operators.store import compact_change_log
 from cadence.streaming import jobs
 from cadence.streaming.recommender import run_recommender
 
 
 def log_source(data_dir: str, table: str, **kw) -> jobs.LogSource:
-    return jobs.LogSource(source=data_dir, table=f"{table}.parquet", **kw)
+    """Stream source over the files of ``table`` (``<table>.parquet``, or a glob) in ``data_dir``."""
+    pattern = table if any(ch in table for ch in "*?[") else f"{table}.parquet"
+    return jobs.LogSource(source=data_dir, table=pattern, **kw)
 
 
 def listen_event_landing(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -40,10 +42,11 @@ def topic_read(spark: SparkSession, data_dir: str, table: str = "listen_log", st
     ``latest`` saves each partition's end offset on the reader's first run,
     so only records arriving after that are delivered.
     """
-    wd = run_work_dir(spark, work_dir, f"topic_read_{table}")
+    wd = run_work_dir(spark, work_dir, "topic_read")
     src = log_source(data_dir, table)
     if start == "latest":
-        positions = save_start_positions(spark, read_log(spark, data_dir, table), f"{wd}/start_positions")
+        current = spark.read.schema(LOG_SCHEMA).option("pathGlobFilter", src.table).parquet(data_dir)
+        positions = save_start_positions(spark, current, f"{wd}/start_positions")
         stream = after_positions(src.read(spark), positions)
         return jobs.run_records(spark, stream, wd)
     return jobs.read_records(spark, src, wd)

@@ -25,6 +25,9 @@ def build_session(app_name: str = "cadence", master: str | None = None,
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
+               # Checkpoint files of materialized intermediates are removed by
+               # Spark once nothing refers to them.
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                # Streaming state (record de-duplication, per-user recommender
                # state, window counts) lives in RocksDB on local disk with
                # changelog checkpoints, so it is not bounded by executor memory.

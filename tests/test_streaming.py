@@ -129,3 +129,24 @@ def test_stream_tables_equal_batch(spark, odd_dir, scratch):
         got = getattr(streams, name)(spark, odd_dir, work_dir=f"{scratch}/{name}")
         want = getattr(batch, name)(spark, odd_dir)
         assert _rows(got, cols) == _rows(want, cols), name
+
+
+def test_topic_read_from_latest(spark, sf001, scratch):
+    from cadence.plans import streams
+
+    src_dir = f"{scratch}/src"
+    files = _split(f"{sf001}/player_log.parquet", src_dir, 2)
+    pq.write_table(files[0][1], f"{src_dir}/player_log-0.parquet")
+    work = f"{scratch}/reader"
+    first = streams.topic_read(spark, src_dir, table="player_log-*", start="latest", work_dir=work)
+    assert first.count() == 0
+    pq.write_table(files[1][1], f"{src_dir}/player_log-1.parquet")
+    second = streams.topic_read(spark, src_dir, table="player_log-*", start="latest", work_dir=work)
+    got = {(r["partition"], r["offset"]) for r in second.collect()}
+    early = files[0][1].to_pylist()
+    end = {}
+    for r in early:
+        end[r["partition"]] = max(end.get(r["partition"], -1), r["offset"])
+    want = {(r["partition"], r["offset"]) for r in files[1][1].to_pylist()
+            if r["offset"] > end.get(r["partition"], -1)}
+    assert got == want
