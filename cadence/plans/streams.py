@@ -47,7 +47,7 @@ def topic_read(spark: SparkSession, data_dir: str, table: str = "listen_log", st
     if start == "latest":
         current = spark.read.schema(LOG_SCHEMA).option("pathGlobFilter", src.table).parquet(data_dir)
         positions = save_start_positions(spark, current, f"{wd}/start_positions")
-        stream = after_positions(src.read(spark), positions)
+        stream = after_positions(src.records(spark), positions)
         return jobs.run_records(spark, stream, wd)
     return jobs.read_records(spark, src, wd)
 

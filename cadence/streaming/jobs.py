@@ -6,11 +6,13 @@ neither loses nor repeats records, and writes its result to a table there.
 ``run_*`` helpers start the query and, for bounded replays, process what is
 available and stop (``trigger(availableNow=True)``).
 
-Copies of a record landed twice share ``(topic, partition, offset)``; streams
-drop them with a keyed de-duplication whose state lives in the state store.
-With ``dedupe_within`` set (for example ``"3 days"`` of broker time) the
-state is bounded by a watermark instead, for logs where copies are known to
-land close together.
+Copies of a record landed twice share ``(topic, partition, offset)``. A broker
+topic delivers each offset once (the checkpoint tracks offsets), so streams
+read from a broker keep no de-duplication state. Streams over landed log
+files drop copies with a keyed de-duplication whose state lives in the state
+store; with ``dedupe_within`` set (for example ``"3 days"`` of broker time)
+that state is bounded by a watermark instead, for logs where copies are known
+to land close together.
 """
 
 from __future__ import annotations
@@ -49,6 +51,16 @@ class LogSource:
         return read_log_stream(spark, self.source, self.table, fmt=self.fmt, starting=self.starting,
                                options=self.options, max_files_per_trigger=self.max_files_per_trigger)
 
+    @property
+    def unique_records(self) -> bool:
+        """True when the source itself delivers every record once (a broker topic)."""
+        return self.fmt == "kafka"
+
+    def records(self, spark: SparkSession, dedupe_within: str | None = None) -> DataFrame:
+        """The log as a stream with one row per record."""
+        log = self.read(spark)
+        return log if self.unique_records else distinct_stream(log, dedupe_within)
+
 
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB with changelog checkpoints (spills to disk)."""
@@ -86,7 +98,7 @@ def land_listen_events(spark: SparkSession, src: LogSource, work_dir: str, *,
     The file sink's commit log plus the checkpoint make each record land
     exactly once across stops and restarts. Returns the landed table.
     """
-    stream = distinct_stream(src.read(spark), dedupe_within)
+    stream = src.records(spark, dedupe_within)
     parsed = ev.parse_listen_events(stream, distinct=False)
     writer = (parsed.writeStream.format("parquet").outputMode("append")
               .option("path", f"{work_dir}/table")
@@ -98,7 +110,7 @@ def land_listen_events(spark: SparkSession, src: LogSource, work_dir: str, *,
 def land_player_events(spark: SparkSession, src: LogSource, work_dir: str, *,
                        once: bool = True, dedupe_within: str | None = None) -> DataFrame:
     """Append every player record, parsed and scored, to ``<work_dir>/table``."""
-    stream = distinct_stream(src.read(spark), dedupe_within)
+    stream = src.records(spark, dedupe_within)
     scored = ev.score_events(ev.parse_player_events(stream, distinct=False))
     writer = (scored.writeStream.format("parquet").outputMode("append")
               .option("path", f"{work_dir}/table")
@@ -110,13 +122,12 @@ def land_player_events(spark: SparkSession, src: LogSource, work_dir: str, *,
 def read_records(spark: SparkSession, src: LogSource, work_dir: str, *, once: bool = True,
                  dedupe_within: str | None = None) -> DataFrame:
     """Deliver the log's records unchanged (null and invalid bytes kept) to ``<work_dir>/table``."""
-    return run_records(spark, src.read(spark), work_dir, once=once, dedupe_within=dedupe_within)
+    return run_records(spark, src.records(spark, dedupe_within), work_dir, once=once)
 
 
-def run_records(spark: SparkSession, log_stream: DataFrame, work_dir: str, *, once: bool = True,
-                dedupe_within: str | None = None) -> DataFrame:
-    """Write a stream of log records, each once, to ``<work_dir>/table``; returns the table."""
-    stream = distinct_stream(log_stream, dedupe_within).select(*LOG_COLUMNS)
+def run_records(spark: SparkSession, records: DataFrame, work_dir: str, *, once: bool = True) -> DataFrame:
+    """Append a stream of log records to ``<work_dir>/table``; returns the table."""
+    stream = records.select(*LOG_COLUMNS)
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("path", f"{work_dir}/table")
               .option("checkpointLocation", f"{work_dir}/checkpoint"))
@@ -127,7 +138,7 @@ def run_records(spark: SparkSession, log_stream: DataFrame, work_dir: str, *, on
 # ------------------------------------------------------------------ aggregates
 
 def _listens(spark, src, dedupe_within):
-    return ev.parse_listen_events(distinct_stream(src.read(spark), dedupe_within), distinct=False)
+    return ev.parse_listen_events(src.records(spark, dedupe_within), distinct=False)
 
 
 def start_aggregate(agg: DataFrame, work_dir: str, mode: str, *, once: bool = True,
@@ -215,7 +226,7 @@ def play_counters(spark: SparkSession, src: LogSource, work_dir: str, *,
 def user_song_counts_view(spark: SparkSession, src: LogSource, work_dir: str, *,
                           view: str = "user_song_counts", dedupe_within: str | None = None) -> DataFrame:
     """Records per payload ``userId`` kept current and queryable as ``view``."""
-    log = distinct_stream(src.read(spark), dedupe_within)
+    log = src.records(spark, dedupe_within)
     data = ev.parse_schemaless(ev.drop_malformed(log, distinct=False), distinct=False)
     agg = m.count_by(data.select(ev.json_text_field(F.col("data"), "userId").alias("user_id")),
                      "user_id", count_name="total_songs")
@@ -259,7 +270,7 @@ def deliver(spark: SparkSession, src: LogSource, readers_dir: str, reader: str,
     """
     table = BatchTable(spark, f"{readers_dir}/{reader}/delivered")
     before = {r["batch_id"] for r in table.committed_ids().collect()}
-    stream = distinct_stream(src.read(spark), dedupe_within).select(*LOG_COLUMNS)
+    stream = src.records(spark, dedupe_within).select(*LOG_COLUMNS)
     query = (stream.writeStream.outputMode("append").foreachBatch(table.writer())
              .option("checkpointLocation", f"{readers_dir}/{reader}/checkpoint")
              .trigger(availableNow=True).start())
@@ -272,7 +283,7 @@ def deliver(spark: SparkSession, src: LogSource, readers_dir: str, reader: str,
 # ------------------------------------------------------------------ player metrics and profiles
 
 def _player_events(spark, src, dedupe_within):
-    return ev.score_events(ev.parse_player_events(distinct_stream(src.read(spark), dedupe_within),
+    return ev.score_events(ev.parse_player_events(src.records(spark, dedupe_within),
                                                   distinct=False))
 
 
@@ -349,7 +360,7 @@ def quarantine_malformed(spark: SparkSession, sources: list[LogSource], work_dir
     """
     out = spark.createDataFrame([], "topic string, partition int, offset bigint, reason string, value binary")
     for i, src in enumerate(sources):
-        bad = ev.malformed_records(distinct_stream(src.read(spark), dedupe_within), distinct=False)
+        bad = ev.malformed_records(src.records(spark, dedupe_within), distinct=False)
         finish(bad.writeStream.format("parquet").outputMode("append")
                .option("path", f"{work_dir}/table-{i}")
                .option("checkpointLocation", f"{work_dir}/checkpoint-{i}")

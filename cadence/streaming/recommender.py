@@ -37,7 +37,7 @@ from cadence.operators import events as ev
 from cadence.operators import metrics as m
 from cadence.operators.recommend import ranked_catalog
 from cadence.session import ship_package
-from cadence.streaming.jobs import LogSource, distinct_stream, finish, start_aggregate
+from cadence.streaming.jobs import LogSource, finish, start_aggregate
 from cadence.streaming.sinks import BatchTable
 
 MAX_CATALOG_TRACKS = 5_000_000  # largest catalog shipped to every executor
@@ -158,7 +158,7 @@ def run_recommender(spark: SparkSession, player: LogSource, catalog: DataFrame,
 
     lists_bc = spark.sparkContext.broadcast(ranked_track_lists(catalog, max_catalog_tracks))
     events = ev.score_events(ev.parse_player_events(
-        distinct_stream(player.read(spark), dedupe_within), distinct=False))
+        player.records(spark, dedupe_within), distinct=False))
     known = events.where(F.col("user_id").isNotNull()).select(
         "user_id", "partition", "offset", "artist_name",
         F.col("track_id").cast("long").alias("track_id"), "action_score")
