@@ -98,8 +98,10 @@ def save_start_positions(spark: SparkSession, log: DataFrame, path: str) -> Data
     try:
         return spark.read.parquet(path)
     except Exception:
+        # Nothing committed yet (a failed first attempt leaves no readable
+        # files), so writing the positions now is the first run's write.
         (log.groupBy("topic", "partition").agg(F.max("offset").alias("start_offset"))
-         .write.mode("errorifexists").parquet(path))
+         .write.mode("overwrite").parquet(path))
         return spark.read.parquet(path)
 
 
