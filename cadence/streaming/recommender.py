@@ -16,9 +16,11 @@ once as batch -1). All state is checkpointed under ``work_dir``, so stops
 and restarts neither re-count nor lose events, and the final store does not
 depend on how records are split into micro-batches.
 
-The price-ranked catalog is broadcast to the state function. Its size is
-checked first: the catalog is bounded (it stops growing at 100,000 tracks),
-and a catalog above ``max_catalog_tracks`` is refused rather than shipped.
+The price-ranked catalog is broadcast to the state function after a size
+check (the catalog stops growing at 100,000 tracks). Above
+``max_catalog_tracks`` nothing is broadcast: each micro-batch is landed in a
+history table and the join-based batch recommender runs over the full
+histories of the users active in that batch (see :func:`_upsert_by_batches`).
 """
 
 from __future__ import annotations
@@ -47,13 +49,8 @@ _STATE = ("count long, artists array<string>, scores array<bigint>, firsts array
 _OUT = "user_id string, n bigint, track_id bigint, artist_name string, score bigint"
 
 
-def ranked_track_lists(catalog: DataFrame, max_tracks: int = MAX_CATALOG_TRACKS) -> dict:
-    """``artist name → [track ids in offer order]`` for broadcasting, size-checked."""
-    size = catalog.count()
-    if size > max_tracks:
-        raise ValueError(
-            f"catalog has {size} tracks, above the broadcast bound of {max_tracks}; "
-            "raise max_catalog_tracks only if every executor can hold it")
+def ranked_track_lists(catalog: DataFrame) -> dict:
+    """``artist name → [track ids in offer order]`` for broadcasting (size checked by the caller)."""
     lists = (ranked_catalog(catalog).groupBy("artist_name")
              .agg(F.sort_array(F.collect_list(F.struct("price_rank", "track_id"))).alias("t"))
              .select("artist_name", F.col("t.track_id").alias("tracks")))
@@ -137,6 +134,37 @@ def make_state_fold(lists_bc, min_count: int = m.MIN_INTERACTIONS):
     return fold
 
 
+def _upsert_by_batches(history: BatchTable, store: BatchTable, catalog: DataFrame):
+    """``foreachBatch`` function for catalogs too large to broadcast.
+
+    Lands the batch's events, evaluates the rule with the join-based batch
+    recommender over the full histories of the users active in the batch, and
+    upserts each such user's newest pick made by an event of this batch.
+    Both writes are keyed by the batch id, so a retried batch gives the same
+    store.
+    """
+    from cadence.operators.recommend import recommend_history, user_events
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        history.write(batch, batch_id)
+        if store.is_committed(batch_id):
+            return
+        landed = history.appended()
+        active = batch.select("user_id").distinct()
+        mine = landed.join(active, "user_id", "left_semi")
+        before = (mine.where(F.col("batch_id") < F.lit(batch_id)).groupBy("user_id")
+                  .agg(F.count(F.lit(1)).alias("_before")))
+        upto = mine.where(F.col("batch_id") <= F.lit(batch_id)).drop("batch_id")
+        picks = (recommend_history(user_events(upto), catalog)
+                 .join(before, "user_id", "left")
+                 .where(F.col("n") > F.coalesce(F.col("_before"), F.lit(0))))
+        newest = m.latest_per_key(picks.select("user_id", "n", "track_id", "artist_name", "score"),
+                                  ["user_id"], ["n"])
+        store.write(_store_rows(newest, catalog), batch_id)
+
+    return upsert
+
+
 def _store_rows(picks: DataFrame, catalog: DataFrame) -> DataFrame:
     details = catalog.select("track_id", "track_name", "album_title", F.col("unit_price").alias("_p"))
     return (picks.join(details, "track_id", "inner")
@@ -156,19 +184,27 @@ def run_recommender(spark: SparkSession, player: LogSource, catalog: DataFrame,
     if not store.is_committed(-1):
         store.write(stored, -1)
 
-    lists_bc = spark.sparkContext.broadcast(ranked_track_lists(catalog, max_catalog_tracks))
     events = ev.score_events(ev.parse_player_events(
         player.records(spark, dedupe_within), distinct=False))
     known = events.where(F.col("user_id").isNotNull()).select(
         "user_id", "partition", "offset", "artist_name",
         F.col("track_id").cast("long").alias("track_id"), "action_score")
-    picks = known.groupBy("user_id").applyInPandasWithState(
-        make_state_fold(lists_bc), _OUT, _STATE, "update", GroupStateTimeout.NoTimeout)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.write(_store_rows(batch, catalog), batch_id)
 
-    writer = (picks.writeStream.outputMode("update").foreachBatch(upsert)
+    if catalog.count() <= max_catalog_tracks:
+        lists_bc = spark.sparkContext.broadcast(ranked_track_lists(catalog))
+        picks = known.groupBy("user_id").applyInPandasWithState(
+            make_state_fold(lists_bc), _OUT, _STATE, "update", GroupStateTimeout.NoTimeout)
+
+        def upsert(batch: DataFrame, batch_id: int) -> None:
+            store.write(_store_rows(batch, catalog), batch_id)
+        source = picks
+    else:
+        history = BatchTable(spark, f"{work_dir}/history")
+        upsert = _upsert_by_batches(history, store, catalog)
+        source = known
+
+    writer = (source.writeStream.outputMode("update" if source is not known else "append")
+              .foreachBatch(upsert)
               .queryName("recommender").option("checkpointLocation", f"{work_dir}/checkpoint"))
     queries = [(writer.trigger(availableNow=True) if once else writer).start()]
 

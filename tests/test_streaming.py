@@ -150,3 +150,17 @@ def test_topic_read_from_latest(spark, sf001, scratch):
     want = {(r["partition"], r["offset"]) for r in files[1][1].to_pylist()
             if r["offset"] > end.get(r["partition"], -1)}
     assert got == want
+
+
+def test_recommender_without_broadcast_matches_batch(spark, sf001, scratch):
+    src_dir, work = f"{scratch}/src", f"{scratch}/app"
+    files = _split(f"{sf001}/player_log.parquet", src_dir, 3, repeat_first=5)
+    for name, chunk in files:
+        pq.write_table(chunk, name)
+    src = jobs.LogSource(source=src_dir, max_files_per_trigger=1)
+    catalog = load_catalog(spark, sf001)
+    stored = compact_change_log(read_log(spark, sf001, "pick_log"))
+    out = run_recommender(spark, src, catalog, stored, work, max_catalog_tracks=1)
+    want = batch.recommendation_store_upsert(spark, sf001)
+    cols = ["user_id", "track_id", "track_name", "artist_name", "album_title", "unit_price", "score"]
+    assert _rows(out["store"], cols) == _rows(want, cols)
