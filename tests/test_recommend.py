@@ -130,3 +130,40 @@ def test_artist_tracks_by_price(spark, sf01):
     assert got == {a: t for a, (_k, t) in best.items()}
     tables = {t: pq.read_table(f"{sf01}/{t}.parquet").num_rows for t in ("tracks",)}
     assert cat.count() <= tables["tracks"]
+
+
+def test_random_histories_match_brute_force(spark):
+    import random
+
+    rnd = random.Random(7)
+    artists = ["A", "B", "C", "D", "E", "Ünï", None]
+    # Catalog made up for this test: tied and unknown prices, a namesake artist, a track-less name.
+    catalog = []
+    for t in range(1, 41):
+        a = rnd.choice(artists[:5])
+        price = rnd.choice([0.99, 0.99, 1.29, 1.99, None, 0.0])
+        catalog.append((t, a, price))
+    catalog.append((41, "Ünï", 0.99))
+    actions = ["like", "play", "skip", "dislike", "share", "Play", "", None]
+    rows = []
+    for u in range(25):
+        part = rnd.randrange(3)
+        for i in range(rnd.randrange(5, 60)):
+            rows.append((f"user_{u}", part, 1000 * u + i, rnd.choice(artists),
+                         rnd.choice(list(range(1, 45)) + [None]), rnd.choice(actions)))
+    events = spark.createDataFrame(
+        rows, "user_id string, partition int, offset long, artist_name string, track_id int, action_type string")
+    cat = spark.createDataFrame(
+        [(t, f"t{t}", a, "al", 1000, p) for t, a, p in catalog],
+        "track_id long, track_name string, artist_name string, album_title string, track_length_ms int, "
+        "unit_price double")
+    want = history_picks(rows, catalog)
+    uev = rec.user_events(events, block_size=16)
+    got = {(r["user_id"], r["n"]): (r["track_id"], r["artist_name"], int(r["score"]))
+           for r in rec.recommend_history(uev, cat, chunk_events=7).collect()}
+    assert got == want
+    counts = {}
+    for r in rows:
+        counts[r[0]] = counts.get(r[0], 0) + 1
+    current = {r["user_id"]: r["track_id"] for r in rec.recommend_current(uev, cat).collect()}
+    assert current == {u: t for (u, n), (t, _a, _s) in want.items() if n == counts[u]}
