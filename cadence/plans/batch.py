@@ -166,26 +166,32 @@ def player_event_publisher_records(actions: DataFrame, catalog: DataFrame) -> Da
 # ------------------------------------------------------------------ metrics
 
 def user_interactions(spark, data_dir):
+    """Users with at least ten player actions, with their total preference score."""
     return m.user_interactions(player_events(spark, data_dir))
 
 
 def artist_preferences(spark, data_dir):
+    """Positively scored (user, artist) pairs with interactions and mean paid price, best first."""
     return m.artist_preferences(player_events(spark, data_dir))
 
 
 def track_popularity(spark, data_dir):
+    """Positively scored tracks with popularity, mean price and revenue score, highest revenue first."""
     return m.track_popularity(player_events(spark, data_dir))
 
 
 def location_counts(spark, data_dir):
+    """Listen events per location."""
     return m.location_counts(listens(spark, data_dir))
 
 
 def user_play_counts(spark, data_dir):
+    """Song plays per user id; null and empty ids are groups of their own."""
     return m.user_play_counts(listens(spark, data_dir))
 
 
 def artist_play_counts(spark, data_dir):
+    """Song plays per artist; the null artist is one group."""
     return m.artist_play_counts(listens(spark, data_dir))
 
 
@@ -206,32 +212,39 @@ def user_song_counts(spark, data_dir):
 
 
 def seen_tracks(spark, data_dir):
+    """Distinct (user, track) pairs of player actions, whatever the action."""
     return m.seen_tracks(player_events(spark, data_dir))
 
 
 def user_profiles(spark, data_dir):
+    """Per user: action count, score per artist met and ascending tracks touched."""
     return m.user_profiles(player_events(spark, data_dir))
 
 
 def tumbling_level_counts(spark, data_dir):
+    """Listen events per one-minute event-time window and level."""
     return win.tumbling_level_counts(listens(spark, data_dir))
 
 
 def sliding_level_counts(spark, data_dir):
+    """Listen events per level in one-minute windows starting every 30 seconds."""
     return win.sliding_level_counts(listens(spark, data_dir))
 
 
 # ------------------------------------------------------------------ running values
 
 def running_user_count(spark, data_dir):
+    """At every listen event, the events its user has sent so far in log order."""
     return run.running_user_count(listens(spark, data_dir))
 
 
 def _listens_with_broker_time(spark, data_dir):
+    """Parsed listen events carrying the broker timestamp."""
     return ev.parse_listen_events(read_log(spark, data_dir, "listen_log"), keep=["timestamp"])
 
 
 def running_artist_count(spark, data_dir):
+    """At every listen event, its artist's plays so far in broker-time order."""
     return run.running_artist_count(_listens_with_broker_time(spark, data_dir))
 
 
@@ -246,38 +259,46 @@ def counter_messages(spark, data_dir):
 
 
 def running_artist_score(spark, data_dir):
+    """At every player event, the user's running score for the event's artist."""
     return run.running_artist_score(player_events(spark, data_dir))
 
 
 # ------------------------------------------------------------------ recommender
 
 def artist_rank(spark, data_dir):
+    """Each user's positively scored artists numbered by score, then first met."""
     return rec.artist_rank(user_history(spark, data_dir)).select(
         "user_id", "artist_name", "score", "first_n", "rank")
 
 
 def candidate_tracks(spark, data_dir):
+    """Every catalog track of each artist a user scores above zero."""
     return rec.candidate_tracks(user_history(spark, data_dir), load_catalog(spark, data_dir))
 
 
 def unseen_tracks(spark, data_dir):
+    """Candidate tracks the user has not interacted with."""
     return rec.unseen_tracks(user_history(spark, data_dir), load_catalog(spark, data_dir))
 
 
 def recommend_current(spark, data_dir):
+    """Each user's recommendation evaluated once on the full history."""
     return rec.recommend_current(user_history(spark, data_dir), load_catalog(spark, data_dir))
 
 
 def recommend_history(spark, data_dir, chunk_events: int = rec.DEFAULT_CHUNK_EVENTS):
+    """The recommendation rule's pick after every event from a user's tenth on."""
     return rec.recommend_history(user_history(spark, data_dir), load_catalog(spark, data_dir),
                                  chunk_events=chunk_events)
 
 
 def recommend_latest(spark, data_dir):
+    """Each user's last pick: what the recommendation store holds after the log."""
     return rec.recommend_latest(recommend_history(spark, data_dir))
 
 
 def stale_recommendations(spark, data_dir):
+    """Users whose stored pick differs from the pick on their full history now."""
     uev = user_history(spark, data_dir)
     cat = load_catalog(spark, data_dir)
     latest = rec.recommend_latest(rec.recommend_history(uev, cat))
@@ -285,12 +306,14 @@ def stale_recommendations(spark, data_dir):
 
 
 def recommendation_messages(spark, data_dir):
+    """The recommender's log line for each user's stored pick."""
     latest = recommend_latest(spark, data_dir)
     return latest.select("user_id", recommendation_message(
         F.col("user_id"), F.col("track_name"), F.col("artist_name"), F.col("unit_price")).alias("message"))
 
 
 def pick_store_compaction(spark, data_dir):
+    """The current stored recommendation per key of the change log."""
     return compact_change_log(read_log(spark, data_dir, "pick_log"))
 
 
