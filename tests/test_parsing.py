@@ -91,3 +91,23 @@ def test_known_user_filter(spark, sf001):
     kept = ev.known_user_filter(lis)
     assert kept.where(F.col("userId").isNull() | (F.col("userId") == "")).count() == 0
     assert kept.count() == lis.where(F.col("userId").isNotNull() & (F.col("userId") != "")).count()
+
+
+LISTEN_FIELDS = {"ts": "long", "auth": "str", "page": "str", "song": "str", "level": "str", "artist": "str",
+                 "gender": "str", "method": "str", "status": "int", "userId": "str", "lastName": "str",
+                 "location": "str", "track_id": "int", "firstName": "str", "sessionId": "int",
+                 "userAgent": "str", "registration": "long", "itemInSession": "int"}
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd_dir"])
+def test_listen_fields_follow_the_parsing_rules(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    got = {(r["partition"], r["offset"]): r.asDict()
+           for r in ev.parse_listen_events(read_log(spark, data_dir, "listen_log")).collect()}
+    bad = []
+    for (_t, p, o), raw in _distinct_rows(f"{data_dir}/listen_log.parquet").items():
+        exp = read_object(raw["value"], LISTEN_FIELDS)
+        for f in LISTEN_FIELDS:
+            if exp[f] != got[(p, o)][f]:
+                bad.append((p, o, f, exp[f], got[(p, o)][f]))
+    assert not bad, bad[:10]
