@@ -70,3 +70,8 @@ FROM obj
 
 # The current stored recommendation per key of the change log.
 PICK_STORE_COMPACTION_SQL = _store_sql()
+
+
+def as_store_rows(df: DataFrame) -> DataFrame:
+    """Rows cast to the stored recommendation schema, so every batch of a store reads alike."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RECOMMENDATION_SCHEMA.fields])

@@ -19,7 +19,7 @@ from cadence.operators import recommend as rec
 from cadence.operators import running as run
 from cadence.operators import windows as win
 from cadence.operators.lookup import count_lookup, recommendation_lookup
-from cadence.operators.store import compact_change_log, merge_recommendations
+from cadence.operators.store import as_store_rows, compact_change_log, merge_recommendations
 from cadence.session import materialize
 from cadence.sources.catalog import load_catalog
 from cadence.sources.logs import (distinct_records, keyed_json_records, offset_replay, read_log,
@@ -154,6 +154,19 @@ def player_event_records(spark, data_dir):
     return player_event_publisher_records(actions, load_catalog(spark, data_dir))
 
 
+def publish_player_events(spark, data_dir, bootstrap: str, topic: str,
+                          options: dict[str, str] | None = None) -> None:
+    """Publish the player events to a topic, acknowledged by all replicas, one key per partition.
+
+    Records are grouped by key into writer tasks and sorted by source position,
+    so each key's events reach its topic partition in the actions' order.
+    """
+    from cadence.sources.logs import ordered_by_key, write_kafka
+
+    records = ordered_by_key(player_event_records(spark, data_dir), ["partition", "offset"])
+    write_kafka(records, bootstrap, topic, options)
+
+
 def player_event_publisher_records(actions: DataFrame, catalog: DataFrame) -> DataFrame:
     """``partition, offset, key, value`` records for actions on catalog tracks."""
     fields = ["user_id", "track_id", "track_name", "artist_name", "album_title", "track_length_ms",
@@ -195,8 +208,16 @@ def artist_play_counts(spark, data_dir):
     return m.artist_play_counts(listens(spark, data_dir))
 
 
-def known_user_play_counts(spark, data_dir):
-    """Song plays per known user, after skipping malformed records and events without a user."""
+def known_user_play_counts(spark, data_dir, work_dir: str | None = None):
+    """Song plays per known user, after skipping malformed records and events without a user.
+
+    Skipped records (with the reason) are reported to ``<work_dir>/skipped``.
+    """
+    from cadence.session import run_work_dir
+
+    wd = run_work_dir(spark, work_dir, "known_user_play_counts")
+    (ev.malformed_records(read_log(spark, data_dir, "listen_log"))
+     .where(F.col("reason") != "not_object").write.mode("overwrite").parquet(f"{wd}/skipped"))
     good = ev.drop_malformed(read_log(spark, data_dir, "listen_log"))
     users = ev.parse_schemaless(good, distinct=False).select(
         ev.json_user_field(F.col("data")).alias("userId"))
@@ -317,11 +338,25 @@ def pick_store_compaction(spark, data_dir):
     return compact_change_log(read_log(spark, data_dir, "pick_log"))
 
 
-def recommendation_store_upsert(spark, data_dir):
-    """The stored recommendations after merging the latest picks of the player log."""
-    store = pick_store_compaction(spark, data_dir)
-    merged = merge_recommendations(store, recommend_latest(spark, data_dir))
-    return merged.withColumn("track_id", F.col("track_id").cast("long"))
+def recommendation_store_upsert(spark, data_dir, work_dir: str | None = None):
+    """The stored recommendations after merging the latest picks of the player log.
+
+    The store is a committed per-batch table: the earlier run's stored
+    recommendations are its base batch, the new picks one change batch
+    (written once even if the write is retried), and readers take the newest
+    committed row per user.
+    """
+    from cadence.session import run_work_dir
+    from cadence.streaming.sinks import BatchTable
+
+    store = BatchTable(spark, f"{run_work_dir(spark, work_dir, 'recommendation_store')}/store")
+    if not store.is_committed(-1):
+        store.write(pick_store_compaction(spark, data_dir), -1)
+    changes = as_store_rows(merge_recommendations(pick_store_compaction(spark, data_dir).limit(0),
+                                                  recommend_latest(spark, data_dir)))
+    store.write(changes, 0)
+    store.write(changes, 0)  # a retried batch is skipped: the store stays the same
+    return store.latest_per_key(["user_id"]).withColumn("track_id", F.col("track_id").cast("long"))
 
 
 def recommendation_lookup_job(spark, data_dir):
