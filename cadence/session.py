@@ -103,3 +103,34 @@ def materialize(df):
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(checkpoint_root(df.sparkSession) + "/cadence/rdd")
     return df.checkpoint(eager=True)
+
+
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total size of the files under ``paths`` (file listing only, no data read)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            total += fs.getContentSummary(path).getLength()
+    return int(total)
+
+
+def size_shuffles(spark: SparkSession, paths: list[str], target_bytes: int = 256 << 20,
+                  max_partitions: int = 200_000) -> int:
+    """Start shuffles with enough partitions for ``paths`` at ``target_bytes`` each.
+
+    Adaptive execution can only merge small shuffle partitions, never split
+    large ones, so the initial count is set from the input size (at least the
+    cluster's parallelism); partitions then coalesce towards
+    ``target_bytes``. Returns the chosen count.
+    """
+    parallelism = spark.sparkContext.defaultParallelism
+    wanted = max(parallelism, -(-input_bytes(spark, paths) // target_bytes))
+    n = int(min(max_partitions, wanted))
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(n))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_bytes))
+    return n

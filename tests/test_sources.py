@@ -71,3 +71,20 @@ def test_keyed_and_unkeyed_records(spark):
     assert per_key == {b"u1": [1, 5], b"u2": [3]}
     blobs = unkeyed_records(df, F.col("note").cast("binary")).collect()
     assert all(r["key"] is None for r in blobs)
+
+
+def test_shuffle_sizing_follows_input_size(spark, sf01):
+    from cadence.session import input_bytes, size_shuffles
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    paths = [f"{sf01}/listen_log.parquet", f"{sf01}/player_log.parquet"]
+    size = input_bytes(spark, paths)
+    assert size > 0
+    try:
+        n = size_shuffles(spark, paths, target_bytes=max(1, size // 50))
+        assert n >= 50
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(n)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
