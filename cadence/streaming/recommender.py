@@ -134,7 +134,8 @@ def make_state_fold(lists_bc, min_count: int = m.MIN_INTERACTIONS):
     return fold
 
 
-def _upsert_by_batches(history: BatchTable, store: BatchTable, catalog: DataFrame):
+def _upsert_by_batches(history: BatchTable, store: BatchTable, catalog: DataFrame,
+                       compact_every: int = 100):
     """``foreachBatch`` function for catalogs too large to broadcast.
 
     Lands the batch's events, evaluates the rule with the join-based batch
@@ -147,7 +148,7 @@ def _upsert_by_batches(history: BatchTable, store: BatchTable, catalog: DataFram
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         history.write(batch, batch_id)
-        if store.is_committed(batch_id):
+        if store.is_committed(2 * batch_id):
             return
         landed = history.appended()
         active = batch.select("user_id").distinct()
@@ -160,7 +161,9 @@ def _upsert_by_batches(history: BatchTable, store: BatchTable, catalog: DataFram
                  .where(F.col("n") > F.coalesce(F.col("_before"), F.lit(0))))
         newest = m.latest_per_key(picks.select("user_id", "n", "track_id", "artist_name", "score"),
                                   ["user_id"], ["n"])
-        store.write(_store_rows(newest, catalog), batch_id)
+        store.write(_store_rows(newest, catalog), 2 * batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            store.compact(["user_id"], 2 * batch_id + 1)
 
     return upsert
 
@@ -177,8 +180,13 @@ def _store_rows(picks: DataFrame, catalog: DataFrame) -> DataFrame:
 def run_recommender(spark: SparkSession, player: LogSource, catalog: DataFrame,
                     stored: DataFrame, work_dir: str, *, once: bool = True,
                     dedupe_within: str | None = None,
-                    max_catalog_tracks: int = MAX_CATALOG_TRACKS) -> dict[str, DataFrame]:
-    """Run the four queries; returns the store and the three published tables."""
+                    max_catalog_tracks: int = MAX_CATALOG_TRACKS,
+                    compact_every: int = 100) -> dict[str, DataFrame]:
+    """Run the four queries; returns the store and the three published tables.
+
+    Micro-batch ``b`` is stored as store batch ``2b``; every ``compact_every``
+    micro-batches the store is compacted into batch ``2b + 1``.
+    """
     ship_package(spark)
     store = BatchTable(spark, f"{work_dir}/store")
     if not store.is_committed(-1):
@@ -196,11 +204,13 @@ def run_recommender(spark: SparkSession, player: LogSource, catalog: DataFrame,
             make_state_fold(lists_bc), _OUT, _STATE, "update", GroupStateTimeout.NoTimeout)
 
         def upsert(batch: DataFrame, batch_id: int) -> None:
-            store.write(_store_rows(batch, catalog), batch_id)
+            store.write(_store_rows(batch, catalog), 2 * batch_id)
+            if compact_every and batch_id % compact_every == compact_every - 1:
+                store.compact(["user_id"], 2 * batch_id + 1)
         source = picks
     else:
         history = BatchTable(spark, f"{work_dir}/history")
-        upsert = _upsert_by_batches(history, store, catalog)
+        upsert = _upsert_by_batches(history, store, catalog, compact_every)
         source = known
 
     writer = (source.writeStream.outputMode("update" if source is not known else "append")

@@ -11,6 +11,10 @@ idempotent. Readers:
 * ``latest_batch()`` – the rows of the last committed batch (complete mode);
 * ``latest_per_key(keys)`` – the newest row per key across batches (update
   mode and upserts). A base snapshot can be written as batch ``-1``.
+
+``compact(keys, batch_id)`` writes the newest row per key as a new base
+batch; readers then skip every batch before the newest base, so reading the
+store costs one snapshot plus the batches since, not the whole history.
 """
 
 from __future__ import annotations
@@ -58,9 +62,33 @@ class BatchTable:
         return _write
 
     # -------------------------------------------------------------- reading
+    def _bases_path(self) -> str:
+        return f"{self.path}/_bases"
+
+    def newest_base(self) -> int | None:
+        """Batch id of the newest committed compaction, if any."""
+        try:
+            bases = self.spark.read.parquet(self._bases_path())
+        except Exception:
+            return None
+        committed = bases.join(self.committed_ids(), "batch_id", "left_semi")
+        row = committed.agg(F.max("batch_id")).first()
+        return None if row is None or row[0] is None else int(row[0])
+
+    def compact(self, keys: list[str], batch_id: int) -> None:
+        """Write the newest row per key as base batch ``batch_id`` (after all earlier ones)."""
+        snapshot = self.latest_per_key(keys)
+        if not self.is_committed(batch_id):
+            (self.spark.createDataFrame([(int(batch_id),)], "batch_id long")
+             .write.mode("append").parquet(self._bases_path()))
+        self.write(snapshot, batch_id)
+
     def appended(self) -> DataFrame:
-        """All committed rows, with their ``batch_id``."""
+        """All committed rows since the newest base, with their ``batch_id``."""
         ids = self.committed_ids()
+        base = self.newest_base()
+        if base is not None:
+            ids = ids.where(F.col("batch_id") >= F.lit(base))
         try:
             data = self.spark.read.option("basePath", self.path).parquet(f"{self.path}/batch_id=*")
         except Exception:

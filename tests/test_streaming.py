@@ -57,10 +57,10 @@ def test_streaming_recommender_matches_batch(spark, sf01, scratch):
     stored = compact_change_log(read_log(spark, sf01, "pick_log"))
     for name, chunk in files[:2]:
         pq.write_table(chunk, name)
-    run_recommender(spark, src, catalog, stored, work)  # first run, then a restart with more data
+    run_recommender(spark, src, catalog, stored, work, compact_every=2)  # first run, then a restart
     for name, chunk in files[2:]:
         pq.write_table(chunk, name)
-    out = run_recommender(spark, src, catalog, stored, work)
+    out = run_recommender(spark, src, catalog, stored, work, compact_every=2)
     want = batch.recommendation_store_upsert(spark, sf01)
     cols = ["user_id", "track_id", "track_name", "artist_name", "album_title", "unit_price", "score"]
     assert _rows(out["store"], cols) == _rows(want, cols)
@@ -164,3 +164,18 @@ def test_recommender_without_broadcast_matches_batch(spark, sf001, scratch):
     want = batch.recommendation_store_upsert(spark, sf001)
     cols = ["user_id", "track_id", "track_name", "artist_name", "album_title", "unit_price", "score"]
     assert _rows(out["store"], cols) == _rows(want, cols)
+
+
+def test_batch_table_commits_retries_and_compaction(spark, scratch):
+    from cadence.streaming.sinks import BatchTable
+
+    table = BatchTable(spark, f"{scratch}/store")
+    schema = "user_id string, track_id int"
+    table.write(spark.createDataFrame([("a", 1), ("b", 2)], schema), -1)
+    table.write(spark.createDataFrame([("a", 3)], schema), 0)
+    table.write(spark.createDataFrame([("a", 99)], schema), 0)  # retry of a committed batch: skipped
+    assert sorted(map(tuple, table.latest_per_key(["user_id"]).collect())) == [("a", 3), ("b", 2)]
+    table.compact(["user_id"], 1)
+    table.write(spark.createDataFrame([("c", 4)], schema), 2)
+    assert table.appended().agg(F.min("batch_id")).first()[0] == 1
+    assert sorted(map(tuple, table.latest_per_key(["user_id"]).collect())) == [("a", 3), ("b", 2), ("c", 4)]
