@@ -36,11 +36,15 @@ class BatchTable:
     def _commits_path(self) -> str:
         return f"{self.path}/_commits"
 
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
     def committed_ids(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self._commits_path()).select("batch_id").distinct()
-        except Exception:
+        if not self._exists(self._commits_path()):
             return self.spark.createDataFrame([], "batch_id long")
+        return self.spark.read.parquet(self._commits_path()).select("batch_id").distinct()
 
     def is_committed(self, batch_id: int) -> bool:
         return self.committed_ids().where(F.col("batch_id") == F.lit(batch_id)).limit(1).count() > 0
@@ -67,10 +71,9 @@ class BatchTable:
 
     def newest_base(self) -> int | None:
         """Batch id of the newest committed compaction, if any."""
-        try:
-            bases = self.spark.read.parquet(self._bases_path())
-        except Exception:
+        if not self._exists(self._bases_path()):
             return None
+        bases = self.spark.read.parquet(self._bases_path())
         committed = bases.join(self.committed_ids(), "batch_id", "left_semi")
         row = committed.agg(F.max("batch_id")).first()
         return None if row is None or row[0] is None else int(row[0])
