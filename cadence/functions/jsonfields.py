@@ -23,11 +23,15 @@ STRICT_JSON_OPTIONS = {
 
 # JSON allows only these whitespace characters before a document.
 _OBJECT_START = r"^[ \t\r\n]*\{"
+# One whole document: its last character (closing bracket, quote or scalar) is
+# followed only by whitespace, so text after a complete document is rejected.
+_WHOLE_DOCUMENT = (r"(?s)^[ \t\r\n]*(\{.*\}|\[.*\]|\".*\"|-?[0-9][0-9.eE+-]*|true|false|null)"
+                   r"[ \t\r\n]*$")
 
 
 def json_variant(text: Column) -> Column:
     """Text parsed as strict JSON of any shape into a variant; null if invalid."""
-    return F.try_parse_json(text)
+    return F.when(F.regexp_like(text, F.lit(_WHOLE_DOCUMENT)), F.try_parse_json(text))
 
 
 def is_json(text: Column) -> Column:

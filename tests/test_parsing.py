@@ -111,3 +111,12 @@ def test_listen_fields_follow_the_parsing_rules(spark, request, folder):
             if exp[f] != got[(p, o)][f]:
                 bad.append((p, o, f, exp[f], got[(p, o)][f]))
     assert not bad, bad[:10]
+
+
+def test_text_after_a_document_is_invalid(spark):
+    # Payloads made up for this test.
+    values = [b'{"userId": "1"} trailing', b'{"userId": "2"}  \n', b'[1] x', b'7', b'"a" "b']
+    got = {r["offset"]: r["reason"] for r in ev.malformed_records(_log(spark, values)).collect()}
+    assert got == {0: "invalid_json", 2: "invalid_json", 3: "not_object", 4: "invalid_json"}
+    kept = {r["offset"] for r in ev.drop_malformed(_log(spark, values)).collect()}
+    assert kept == {1, 3}
