@@ -69,26 +69,35 @@ def run_work_dir(spark: SparkSession, work_dir: str | None, job: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (like ``--py-files``).
 
-    Needed only when the package is not installed on the executors; the zip
-    is built once per session on the driver and shipped by Spark itself.
+    Needed only when the package is not installed on the executors. The
+    package is zipped in memory, written once per session into the shared
+    checkpoint folder and registered with ``addPyFile``, which Spark ships to
+    every executor.
     """
+    import io
     import os
-    import tempfile
     import zipfile
 
     sc = spark.sparkContext
     if getattr(sc, "_cadence_shipped", False):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="cadence-pyfiles-")
-    archive = os.path.join(staging, "cadence.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(pkg_dir):
-            for name in files:
+            for name in sorted(files):
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(archive)
+    target = f"{checkpoint_root(spark)}/cadence/pyfiles/{uuid.uuid4().hex}/cadence.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, False)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     sc._cadence_shipped = True
 
 
