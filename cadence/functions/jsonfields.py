@@ -2,16 +2,16 @@
 
 A payload is accepted only when it is strict JSON (double quotes, complete
 document). Fields are read by exact name; a missing field, JSON null or a
-value of the wrong JSON type gives null, except that a JSON number in a text
-field reads as its text. A quoted number in a numeric field gives null, and a
+value of the wrong JSON type (a boolean, object or array in a text field)
+gives null, except that a JSON number in a text field reads as its text. A quoted number in a numeric field gives null, and a
 non-integral or out-of-range number in an integer field gives null.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 # Parser options: strict quoting, no comments; field-level type errors give null.
 STRICT_JSON_OPTIONS = {
@@ -44,9 +44,38 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(is_json(text) & F.regexp_like(text, F.lit(_OBJECT_START)), F.lit(False))
 
 
-def json_object_fields(text: Column, schema: StructType) -> Column:
-    """Struct of the schema's fields; all fields null unless the text is a JSON object."""
-    return F.when(is_json_object(text), F.from_json(text, schema, STRICT_JSON_OPTIONS))
+def _text_value(text: Column, value: Column, name: str) -> Column:
+    """A text field: strings as they are, numbers as their text, other JSON values null.
+
+    The parser writes a boolean, object or array as its JSON text; only values
+    that look like that (``true``, ``false``, ``{...``, ``[...``) are checked
+    against the value's actual JSON type, so ordinary rows pay nothing extra.
+    """
+    looks_structured = (value.isin("true", "false") | F.startswith(value, F.lit("{"))
+                        | F.startswith(value, F.lit("[")))
+    kind = F.schema_of_variant(F.try_variant_get(json_variant(text), f"$.{name}", "variant"))
+    is_text = ~(kind.isin("BOOLEAN") | F.startswith(kind, F.lit("OBJECT"))
+                | F.startswith(kind, F.lit("ARRAY")))
+    return F.when(value.isNull() | ~looks_structured, value).when(is_text, value)
+
+
+def select_json_fields(df: DataFrame, text: str, schema: StructType, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus the schema's fields read from the JSON object text in ``text``.
+
+    All fields are null unless the text is a strict JSON object. The payload is
+    parsed once in one projection and the fields are checked in the next, so
+    the parser never runs once per field.
+    """
+    t = F.col(text)
+    parsed = df.select(*keep, t.alias("_json_text"),
+                       F.when(is_json_object(t), F.from_json(t, schema, STRICT_JSON_OPTIONS)).alias("_json"))
+    out = []
+    for f in schema.fields:
+        value = F.col("_json." + f.name)
+        if isinstance(f.dataType, StringType):
+            value = _text_value(F.col("_json_text"), value, f.name)
+        out.append(value.alias(f.name))
+    return parsed.select(*keep, *out)
 
 
 def payload_reason(value: Column) -> Column:

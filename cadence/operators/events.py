@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType)
 
-from cadence.functions.jsonfields import (is_json, json_object_fields, json_variant,
-                                          payload_reason)
+from cadence.functions.jsonfields import (is_json, json_variant, payload_reason,
+                                          select_json_fields)
 from cadence.functions.scoring import action_score
 from cadence.functions.text import utf8_text
 from cadence.functions.timefields import event_time
@@ -101,8 +101,8 @@ def _parse(log: DataFrame, schema: StructType, keep: list[str], distinct: bool)
     dedupe_after = distinct
     if distinct and _few_splits(log):
         log, dedupe_after = distinct_records(log), False
-    parsed = log.select(*keep, json_object_fields(utf8_text(F.col("value")), schema).alias("e"))
-    parsed = parsed.select(*keep, *[F.col("e." + f).alias(f) for f in schema.fieldNames()])
+    texts = log.select(*keep, utf8_text(F.col("value")).alias("_text"))
+    parsed = select_json_fields(texts, "_text", schema, keep)
     return distinct_records(parsed) if dedupe_after else parsed
 
 

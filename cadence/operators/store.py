@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadence.functions.jsonfields import json_object_fields
+from cadence.functions.jsonfields import select_json_fields
 from cadence.functions.text import utf8_text
 from cadence.functions.timefields import iso_utc
 from cadence.operators.events import RECOMMENDATION_SCHEMA
@@ -25,10 +25,10 @@ def compact_change_log(log: DataFrame) -> DataFrame:
     recs = distinct_records(log).select(utf8_text(F.col("key")).alias("user_id"),
                                         "partition", "offset", "value")
     current = latest_per_key(recs, ["user_id"], ["offset", "partition"])
-    fields = json_object_fields(utf8_text(F.col("value")), RECOMMENDATION_SCHEMA)
-    return (current.where(F.col("value").isNotNull())
-            .select("user_id", fields.alias("r"))
-            .select("user_id", *[F.col("r." + c).alias(c) for c in STORE_COLUMNS[1:]]))
+    texts = current.where(F.col("value").isNotNull()).select(
+        F.col("user_id").alias("_key"), utf8_text(F.col("value")).alias("_text"))
+    fields = select_json_fields(texts, "_text", RECOMMENDATION_SCHEMA, ["_key"])
+    return fields.select(F.col("_key").alias("user_id"), *STORE_COLUMNS[1:])
 
 
 def merge_recommendations(store: DataFrame, changes: DataFrame,

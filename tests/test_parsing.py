@@ -61,11 +61,14 @@ def test_field_types(spark):
     # Payloads made up for this test.
     values = [b'{"userId": 7, "status": "200", "ts": 1740960518}',
               b'{"userId": "", "status": 1.5, "track_id": 99999999999}',
-              b'{"userId": "a", "device": {"x": [1, 2]}, "sessionId": 3}']
+              b'{"userId": "a", "device": {"x": [1, 2]}, "sessionId": 3}',
+              b'{"userId": true, "song": {"a": 1}, "artist": [1], "level": "true", "page": "[Live]"}']
     rows = {r["offset"]: r for r in ev.parse_listen_events(_log(spark, values)).collect()}
     assert rows[0]["userId"] == "7" and rows[0]["status"] is None and rows[0]["ts"] == 1740960518
     assert rows[1]["userId"] == "" and rows[1]["status"] is None and rows[1]["track_id"] is None
     assert rows[2]["userId"] == "a" and rows[2]["sessionId"] == 3
+    assert rows[3]["userId"] is None and rows[3]["song"] is None and rows[3]["artist"] is None
+    assert rows[3]["level"] == "true" and rows[3]["page"] == "[Live]"
 
 
 def test_drop_malformed_and_quarantine_partition_the_log(spark, odd_dir):
