@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cadence.llm.components import connected_components
 from cadence.llm.storage import stored
@@ -28,6 +29,9 @@ SHINGLE = 5
 #: closer sets agree more often. Sets of few elements are dealt out repeatedly.
 KEYS = 32
 SKETCH_BITS = 512
+#: Rounds that link near copies before the full comparison, and pairs verified for a set in each.
+LINKING_ROUNDS, LINKS_PER_ROUND = 6, 8
+FILTER_BITS = 1 << 25
 SAMPLED = 256
 
 _ODD = mix(np.arange(1, SHINGLE + 1, dtype=np.uint64)) | np.uint64(1)
@@ -112,14 +116,43 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "text_hash", "n_shingles", "set", "band", "keys", "sketches"])
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        data, offsets = column_bytes(batch.column(1))
-        for a, b in pieces(offsets):
-            found = [x.view(np.int64) for x in
-                     shingle_sets(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])]
-            yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], pa.array(found, pa.list_(pa.int64()))],
-                                             names=["set", "items"])
+def _items(rows: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``set`` and ``items``, all its shingle hashes, for one text of every candidate set.
+
+    A bit table of fixed size, made from the candidates' text hashes, spares
+    most other texts; the join then takes out those that it let through.
+    """
+    wanted = candidates.select("set", F.col("sample.doc_id").alias("id"), F.col("sample.text_hash").alias("hash"))
+    place = F.pmod("hash", F.lit(FILTER_BITS))
+    words = (wanted.groupBy(F.shiftright(place, 6).alias("word"))
+             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(hash, {FILTER_BITS}) & 63 as int))")).alias("bits"))
+             .toPandas())
+    table = np.zeros(FILTER_BITS // 64, np.int64)
+    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch.column(1).to_numpy() % FILTER_BITS
+            batch = batch.filter(pa.array((table[place >> 6] >> (place & 63)) & 1 == 1))
+            data, offsets = column_bytes(batch.column(2))
+            for a, b in pieces(offsets):
+                found = [x.view(np.int64) for x in
+                         shingle_sets(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])]
+                yield pa.RecordBatch.from_arrays(
+                    [*(c[a:b] for c in batch.columns[:2]), pa.array(found, pa.list_(pa.int64()))],
+                    names=["doc_id", "text_hash", "items"])
+
+    found = rows.mapInArrow(run, "doc_id long, text_hash long, items array<long>")
+    return found.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
+                      ).select("set", "items")
+
+
+def _open_members(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members of the keys that hold more than one group so far, with their group's ``root``."""
+    placed = members.join(roots, F.col("set") == F.col("node"), "left").select(
+        "key", "set", F.coalesce("root", "set").alias("root"))
+    several = placed.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")).filter("x <> y")
+    return placed.join(several.select("key"), "key")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -157,9 +190,9 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     there; repeated rows are documents of their own. An empty table gives an
     empty result.
 
-    Equal sets count once. The members of a key are first linked to its
-    smallest set; only keys that still hold several groups are then joined
-    within themselves, and only pairs with close sketches leave that join. So
+    Equal sets count once. The members of a key are first linked to single
+    members; only keys that still hold several groups are then joined within
+    themselves, and only pairs with close sketches leave that join. So
     a large group of copies costs its size, not its square, and no link
     between different sets is lost.
     """
@@ -171,33 +204,42 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     keys = (named.groupBy("set").agg(F.first("keys").alias("keys"))
             .select("set", F.explode(F.flatten("keys")).alias("key")).repartition("key"))
     shared = (keys.groupBy("key").agg(F.min("set").alias("least"), F.max("set").alias("most"))
-              .filter("least <> most").select("key", "least"))
+              .filter("least <> most").select("key"))
     members = stored(keys.join(shared, "key"), "shared-segments")
 
     candidates = stored(
         named.join(members.select("set").distinct(), "set", "left_semi").groupBy("set").agg(
             F.min(F.struct("doc_id", "text_hash")).alias("sample"), F.first("n_shingles").alias("n"),
             F.first("band").alias("band"), F.first("sketches").alias("sketches")), "candidate-sets")
-    wanted = candidates.select("set", F.col("sample.doc_id").alias("id"), F.col("sample.text_hash").alias("hash"))
-    sets = stored(rows.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
-                  .select("set", "text").mapInArrow(_sets, "set long, items array<long>")
-                  .dropDuplicates(["set"]), "shingle-sets")
-
-    first = stored(_verified(members.filter("set <> least").select(
-        F.col("set").alias("a"), F.col("least").alias("b")).distinct(), sets, percent), "similar-pairs")
-    roots = connected_components(first)
-    placed = members.join(roots, F.col("set") == F.col("node"), "left").select(
-        "key", "set", F.coalesce("root", "set").alias("root"))
-    open_keys = placed.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")).filter("x <> y")
-    inside = placed.join(open_keys.select("key"), "key").join(
-        candidates.select("set", "n", "band", "sketches"), "set")
+    sets = stored(_items(rows, candidates).dropDuplicates(["set"]), "shingle-sets")
+
+    # Near copies of one text are linked through a few members of theirs, chosen anew for every key.
+    links, roots = None, members.select(F.col("set").alias("node"), F.col("set").alias("root")).limit(0)
+    traits = candidates.select("set", "n", "band", "sketches")
+    side = lambda x: traits.select(*[F.col(c).alias(f"{c}_{x}") for c in traits.columns])
+    for turn in range(LINKING_ROUNDS):
+        placed = _open_members(members, roots)
+        chosen = placed.groupBy("key").agg(
+            F.min_by(F.struct("set", "root"), F.xxhash64("key", "set", F.lit(turn))).alias("to"))
+        pairs = (placed.join(chosen, "key").filter(F.col("root") != F.col("to.root"))
+                 .select(F.col("set").alias("set_a"), F.col("to.set").alias("set_b")).distinct()
+                 .join(side("a"), "set_a").join(side("b"), "set_b").filter(_close(percent)))
+        some = Window.partitionBy("set_a").orderBy(F.xxhash64("set_a", "set_b"), "set_b")
+        pairs = pairs.withColumn("number", F.row_number().over(some)).filter(F.col("number") <= LINKS_PER_ROUND)
+        found = stored(_verified(pairs.select(F.col("set_a").alias("a"), F.col("set_b").alias("b")), sets, percent),
+                       "similar-pairs")
+        links = found if links is None else links.union(found)
+        roots = connected_components(links)
+
+    # What these rounds left apart is compared in full.
+    inside = _open_members(members, roots).join(traits, "set")
     left, right = (inside.select("key", *[F.col(c).alias(f"{c}_{x}") for c in ("set", "root", "n", "band", "sketches")])
                    for x in "ab")
     pairs = left.join(right, "key").filter(
         (F.col("set_a") > F.col("set_b")) & (F.col("root_a") != F.col("root_b"))
         & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & _close(percent))
-    second = _verified(pairs.select(F.col("set_a").alias("a"), F.col("set_b").alias("b")).distinct(), sets, percent)
-    roots = connected_components(first.union(second))
+    rest = _verified(pairs.select(F.col("set_a").alias("a"), F.col("set_b").alias("b")).distinct(), sets, percent)
+    roots = connected_components(links.union(rest))
 
     grouped = features.select("doc_id", "text_hash", "n_shingles", "set").join(
         roots, F.col("set") == F.col("node"), "left").select(
