@@ -29,8 +29,8 @@ SHINGLE = 5
 #: closer sets agree more often. Sets of few elements are dealt out repeatedly.
 KEYS = 32
 SKETCH_BITS = 512
-#: Rounds that link near copies before the full comparison, and pairs verified for a set in each.
-LINKING_ROUNDS, LINKS_PER_ROUND = 6, 8
+#: Pairs of a set that are verified before the full comparison, to join near copies cheaply.
+FIRST_LINKS = 8
 FILTER_BITS = 1 << 25
 SAMPLED = 256
 
@@ -210,35 +210,30 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     candidates = stored(
         named.join(members.select("set").distinct(), "set", "left_semi").groupBy("set").agg(
             F.min(F.struct("doc_id", "text_hash")).alias("sample"), F.first("n_shingles").alias("n"),
-            F.first("band").alias("band"), F.first("sketches").alias("sketches")), "candidate-sets")
+            F.first("band").alias("band"), F.first("sketches").alias("sketches"),
+            F.flatten(F.first("keys")).alias("keys")), "candidate-sets")
     sets = stored(_items(rows, candidates).dropDuplicates(["set"]), "shingle-sets")
 
-    # Near copies of one text are linked through a few members of theirs, chosen anew for every key.
-    links, roots = None, members.select(F.col("set").alias("node"), F.col("set").alias("root")).limit(0)
-    traits = candidates.select("set", "n", "band", "sketches")
-    side = lambda x: traits.select(*[F.col(c).alias(f"{c}_{x}") for c in traits.columns])
-    for turn in range(LINKING_ROUNDS):
-        placed = _open_members(members, roots)
-        chosen = placed.groupBy("key").agg(
-            F.min_by(F.struct("set", "root"), F.xxhash64("key", "set", F.lit(turn))).alias("to"))
-        pairs = (placed.join(chosen, "key").filter(F.col("root") != F.col("to.root"))
-                 .select(F.col("set").alias("set_a"), F.col("to.set").alias("set_b")).distinct()
-                 .join(side("a"), "set_a").join(side("b"), "set_b").filter(_close(percent)))
-        some = Window.partitionBy("set_a").orderBy(F.xxhash64("set_a", "set_b"), "set_b")
-        pairs = pairs.withColumn("number", F.row_number().over(some)).filter(F.col("number") <= LINKS_PER_ROUND)
-        found = stored(_verified(pairs.select(F.col("set_a").alias("a"), F.col("set_b").alias("b")), sets, percent),
-                       "similar-pairs")
-        links = found if links is None else links.union(found)
-        roots = connected_components(links)
-
-    # What these rounds left apart is compared in full.
-    inside = _open_members(members, roots).join(traits, "set")
-    left, right = (inside.select("key", *[F.col(c).alias(f"{c}_{x}") for c in ("set", "root", "n", "band", "sketches")])
-                   for x in "ab")
-    pairs = left.join(right, "key").filter(
+    # Near copies of one text are first linked through one member of theirs, chosen anew for every key.
+    traits = candidates.select("set", "n", "band", "sketches", "keys")
+    side = lambda table, x: table.select(*[
+        F.col(c) if c == "key" else F.col(c).alias(f"{c}_{x}") for c in table.columns])
+    chosen = members.groupBy("key").agg(F.min_by("set", F.xxhash64("key", "set")).alias("set_b"))
+    pairs = (members.join(chosen, "key").filter("set <> set_b").select(F.col("set").alias("set_a"), "set_b").distinct()
+             .join(side(traits.drop("keys"), "a"), "set_a").join(side(traits.drop("keys"), "b"), "set_b")
+             .filter(_close(percent)))
+    some = Window.partitionBy("set_a").orderBy(F.xxhash64("set_a", "set_b"), "set_b")
+    pairs = pairs.withColumn("number", F.row_number().over(some)).filter(F.col("number") <= FIRST_LINKS)
+    links = stored(_verified(pairs.select(F.col("set_a").alias("a"), F.col("set_b").alias("b")), sets, percent),
+                   "similar-pairs")
+
+    # Keys that still hold several groups are compared in full; a pair counts at the first key it shares.
+    inside = _open_members(members, connected_components(links)).join(traits, "set")
+    pairs = side(inside, "a").join(side(inside, "b"), "key").filter(
         (F.col("set_a") > F.col("set_b")) & (F.col("root_a") != F.col("root_b"))
-        & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & _close(percent))
-    rest = _verified(pairs.select(F.col("set_a").alias("a"), F.col("set_b").alias("b")).distinct(), sets, percent)
+        & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & _close(percent)
+        & (F.col("key") == F.array_min(F.array_intersect("keys_a", "keys_b"))))
+    rest = _verified(pairs.select(F.col("set_a").alias("a"), F.col("set_b").alias("b")), sets, percent)
     roots = connected_components(links.union(rest))
 
     grouped = features.select("doc_id", "text_hash", "n_shingles", "set").join(
