@@ -18,6 +18,7 @@ STRICT_JSON_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowComments": "false",
     "allowUnquotedFieldNames": "false",
+    "allowNonNumericNumbers": "false",
     "mode": "PERMISSIVE",
 }
 

@@ -79,31 +79,15 @@ def decode_values(log: DataFrame, distinct: bool = True) -> DataFrame:
                       utf8_text(F.col("value")).alias("value_text"))
 
 
-def _few_splits(log: DataFrame) -> bool:
-    """True when a batch log is read in fewer splits than the cluster has cores."""
-    if log.isStreaming:
-        return False
-    try:
-        return log.rdd.getNumPartitions() < log.sparkSession.sparkContext.defaultParallelism
-    except Exception:
-        return False
-
-
 def _parse(log: DataFrame, schema: StructType, keep: list[str], distinct: bool) -> DataFrame:
     """Parse payloads into ``schema`` fields; with ``distinct`` one row per record.
 
-    Where copies are dropped is chosen by the shape of the input. Normally the
-    parse runs in the scan and the de-duplication shuffles only the parsed
-    columns a caller keeps (Catalyst prunes the rest). When the log arrives in
-    fewer splits than there are cores, the raw records are de-duplicated first
-    so the parse runs after the shuffle, spread over all cores.
+    The parse runs in the scan, and copies are dropped from the parsed columns,
+    so the shuffle carries only what a caller keeps.
     """
-    dedupe_after = distinct
-    if distinct and _few_splits(log):
-        log, dedupe_after = distinct_records(log), False
     texts = log.select(*keep, utf8_text(F.col("value")).alias("_text"))
     parsed = select_json_fields(texts, "_text", schema, keep)
-    return distinct_records(parsed) if dedupe_after else parsed
+    return distinct_records(parsed) if distinct else parsed
 
 
 def parse_player_events(log: DataFrame, distinct: bool = True, keep_topic: bool = False) -> DataFrame:

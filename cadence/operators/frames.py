@@ -105,87 +105,3 @@ def undecodable_frames(frames: DataFrame) -> DataFrame:
     """Frame records set aside because they do not decode."""
     info = frame_decode(frames).where(~F.col("decodable")).select("partition", "offset")
     return distinct_records(frames).join(info, ["partition", "offset"], "left_semi")
-
-
-# ------------------------------------------------------------------ normalising for publication
-
-FRAME_WIDTH, FRAME_HEIGHT = 360, 240  # published frame size, aspect ratio ignored
-JPEG_QUALITY = 70                      # published JPEG quality
-
-
-def to_rgb(pixels):
-    """``H×W``, ``H×W×1``, ``H×W×2``, ``H×W×3`` or ``H×W×4`` uint8 → ``H×W×3`` colour.
-
-    Grey is copied to each channel; alpha is dropped.
-    """
-    import numpy as np
-
-    a = np.asarray(pixels)
-    if a.ndim == 2:
-        a = a[:, :, None]
-    if a.shape[2] in (1, 2):
-        a = np.repeat(a[:, :, :1], 3, axis=2)
-    return np.ascontiguousarray(a[:, :, :3]).astype(np.uint8)
-
-
-def resize_bilinear(rgb, width: int = FRAME_WIDTH, height: int = FRAME_HEIGHT):
-    """Bilinear resize with pixel-centre sampling (edges clamped), any aspect ratio."""
-    import numpy as np
-
-    src = np.asarray(rgb, dtype=np.float64)
-    h, w = src.shape[:2]
-
-    def axis(out_len, in_len):
-        x = (np.arange(out_len) + 0.5) * (in_len / out_len) - 0.5
-        x = np.clip(x, 0, in_len - 1)
-        lo = np.floor(x).astype(int)
-        hi = np.minimum(lo + 1, in_len - 1)
-        return lo, hi, (x - lo)
-
-    y0, y1, fy = axis(height, h)
-    x0, x1, fx = axis(width, w)
-    top = src[y0][:, x0] * (1 - fx)[None, :, None] + src[y0][:, x1] * fx[None, :, None]
-    bottom = src[y1][:, x0] * (1 - fx)[None, :, None] + src[y1][:, x1] * fx[None, :, None]
-    out = top * (1 - fy)[:, None, None] + bottom * fy[:, None, None]
-    return np.clip(np.rint(out), 0, 255).astype(np.uint8)
-
-
-def _codec():
-    try:
-        from PIL import Image
-    except ImportError as exc:
-        raise ImportError("frame normalisation needs Pillow on the executors for PNG decoding "
-                          "and JPEG encoding") from exc
-    return Image
-
-
-def normalize_frame(data: bytes, quality: int = JPEG_QUALITY) -> bytes | None:
-    """A frame as a 360×240 colour JPEG, or None when it does not decode."""
-    import io
-
-    import numpy as np
-
-    if not png_info(data)[0]:
-        return None
-    Image = _codec()
-    with Image.open(io.BytesIO(data)) as img:
-        pixels = np.asarray(img.convert("RGBA") if img.mode in ("P", "LA") else img)
-    out = io.BytesIO()
-    Image.fromarray(resize_bilinear(to_rgb(pixels))).save(out, format="JPEG", quality=quality)
-    return out.getvalue()
-
-
-@F.pandas_udf(BinaryType())
-def normalized_frame(values: pd.Series) -> pd.Series:
-    return pd.Series([None if v is None else normalize_frame(bytes(v)) for v in values], dtype=object)
-
-
-def frame_publications(frames: DataFrame) -> DataFrame:
-    """``partition, offset, key, value``: each decodable frame as a keyless 360×240 JPEG record.
-
-    Undecodable frames give no record; :func:`undecodable_frames` sets them aside.
-    """
-    _codec()
-    recs = distinct_records(frames).select("partition", "offset", normalized_frame(F.col("value")).alias("value"))
-    return recs.where(F.col("value").isNotNull()).select(
-        "partition", "offset", F.lit(None).cast("binary").alias("key"), "value")

@@ -47,8 +47,12 @@ def artist_preference_totals(events: DataFrame) -> DataFrame:
 
 def artist_preferences(events: DataFrame) -> DataFrame:
     """Positively scored (user, artist) pairs, highest score first."""
-    return (artist_preference_totals(events).where(F.col("artist_score") > 0)
-            .orderBy(F.desc("artist_score"), "user_id", "artist_name"))
+    return by_artist_score(artist_preference_totals(events).where(F.col("artist_score") > 0))
+
+
+def by_artist_score(preferences: DataFrame) -> DataFrame:
+    """Artist preferences, highest score first; a table read back from storage has lost its order."""
+    return preferences.orderBy(F.desc("artist_score"), "user_id", "artist_name")
 
 
 TRACK_KEY = ["track_id", "track_name", "artist_name", "album_title"]
@@ -69,8 +73,12 @@ def track_popularity_totals(events: DataFrame) -> DataFrame:
 
 def track_popularity(events: DataFrame) -> DataFrame:
     """Positively scored tracks, highest revenue score first."""
-    return (track_popularity_totals(events).where(F.col("popularity_score") > 0)
-            .orderBy(F.desc_nulls_last("revenue_score"), F.desc("popularity_score"), *TRACK_KEY))
+    return by_revenue(track_popularity_totals(events).where(F.col("popularity_score") > 0))
+
+
+def by_revenue(tracks: DataFrame) -> DataFrame:
+    """Track popularity, highest revenue score first; a table read back from storage has lost its order."""
+    return tracks.orderBy(F.desc_nulls_last("revenue_score"), F.desc("popularity_score"), *TRACK_KEY)
 
 
 def count_by(df: DataFrame, key: str, alias: str | None = None, count_name: str = "count") -> DataFrame:

@@ -127,8 +127,7 @@ def input_bytes(spark: SparkSession, paths: list[str]) -> int:
     return int(total)
 
 
-def size_shuffles(spark: SparkSession, paths: list[str], target_bytes: int = 256 << 20,
-                  max_partitions: int = 200_000) -> int:
+def size_shuffles(spark: SparkSession, paths: list[str], target_bytes: int = 256 << 20) -> int:
     """Start shuffles with enough partitions for ``paths`` at ``target_bytes`` each.
 
     Adaptive execution can only merge small shuffle partitions, never split
@@ -137,8 +136,7 @@ def size_shuffles(spark: SparkSession, paths: list[str], target_bytes: int = 256
     ``target_bytes``. Returns the chosen count.
     """
     parallelism = spark.sparkContext.defaultParallelism
-    wanted = max(parallelism, -(-input_bytes(spark, paths) // target_bytes))
-    n = int(min(max_partitions, wanted))
+    n = max(parallelism, -(-input_bytes(spark, paths) // target_bytes))
     spark.conf.set("spark.sql.shuffle.partitions", str(n))
     spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(n))
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_bytes))

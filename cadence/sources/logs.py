@@ -95,14 +95,13 @@ def save_start_positions(spark: SparkSession, log: DataFrame, path: str) -> Data
     reads the saved positions, so "start at the latest record" keeps meaning
     the moment the reader was first started. One row per topic partition.
     """
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        # Nothing committed yet (a failed first attempt leaves no readable
-        # files), so writing the positions now is the first run's write.
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if not done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
+        # No finished write yet: this is the reader's first run. A read that
+        # fails later surfaces and leaves the saved positions as they are.
         (log.groupBy("topic", "partition").agg(F.max("offset").alias("start_offset"))
          .write.mode("overwrite").parquet(path))
-        return spark.read.parquet(path)
+    return spark.read.parquet(path)
 
 
 def after_positions(log: DataFrame, positions: DataFrame) -> DataFrame:

@@ -297,7 +297,9 @@ def player_metric(spark: SparkSession, src: LogSource, work_dir: str, metric: st
     build = {"user_interactions": m.user_interactions, "artist_preferences": m.artist_preferences,
              "track_popularity": m.track_popularity}[metric]
     agg = build(_player_events(spark, src, dedupe_within))
-    return run_aggregate(agg, work_dir, "complete", name=metric).latest_batch()
+    rows = run_aggregate(agg, work_dir, "complete", name=metric).latest_batch()
+    order = {"artist_preferences": m.by_artist_score, "track_popularity": m.by_revenue}.get(metric)
+    return order(rows) if order else rows
 
 
 _PROFILE_STATE = "count long, artists array<string>, scores array<bigint>, seen array<bigint>"

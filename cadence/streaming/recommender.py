@@ -17,10 +17,8 @@ and restarts neither re-count nor lose events, and the final store does not
 depend on how records are split into micro-batches.
 
 The price-ranked catalog is broadcast to the state function after a size
-check (the catalog stops growing at 100,000 tracks). Above
-``max_catalog_tracks`` nothing is broadcast: each micro-batch is landed in a
-history table and the join-based batch recommender runs over the full
-histories of the users active in that batch (see :func:`_upsert_by_batches`).
+check (the catalog stops growing at 100,000 tracks); a larger one than
+``max_catalog_tracks`` is refused.
 """
 
 from __future__ import annotations
@@ -134,40 +132,6 @@ def make_state_fold(lists_bc, min_count: int = m.MIN_INTERACTIONS):
     return fold
 
 
-def _upsert_by_batches(history: BatchTable, store: BatchTable, catalog: DataFrame,
-                       compact_every: int = 100):
-    """``foreachBatch`` function for catalogs too large to broadcast.
-
-    Lands the batch's events, evaluates the rule with the join-based batch
-    recommender over the full histories of the users active in the batch, and
-    upserts each such user's newest pick made by an event of this batch.
-    Both writes are keyed by the batch id, so a retried batch gives the same
-    store.
-    """
-    from cadence.operators.recommend import recommend_history, user_events
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        history.write(batch, batch_id)
-        if store.is_committed(2 * batch_id):
-            return
-        landed = history.appended()
-        active = batch.select("user_id").distinct()
-        mine = landed.join(active, "user_id", "left_semi")
-        before = (mine.where(F.col("batch_id") < F.lit(batch_id)).groupBy("user_id")
-                  .agg(F.count(F.lit(1)).alias("_before")))
-        upto = mine.where(F.col("batch_id") <= F.lit(batch_id)).drop("batch_id")
-        picks = (recommend_history(user_events(upto), catalog)
-                 .join(before, "user_id", "left")
-                 .where(F.col("n") > F.coalesce(F.col("_before"), F.lit(0))))
-        newest = m.latest_per_key(picks.select("user_id", "n", "track_id", "artist_name", "score"),
-                                  ["user_id"], ["n"])
-        store.write(_store_rows(newest, catalog), 2 * batch_id)
-        if compact_every and batch_id % compact_every == compact_every - 1:
-            store.compact(["user_id"], 2 * batch_id + 1)
-
-    return upsert
-
-
 def _store_rows(picks: DataFrame, catalog: DataFrame) -> DataFrame:
     details = catalog.select("track_id", "track_name", "album_title", F.col("unit_price").alias("_p"))
     return (picks.join(details, "track_id", "inner")
@@ -198,22 +162,19 @@ def run_recommender(spark: SparkSession, player: LogSource, catalog: DataFrame,
         "user_id", "partition", "offset", "artist_name",
         F.col("track_id").cast("long").alias("track_id"), "action_score")
 
-    if catalog.count() <= max_catalog_tracks:
-        lists_bc = spark.sparkContext.broadcast(ranked_track_lists(catalog))
-        picks = known.groupBy("user_id").applyInPandasWithState(
-            make_state_fold(lists_bc), _OUT, _STATE, "update", GroupStateTimeout.NoTimeout)
-
-        def upsert(batch: DataFrame, batch_id: int) -> None:
-            store.write(_store_rows(batch, catalog), 2 * batch_id)
-            if compact_every and batch_id % compact_every == compact_every - 1:
-                store.compact(["user_id"], 2 * batch_id + 1)
-        source = picks
-    else:
-        history = BatchTable(spark, f"{work_dir}/history")
-        upsert = _upsert_by_batches(history, store, catalog, compact_every)
-        source = known
-
-    writer = (source.writeStream.outputMode("update" if source is not known else "append")
+    tracks = catalog.count()
+    if tracks > max_catalog_tracks:
+        raise ValueError(f"the catalog has {tracks} tracks; at most {max_catalog_tracks} can be sent to every executor")
+    lists_bc = spark.sparkContext.broadcast(ranked_track_lists(catalog))
+    picks = known.groupBy("user_id").applyInPandasWithState(
+        make_state_fold(lists_bc), _OUT, _STATE, "update", GroupStateTimeout.NoTimeout)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        store.write(_store_rows(batch, catalog), 2 * batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            store.compact(["user_id"], 2 * batch_id + 1)
+
+    writer = (picks.writeStream.outputMode("update")
               .foreachBatch(upsert)
               .queryName("recommender").option("checkpointLocation", f"{work_dir}/checkpoint"))
     queries = [(writer.trigger(availableNow=True) if once else writer).start()]
@@ -231,5 +192,7 @@ def run_recommender(spark: SparkSession, player: LogSource, catalog: DataFrame,
     for query in queries:
         finish(query, once)
     out = {name: t.latest_batch() for name, t in tables.items()}
+    out["artist_preferences"] = m.by_artist_score(out["artist_preferences"])
+    out["track_popularity"] = m.by_revenue(out["track_popularity"])
     out["store"] = store.latest_per_key(["user_id"])
     return out

@@ -92,20 +92,19 @@ class BatchTable:
         base = self.newest_base()
         if base is not None:
             ids = ids.where(F.col("batch_id") >= F.lit(base))
-        try:
-            data = self.spark.read.option("basePath", self.path).parquet(f"{self.path}/batch_id=*")
-        except Exception:
-            if self.schema is None:
-                raise
+        # Only a table without any commit is empty; a failed read must surface.
+        if self.schema is not None and not self._exists(self._commits_path()):
             return self.spark.createDataFrame([], self.schema).withColumn("batch_id", F.lit(0).cast("long"))
+        data = self.spark.read.option("basePath", self.path).parquet(f"{self.path}/batch_id=*")
         data = data.withColumn("batch_id", F.col("batch_id").cast("long"))
         return data.join(F.broadcast(ids), "batch_id", "left_semi")
 
     def latest_batch(self) -> DataFrame:
-        """Rows of the newest committed batch (the whole result in complete mode)."""
-        rows = self.appended()
-        last = self.committed_ids().agg(F.max("batch_id").alias("batch_id"))
-        return rows.join(F.broadcast(last), "batch_id", "left_semi").drop("batch_id")
+        """Rows of the newest committed batch (the whole result in complete mode); reads only its folder."""
+        last = self.committed_ids().agg(F.max("batch_id")).first()[0]
+        if last is None:
+            return self.appended().drop("batch_id")
+        return self.spark.read.parquet(f"{self.path}/batch_id={last}")
 
     def latest_per_key(self, keys: list[str]) -> DataFrame:
         """Newest committed row per key (later batches win)."""

@@ -2,7 +2,6 @@ import struct
 import zlib
 
 import numpy as np
-import pytest
 
 from cadence.operators import frames as fr
 from cadence.sources.logs import LOG_SCHEMA
@@ -32,22 +31,3 @@ def test_frame_decode(spark):
     assert got == {0: (True, 96, 72, 3), 1: (True, 40, 30, 1), 2: (True, 12, 10, 4),
                    3: (False, None, None, None), 4: (False, None, None, None),
                    5: (False, None, None, None), 6: (False, None, None, None)}
-
-
-def test_resize_and_channels():
-    solid = np.full((72, 96, 3), (10, 20, 30), np.uint8)
-    out = fr.resize_bilinear(solid)
-    assert out.shape == (240, 360, 3) and (out == solid[0, 0]).all()
-    grad = np.tile(np.arange(0, 256, 4, dtype=np.uint8)[None, :, None], (8, 1, 3))
-    out = fr.resize_bilinear(grad, 128, 8)
-    assert (np.diff(out[0, :, 0].astype(int)) >= 0).all()
-    assert fr.to_rgb(np.full((4, 4), 7, np.uint8)).shape == (4, 4, 3)
-    assert fr.to_rgb(np.full((4, 4, 4), 7, np.uint8)).shape == (4, 4, 3)
-
-
-def test_frame_publication_needs_codec(spark):
-    pytest.importorskip("PIL")
-    rgb = np.full((72, 96, 3), 128, np.uint8)
-    rows = [(None, _png(rgb, 2), "cam", 0, 0, None), (None, b"", "cam", 0, 1, None)]
-    out = fr.frame_publications(spark.createDataFrame(rows, LOG_SCHEMA)).collect()
-    assert [r["offset"] for r in out] == [0] and out[0]["key"] is None

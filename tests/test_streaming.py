@@ -4,6 +4,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from cadence.operators import events as ev
@@ -152,18 +153,39 @@ def test_topic_read_from_latest(spark, sf001, scratch):
     assert got == want
 
 
-def test_recommender_without_broadcast_matches_batch(spark, sf001, scratch):
-    src_dir, work = f"{scratch}/src", f"{scratch}/app"
-    files = _split(f"{sf001}/player_log.parquet", src_dir, 3, repeat_first=5)
-    for name, chunk in files:
-        pq.write_table(chunk, name)
-    src = jobs.LogSource(source=src_dir, max_files_per_trigger=1)
-    catalog = load_catalog(spark, sf001)
+def test_oversized_catalog_is_refused(spark, sf001, scratch):
+    src = jobs.LogSource(source=f"{sf001}/player_log.parquet")
     stored = compact_change_log(read_log(spark, sf001, "pick_log"))
-    out = run_recommender(spark, src, catalog, stored, work, max_catalog_tracks=1)
-    want = batch.recommendation_store_upsert(spark, sf001)
-    cols = ["user_id", "track_id", "track_name", "artist_name", "album_title", "unit_price", "score"]
-    assert _rows(out["store"], cols) == _rows(want, cols)
+    with pytest.raises(ValueError, match="at most 1 can be sent"):
+        run_recommender(spark, src, load_catalog(spark, sf001), stored, f"{scratch}/app", max_catalog_tracks=1)
+
+
+def test_failed_read_of_a_store_surfaces(spark, scratch):
+    from cadence.streaming.sinks import BatchTable
+
+    table = BatchTable(spark, f"{scratch}/store", spark.createDataFrame([], "user_id string, track_id int").schema)
+    assert table.appended().count() == 0
+    # A committed batch whose rows cannot be read.
+    spark.createDataFrame([(0,)], "batch_id long").write.parquet(f"{scratch}/store/_commits")
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        table.compact(["user_id"], 1)
+    assert [r[0] for r in table.committed_ids().collect()] == [0]
+
+
+def test_leaderboards_stay_sorted(spark, sf001, scratch):
+    src = jobs.LogSource(source=sf001, table="player_log.parquet")
+    for metric, column in (("artist_preferences", "artist_score"), ("track_popularity", "revenue_score")):
+        rows = [r[column] for r in jobs.player_metric(spark, src, f"{scratch}/{metric}", metric).collect()]
+        known = [x for x in rows if x is not None]
+        assert known == sorted(known, reverse=True) and rows[:len(known)] == known
+
+
+def test_mean_price_rounds_once(spark):
+    from cadence.functions.prices import mean_price
+
+    prices = spark.range(3_000_000).select(F.when(F.col("id") < 1_499_999, 0.01).otherwise(0.0).alias("p"))
+    assert prices.agg(mean_price(F.col("p"))).first()[0] == 0.0
+    assert spark.createDataFrame([(0.01,), (0.02,)], "p double").agg(mean_price(F.col("p"))).first()[0] == 0.02
 
 
 def test_batch_table_commits_retries_and_compaction(spark, scratch):
