@@ -3,8 +3,9 @@
 A payload is accepted only when it is strict JSON (double quotes, complete
 document). Fields are read by exact name; a missing field, JSON null or a
 value of the wrong JSON type (a boolean, object or array in a text field)
-gives null, except that a JSON number in a text field reads as its text. A quoted number in a numeric field gives null, and a
-non-integral or out-of-range number in an integer field gives null.
+gives null, except that a JSON number in a text field reads as it is written.
+A quoted number in a numeric field gives null, and a non-integral or
+out-of-range number in an integer field gives null.
 """
 
 from __future__ import annotations
@@ -45,6 +46,17 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(is_json(text) & F.regexp_like(text, F.lit(_OBJECT_START)), F.lit(False))
 
 
+def _as_written(text: Column, value: Column, name: str) -> Column:
+    """``value``, or the number it was parsed from as the payload writes it.
+
+    The parser turns ``1.50`` into ``1.5`` and ``1e3`` into ``1000.0``; the
+    literal after the field's name replaces them if it is the same number.
+    """
+    literal = F.regexp_extract(text, rf'"{name}"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][0-9.eE+-]*)', 1)
+    same = F.contains(value, F.lit(".")) & (literal.try_cast("double") == value.try_cast("double"))
+    return F.when(same, literal).otherwise(value)
+
+
 def _text_value(text: Column, value: Column, name: str) -> Column:
     """A text field: strings as they are, numbers as their text, other JSON values null.
 
@@ -57,7 +69,7 @@ def _text_value(text: Column, value: Column, name: str) -> Column:
     kind = F.schema_of_variant(F.try_variant_get(json_variant(text), f"$.{name}", "variant"))
     is_text = ~(kind.isin("BOOLEAN") | F.startswith(kind, F.lit("OBJECT"))
                 | F.startswith(kind, F.lit("ARRAY")))
-    return F.when(value.isNull() | ~looks_structured, value).when(is_text, value)
+    return F.when(value.isNull() | ~looks_structured, _as_written(text, value, name)).when(is_text, value)
 
 
 def select_json_fields(df: DataFrame, text: str, schema: StructType, keep: list[str]) -> DataFrame:

@@ -108,27 +108,31 @@ def seen_tracks(events: DataFrame) -> DataFrame:
             .select("user_id", "track_id").distinct())
 
 
-def user_profiles(events: DataFrame) -> DataFrame:
-    """Per user: action count, score per artist met, ascending distinct tracks touched.
+def profile_totals(events: DataFrame) -> DataFrame:
+    """Actions and summed score per user, artist and track; works on streams too."""
+    return (_scored(events.where(F.col("user_id").isNotNull()))
+            .groupBy("user_id", "artist_name", "track_id")
+            .agg(F.count(F.lit(1)).alias("events"), F.sum("action_score").cast("long").alias("score")))
+
+
+def profiles(totals: DataFrame) -> DataFrame:
+    """User profiles from :func:`profile_totals`.
 
-    Built from three pre-aggregated pieces so no list of raw events is gathered:
-    the per-(user, artist) and per-(user, track) aggregates bound each user's
-    map and array by the catalog size, not by the number of events.
+    Each user's map and array are bounded by the tracks that exist, not by the
+    number of events.
     """
-    ev = _scored(events.where(F.col("user_id").isNotNull()))
-    counts = ev.groupBy("user_id").agg(F.count(F.lit(1)).alias("interaction_count"))
-    artists = (ev.where(F.col("artist_name").isNotNull())
-               .groupBy("user_id", "artist_name")
-               .agg(F.sum("action_score").cast("long").alias("s"))
-               .groupBy("user_id")
-               .agg(F.map_from_entries(F.collect_list(F.struct("artist_name", "s"))).alias("artist_scores")))
-    tracks = (ev.where(F.col("track_id").isNotNull()).select("user_id", "track_id").distinct()
-              .groupBy("user_id").agg(F.array_sort(F.collect_list("track_id")).alias("seen_track_ids")))
-    out = counts.join(artists, "user_id", "left").join(tracks, "user_id", "left")
-    return out.select(
-        "user_id", "interaction_count",
-        F.coalesce("artist_scores", F.create_map().cast("map<string,bigint>")).alias("artist_scores"),
-        F.coalesce("seen_track_ids", F.array().cast("array<int>")).alias("seen_track_ids"))
+    met = totals.groupBy("user_id", "artist_name").agg(
+        F.sum("events").alias("events"), F.sum("score").alias("score"), F.collect_set("track_id").alias("tracks"))
+    artist = F.when(F.col("artist_name").isNotNull(), F.struct("artist_name", "score"))
+    return met.groupBy("user_id").agg(
+        F.sum("events").alias("interaction_count"),
+        F.map_from_entries(F.collect_list(artist)).alias("artist_scores"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("tracks")))).alias("seen_track_ids"))
+
+
+def user_profiles(events: DataFrame) -> DataFrame:
+    """Per user: action count, score per artist met, ascending distinct tracks touched."""
+    return profiles(profile_totals(events))
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:

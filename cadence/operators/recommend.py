@@ -350,6 +350,28 @@ def recommend_latest(history: DataFrame) -> DataFrame:
     return latest_per_key(history, ["user_id"], ["n"])
 
 
+def lapsed_picks(uev: DataFrame, catalog: DataFrame, current: DataFrame,
+                 min_count: int = MIN_INTERACTIONS) -> DataFrame:
+    """The last pick of users for whom the rule finds nothing on their full history."""
+    users = (uev.groupBy("user_id").agg(F.count(F.lit(1)).alias("events"))
+             .where(F.col("events") >= min_count).join(current, "user_id", "left_anti"))
+    open_events = materialize(uev.join(users.select("user_id"), "user_id", "left_semi"))
+    return recommend_latest(recommend_history(open_events, catalog, min_count))
+
+
+def latest_picks(uev: DataFrame, catalog: DataFrame, min_count: int = MIN_INTERACTIONS) -> DataFrame:
+    """Each user's last pick, with the position ``n`` of the event it followed.
+
+    A pick on the full history is the last one too, so only the users without
+    one need their history evaluated event by event.
+    """
+    current = materialize(recommend_current(uev, catalog, min_count))
+    counts = uev.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    now = current.join(counts, "user_id").withColumn("track_id", F.col("track_id").cast("long"))
+    lapsed = lapsed_picks(uev, catalog, current, min_count)
+    return now.select(*lapsed.columns).unionByName(lapsed)
+
+
 def stale_recommendations(latest: DataFrame, current: DataFrame, uev: DataFrame) -> DataFrame:
     """Users whose stored pick differs from what the rule picks on the full history now."""
     counts = uev.groupBy("user_id").agg(F.count(F.lit(1)).alias("events"))

@@ -19,7 +19,7 @@ from cadence.operators import recommend as rec
 from cadence.operators import running as run
 from cadence.operators import windows as win
 from cadence.operators.lookup import count_lookup, recommendation_lookup
-from cadence.operators.store import as_store_rows, compact_change_log, merge_recommendations
+from cadence.operators.store import as_store_rows, compact_change_log
 from cadence.session import materialize
 from cadence.sources.catalog import load_catalog
 from cadence.sources.logs import (distinct_records, keyed_json_records, offset_replay, read_log,
@@ -167,6 +167,20 @@ def publish_player_events(spark, data_dir, bootstrap: str, topic: str,
     write_kafka(records, bootstrap, topic, options)
 
 
+def published_player_events(spark, data_dir, work_dir: str | None = None):
+    """The player events sent to a landed log under ``work_dir``, read back from it.
+
+    Records are grouped and ordered as for a topic: one file holds all of a
+    key's records, in the actions' order.
+    """
+    from cadence.session import run_work_dir
+    from cadence.sources.logs import ordered_by_key
+
+    log = f"{run_work_dir(spark, work_dir, 'player_event_publisher')}/published"
+    ordered_by_key(player_event_records(spark, data_dir), ["partition", "offset"]).write.mode("append").parquet(log)
+    return spark.read.parquet(log)
+
+
 def player_event_publisher_records(actions: DataFrame, catalog: DataFrame) -> DataFrame:
     """``partition, offset, key, value`` records for actions on catalog tracks."""
     fields = ["user_id", "track_id", "track_name", "artist_name", "album_title", "track_length_ms",
@@ -315,15 +329,16 @@ def recommend_history(spark, data_dir, chunk_events: int = rec.DEFAULT_CHUNK_EVE
 
 def recommend_latest(spark, data_dir):
     """Each user's last pick: what the recommendation store holds after the log."""
-    return rec.recommend_latest(recommend_history(spark, data_dir))
+    return rec.latest_picks(user_history(spark, data_dir), load_catalog(spark, data_dir))
 
 
 def stale_recommendations(spark, data_dir):
     """Users whose stored pick differs from the pick on their full history now."""
     uev = user_history(spark, data_dir)
     cat = load_catalog(spark, data_dir)
-    latest = rec.recommend_latest(rec.recommend_history(uev, cat))
-    return rec.stale_recommendations(latest, rec.recommend_current(uev, cat), uev)
+    current = materialize(rec.recommend_current(uev, cat))
+    # A user with a current pick has it stored as well, so only the others can differ.
+    return rec.stale_recommendations(rec.lapsed_picks(uev, cat, current), current, uev)
 
 
 def recommendation_messages(spark, data_dir):
@@ -342,9 +357,8 @@ def recommendation_store_upsert(spark, data_dir, work_dir: str | None = None):
     """The stored recommendations after merging the latest picks of the player log.
 
     The store is a committed per-batch table: the earlier run's stored
-    recommendations are its base batch, the new picks one change batch
-    (written once even if the write is retried), and readers take the newest
-    committed row per user.
+    recommendations are its base batch, the new picks one change batch, and
+    readers take the newest committed row per user.
     """
     from cadence.session import run_work_dir
     from cadence.streaming.sinks import BatchTable
@@ -352,10 +366,8 @@ def recommendation_store_upsert(spark, data_dir, work_dir: str | None = None):
     store = BatchTable(spark, f"{run_work_dir(spark, work_dir, 'recommendation_store')}/store")
     if not store.is_committed(-1):
         store.write(pick_store_compaction(spark, data_dir), -1)
-    changes = as_store_rows(merge_recommendations(pick_store_compaction(spark, data_dir).limit(0),
-                                                  recommend_latest(spark, data_dir)))
-    store.write(changes, 0)
-    store.write(changes, 0)  # a retried batch is skipped: the store stays the same
+    picks = recommend_latest(spark, data_dir).withColumn("generated_at", iso_utc(F.current_timestamp()))
+    store.write(as_store_rows(picks), 0)
     return store.latest_per_key(["user_id"]).withColumn("track_id", F.col("track_id").cast("long"))
 
 

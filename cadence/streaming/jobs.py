@@ -17,6 +17,7 @@ to land close together.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cadence.operators import events as ev
 from cadence.operators import metrics as m
 from cadence.operators import windows as win
-from cadence.sources.logs import LOG_COLUMNS, RECORD_ID, read_log_stream
+from cadence.sources.logs import LOG_COLUMNS, LOG_SCHEMA, RECORD_ID, read_log_stream
 from cadence.streaming.sinks import BatchTable
 
 LOCATION_TRIGGER = "3 seconds"  # re-emit interval of the whole location table
@@ -142,10 +143,16 @@ def _listens(spark, src, dedupe_within):
 
 
 def start_aggregate(agg: DataFrame, work_dir: str, mode: str, *, once: bool = True,
-                    trigger: str | None = None, name: str | None = None) -> tuple[BatchTable, StreamingQuery]:
-    """Start a streaming aggregate writing into a :class:`BatchTable`; do not wait."""
-    table = BatchTable(agg.sparkSession, f"{work_dir}/table")
-    writer = (agg.writeStream.outputMode(mode).foreachBatch(table.writer())
+                    trigger: str | None = None, name: str | None = None, view: str | None = None,
+                    read: Callable[[BatchTable], DataFrame] = BatchTable.latest_batch
+                    ) -> tuple[BatchTable, StreamingQuery]:
+    """Start a streaming aggregate writing into a :class:`BatchTable`; do not wait.
+
+    With ``view``, what ``read`` takes from the table can be queried under that
+    name while the stream runs; every committed batch renews it.
+    """
+    table = BatchTable(agg.sparkSession, f"{work_dir}/table", agg.schema)
+    writer = (agg.writeStream.outputMode(mode).foreachBatch(table.writer(view, read))
               .option("checkpointLocation", f"{work_dir}/checkpoint"))
     if name:
         writer = writer.queryName(name)
@@ -158,17 +165,9 @@ def start_aggregate(agg: DataFrame, work_dir: str, mode: str, *, once: bool = Tr
 
 def run_aggregate(agg: DataFrame, work_dir: str, mode: str, *, once: bool = True,
                   trigger: str | None = None, name: str | None = None) -> BatchTable:
-    """Run a streaming aggregate into a :class:`BatchTable` under ``work_dir``."""
-    table = BatchTable(agg.sparkSession, f"{work_dir}/table")
-    writer = (agg.writeStream.outputMode(mode).foreachBatch(table.writer())
-              .option("checkpointLocation", f"{work_dir}/checkpoint"))
-    if name:
-        writer = writer.queryName(name)
-    if trigger and not once:
-        writer = writer.trigger(processingTime=trigger)
-    elif once:
-        writer = writer.trigger(availableNow=True)
-    finish(writer.start(), once)
+    """Run a streaming aggregate into a :class:`BatchTable` under ``work_dir`` until the input is used up."""
+    table, query = start_aggregate(agg, work_dir, mode, once=once, trigger=trigger, name=name)
+    finish(query, once)
     return table
 
 
@@ -203,36 +202,55 @@ def watermarked_level_counts(spark: SparkSession, src: LogSource, work_dir: str,
     return run_aggregate(agg, work_dir, "append").appended().drop("batch_id")
 
 
-def play_counters(spark: SparkSession, src: LogSource, work_dir: str, *,
-                  dedupe_within: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Per-user and per-artist song-play counters fed by one listen stream.
+def _newest_per(*keys: str) -> Callable[[BatchTable], DataFrame]:
+    return lambda table: table.latest_per_key(list(keys))
+
 
-    Two queries over the same source, each with its own checkpoint and
-    state, run until the available records are processed. Both tables are
-    also registered as the views ``user_play_counts`` and
-    ``artist_play_counts``.
+def start_play_counters(spark: SparkSession, src: LogSource, work_dir: str, *, once: bool = False,
+                        trigger: str | None = None, dedupe_within: str | None = None
+                        ) -> list[tuple[BatchTable, StreamingQuery]]:
+    """Start the song-play counters per user and per artist and leave them running.
+
+    Two queries over the same source, each with its own checkpoint and state.
+    The counts can be queried as ``user_play_counts`` and ``artist_play_counts``
+    while they run; stop the returned queries to end them.
     """
     lis = _listens(spark, src, dedupe_within)
-    users = run_aggregate(m.user_play_counts(lis), f"{work_dir}/users", "update", name="user_plays")
-    artists = run_aggregate(m.artist_play_counts(lis), f"{work_dir}/artists", "update",
-                            name="artist_plays")
-    u = users.latest_per_key(["userId"])
-    a = artists.latest_per_key(["artist"])
-    u.createOrReplaceTempView("user_play_counts")
-    a.createOrReplaceTempView("artist_play_counts")
-    return u, a
+    return [start_aggregate(counts(lis), f"{work_dir}/{folder}", "update", once=once, trigger=trigger,
+                            name=name, view=view, read=_newest_per(key))
+            for counts, folder, name, view, key in (
+                (m.user_play_counts, "users", "user_plays", "user_play_counts", "userId"),
+                (m.artist_play_counts, "artists", "artist_plays", "artist_play_counts", "artist"))]
 
 
-def user_song_counts_view(spark: SparkSession, src: LogSource, work_dir: str, *,
-                          view: str = "user_song_counts", dedupe_within: str | None = None) -> DataFrame:
-    """Records per payload ``userId`` kept current and queryable as ``view``."""
+def play_counters(spark: SparkSession, src: LogSource, work_dir: str, *,
+                  dedupe_within: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Both song-play counters after the records that are available now."""
+    (users, first), (artists, second) = start_play_counters(spark, src, work_dir, once=True,
+                                                            dedupe_within=dedupe_within)
+    finish(first, True)
+    finish(second, True)
+    return users.latest_per_key(["userId"]), artists.latest_per_key(["artist"])
+
+
+def start_user_song_counts(spark: SparkSession, src: LogSource, work_dir: str, *, once: bool = False,
+                           trigger: str | None = None, view: str = "user_song_counts",
+                           dedupe_within: str | None = None) -> tuple[BatchTable, StreamingQuery]:
+    """Start counting records per payload ``userId``; the counts stay current as ``view``."""
     log = src.records(spark, dedupe_within)
     data = ev.parse_schemaless(ev.drop_malformed(log, distinct=False), distinct=False)
     agg = m.count_by(data.select(ev.json_text_field(F.col("data"), "userId").alias("user_id")),
                      "user_id", count_name="total_songs")
-    out = run_aggregate(agg, work_dir, "update", name=view).latest_per_key(["user_id"])
-    out.createOrReplaceTempView(view)
-    return out
+    return start_aggregate(agg, work_dir, "update", once=once, trigger=trigger, name=view, view=view,
+                           read=_newest_per("user_id"))
+
+
+def user_song_counts_view(spark: SparkSession, src: LogSource, work_dir: str, *,
+                          view: str = "user_song_counts", dedupe_within: str | None = None) -> DataFrame:
+    """Records per payload ``userId`` after the records available now, also queryable as ``view``."""
+    _, query = start_user_song_counts(spark, src, work_dir, once=True, view=view, dedupe_within=dedupe_within)
+    finish(query, True)
+    return spark.table(view)
 
 
 def update_passthrough(spark: SparkSession, src: LogSource, work_dir: str, *,
@@ -268,16 +286,17 @@ def deliver(spark: SparkSession, src: LogSource, readers_dir: str, reader: str,
     the earliest record. Delivered records are kept per micro-batch, so a run's
     delivery is the batches it committed.
     """
-    table = BatchTable(spark, f"{readers_dir}/{reader}/delivered")
-    before = {r["batch_id"] for r in table.committed_ids().collect()}
+    table = BatchTable(spark, f"{readers_dir}/{reader}/delivered", LOG_SCHEMA)
+    before = table.newest_id()
     stream = src.records(spark, dedupe_within).select(*LOG_COLUMNS)
     query = (stream.writeStream.outputMode("append").foreachBatch(table.writer())
              .option("checkpointLocation", f"{readers_dir}/{reader}/checkpoint")
              .trigger(availableNow=True).start())
     finish(query, True)
-    new_ids = spark.createDataFrame([(i,) for i in sorted(
-        {r["batch_id"] for r in table.committed_ids().collect()} - before)], "batch_id long")
-    return table.appended().join(F.broadcast(new_ids), "batch_id", "left_semi").drop("batch_id")
+    delivered = table.appended()
+    if before is not None:
+        delivered = delivered.where(F.col("batch_id") > before)
+    return delivered.drop("batch_id")
 
 
 # ------------------------------------------------------------------ player metrics and profiles
@@ -302,55 +321,16 @@ def player_metric(spark: SparkSession, src: LogSource, work_dir: str, metric: st
     return order(rows) if order else rows
 
 
-_PROFILE_STATE = "count long, artists array<string>, scores array<bigint>, seen array<bigint>"
-_PROFILE_OUT = ("user_id string, interaction_count bigint, artists array<string>, "
-                "scores array<bigint>, seen_track_ids array<int>")
-
-
-def _profile_fold(key, batches, state):
-    import pandas as pd
-
-    if state.exists:
-        count, artists, scores, seen = state.get
-        artists, scores, seen = list(artists), list(scores), set(seen)
-    else:
-        count, artists, scores, seen = 0, [], [], set()
-    index = {a: i for i, a in enumerate(artists)}
-    for pdf in batches:
-        count += len(pdf)
-        for artist, track, s in zip(pdf["artist_name"].to_numpy(dtype=object),
-                                    pdf["track_id"].to_numpy(dtype=object),
-                                    pdf["action_score"].to_numpy(dtype=object)):
-            if artist is not None:
-                i = index.get(artist)
-                if i is None:
-                    i = index[artist] = len(artists)
-                    artists.append(artist)
-                    scores.append(0)
-                scores[i] += int(s)
-            if track is not None and not pd.isna(track):
-                seen.add(int(track))
-    ordered = sorted(seen)
-    state.update((count, artists, scores, ordered))
-    yield pd.DataFrame({"user_id": [key[0]], "interaction_count": [count], "artists": [artists],
-                        "scores": [scores], "seen_track_ids": [ordered]})
-
-
 def user_profiles(spark: SparkSession, src: LogSource, work_dir: str, *,
                   dedupe_within: str | None = None) -> DataFrame:
-    """Per-user state (count, score per artist, tracks touched) kept across batches and restarts."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    from cadence.session import ship_package
-    ship_package(spark)
-    ev_ = _player_events(spark, src, dedupe_within).where(F.col("user_id").isNotNull())
-    profiles = ev_.select("user_id", "artist_name", F.col("track_id").cast("long").alias("track_id"),
-                          "action_score").groupBy("user_id").applyInPandasWithState(
-        _profile_fold, _PROFILE_OUT, _PROFILE_STATE, "update", GroupStateTimeout.NoTimeout)
-    table = run_aggregate(profiles, work_dir, "update", name="user_profiles")
-    return table.latest_per_key(["user_id"]).select(
-        "user_id", "interaction_count",
-        F.map_from_arrays("artists", "scores").alias("artist_scores"), "seen_track_ids")
+    """Per-user profile (count, score per artist, tracks touched) kept across batches and restarts.
+
+    The state holds totals per user, artist and track, so a very active user is
+    spread over many tasks; profiles are put together when the table is read.
+    """
+    totals = m.profile_totals(_player_events(spark, src, dedupe_within))
+    table = run_aggregate(totals, work_dir, "update", name="user_profiles")
+    return m.profiles(table.latest_per_key(["user_id", "artist_name", "track_id"]))
 
 
 def quarantine_malformed(spark: SparkSession, sources: list[LogSource], work_dir: str, *,

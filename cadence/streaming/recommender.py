@@ -29,6 +29,7 @@ from typing import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cadence.functions.prices import price_or_zero
@@ -141,13 +142,16 @@ def _store_rows(picks: DataFrame, catalog: DataFrame) -> DataFrame:
                     iso_utc(F.current_timestamp()).alias("generated_at")))
 
 
-def run_recommender(spark: SparkSession, player: LogSource, catalog: DataFrame,
-                    stored: DataFrame, work_dir: str, *, once: bool = True,
-                    dedupe_within: str | None = None,
-                    max_catalog_tracks: int = MAX_CATALOG_TRACKS,
-                    compact_every: int = 100) -> dict[str, DataFrame]:
-    """Run the four queries; returns the store and the three published tables.
+def start_recommender(spark: SparkSession, player: LogSource, catalog: DataFrame,
+                      stored: DataFrame, work_dir: str, *, once: bool = False,
+                      dedupe_within: str | None = None,
+                      max_catalog_tracks: int = MAX_CATALOG_TRACKS,
+                      compact_every: int = 100) -> tuple[dict[str, BatchTable], list[StreamingQuery]]:
+    """Start the four queries and leave them running; returns their tables and the queries.
 
+    While they run, the views ``recommendations``, ``user_interactions``,
+    ``artist_preferences`` and ``track_popularity`` hold the current tables;
+    ``spark.streams.awaitAnyTermination()`` waits until a query ends.
     Micro-batch ``b`` is stored as store batch ``2b``; every ``compact_every``
     micro-batches the store is compacted into batch ``2b + 1``.
     """
@@ -173,7 +177,9 @@ def run_recommender(spark: SparkSession, player: LogSource, catalog: DataFrame,
         store.write(_store_rows(batch, catalog), 2 * batch_id)
         if compact_every and batch_id % compact_every == compact_every - 1:
             store.compact(["user_id"], 2 * batch_id + 1)
+        store.latest_per_key(["user_id"]).createOrReplaceTempView("recommendations")
 
+    store.latest_per_key(["user_id"]).createOrReplaceTempView("recommendations")
     writer = (picks.writeStream.outputMode("update")
               .foreachBatch(upsert)
               .queryName("recommender").option("checkpointLocation", f"{work_dir}/checkpoint"))
@@ -181,18 +187,31 @@ def run_recommender(spark: SparkSession, player: LogSource, catalog: DataFrame,
 
     # The three metric tables are separate queries over the same log, started
     # together with the recommender and re-published in complete mode.
-    tables = {}
+    tables = {"store": store}
     for name, build in (("user_interactions", m.user_interactions),
                         ("artist_preferences", m.artist_preferences),
                         ("track_popularity", m.track_popularity)):
-        table, query = start_aggregate(build(events), f"{work_dir}/{name}", "complete", once=once,
-                                       name=name)
-        tables[name] = table
+        tables[name], query = start_aggregate(build(events), f"{work_dir}/{name}", "complete", once=once,
+                                              name=name, view=name, read=_PUBLISHED[name])
         queries.append(query)
+    return tables, queries
+
+
+_PUBLISHED = {
+    "store": lambda table: table.latest_per_key(["user_id"]),
+    "user_interactions": lambda table: table.latest_batch(),
+    "artist_preferences": lambda table: m.by_artist_score(table.latest_batch()),
+    "track_popularity": lambda table: m.by_revenue(table.latest_batch()),
+}
+
+
+def run_recommender(spark: SparkSession, player: LogSource, catalog: DataFrame,
+                    stored: DataFrame, work_dir: str, **options) -> dict[str, DataFrame]:
+    """The store and the three published tables after the records available now.
+
+    ``options`` are those of :func:`start_recommender`.
+    """
+    tables, queries = start_recommender(spark, player, catalog, stored, work_dir, once=True, **options)
     for query in queries:
-        finish(query, once)
-    out = {name: t.latest_batch() for name, t in tables.items()}
-    out["artist_preferences"] = m.by_artist_score(out["artist_preferences"])
-    out["track_popularity"] = m.by_revenue(out["track_popularity"])
-    out["store"] = store.latest_per_key(["user_id"])
-    return out
+        finish(query, True)
+    return {name: _PUBLISHED[name](table) for name, table in tables.items()}

@@ -19,6 +19,8 @@ store costs one snapshot plus the batches since, not the whole history.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -46,6 +48,10 @@ class BatchTable:
             return self.spark.createDataFrame([], "batch_id long")
         return self.spark.read.parquet(self._commits_path()).select("batch_id").distinct()
 
+    def newest_id(self) -> int | None:
+        """Id of the newest committed batch, if any."""
+        return self.committed_ids().agg(F.max("batch_id")).first()[0]
+
     def is_committed(self, batch_id: int) -> bool:
         return self.committed_ids().where(F.col("batch_id") == F.lit(batch_id)).limit(1).count() > 0
 
@@ -59,10 +65,22 @@ class BatchTable:
         (self.spark.createDataFrame([(int(batch_id),)], "batch_id long")
          .write.mode("append").parquet(self._commits_path()))
 
-    def writer(self):
-        """A ``foreachBatch`` function writing each micro-batch into this table."""
+    def writer(self, view: str | None = None,
+               read: Callable[[BatchTable], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
+        """A ``foreachBatch`` function writing each micro-batch into this table.
+
+        With ``view``, the result of ``read(table)`` is a temporary view of the
+        table's session from now on and is renewed after every batch.
+        """
+        def publish() -> None:
+            if view:
+                read(self).createOrReplaceTempView(view)
+
         def _write(df: DataFrame, batch_id: int) -> None:
             self.write(df, batch_id)
+            publish()
+
+        publish()
         return _write
 
     # -------------------------------------------------------------- reading
@@ -101,7 +119,7 @@ class BatchTable:
 
     def latest_batch(self) -> DataFrame:
         """Rows of the newest committed batch (the whole result in complete mode); reads only its folder."""
-        last = self.committed_ids().agg(F.max("batch_id")).first()[0]
+        last = self.newest_id()
         if last is None:
             return self.appended().drop("batch_id")
         return self.spark.read.parquet(f"{self.path}/batch_id={last}")

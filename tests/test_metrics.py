@@ -10,6 +10,7 @@ from cadence.operators import metrics as m
 from cadence.operators import running as run
 from cadence.operators import windows as win
 from cadence.operators.store import compact_change_log, merge_recommendations
+from cadence.plans import batch
 from cadence.sources.logs import LOG_SCHEMA, read_log
 from tests.rule_statements import PLAYER_FIELDS, WEIGHTS, cents_mean, decode, load_strict, read_object, _INVALID
 
@@ -168,3 +169,22 @@ def test_compaction_and_merge(spark):
     got = {r["user_id"]: (r["track_id"], r["generated_at"]) for r in once.collect()}
     assert got == {"u1": (2, "2025-01-01T00:00:00+00:00"), "u3": (7, "2025-03-20T00:00:00+00:00"),
                    "u4": (8, "2025-03-20T00:00:00+00:00")}
+
+
+def test_published_events_are_one_per_catalog_action_in_key_order(spark, sf001, scratch):
+    got = batch.published_player_events(spark, sf001, work_dir=scratch)
+    actions = batch.enrich_player_events(spark, sf001).where("user_id is not null")
+    want = {(r["partition"], r["offset"]): r for r in actions.collect()}
+    rows = got.withColumn("file", F.input_file_name()).collect()
+    assert {(r["partition"], r["offset"]) for r in rows} == set(want) and len(rows) == len(want)
+    files, last = {}, {}
+    for r in rows:
+        key, event = bytes(r["key"]).decode(), json.loads(bytes(r["value"]))
+        action = want[r["partition"], r["offset"]]
+        assert key == event["user_id"] == action["user_id"]
+        assert list(event)[:8] == ["user_id", "track_id", "track_name", "artist_name", "album_title",
+                                   "track_length_ms", "unit_price", "action_type"]
+        assert (event["track_id"], event["track_name"]) == (action["track_id"], action["track_name"])
+        assert files.setdefault(key, r["file"]) == r["file"]
+        assert last.get(key, (-1, -1)) < (r["partition"], r["offset"])
+        last[key] = (r["partition"], r["offset"])

@@ -123,3 +123,13 @@ def test_text_after_a_document_is_invalid(spark):
     assert got == {0: "invalid_json", 2: "invalid_json", 3: "not_object", 4: "invalid_json"}
     kept = {r["offset"] for r in ev.drop_malformed(_log(spark, values)).collect()}
     assert kept == {1, 3}
+
+
+def test_numbers_in_text_fields_read_as_written(spark):
+    # Payloads made up for the test.
+    cases = [('{"user_id": 1.50}', "1.50"), ('{"user_id":1e3}', "1e3"), ('{"user_id": 7}', "7"),
+             ('{"user_id": "1.50"}', "1.50"), ('{"user_id": "a.b"}', "a.b"), ('{"user_id": -0.10, "x": 2.5}', "-0.10")]
+    log = spark.createDataFrame([(None, bytearray(text.encode()), "t", 0, i, None) for i, (text, _) in enumerate(cases)],
+                                LOG_SCHEMA)
+    got = {r["offset"]: r["user_id"] for r in ev.parse_player_events(log).collect()}
+    assert got == {i: want for i, (_, want) in enumerate(cases)}

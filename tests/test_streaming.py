@@ -119,6 +119,37 @@ def test_counters_and_views(spark, sf001, scratch):
         lis.groupBy("location").agg(F.count("*").alias("count")), ["location", "count"])
 
 
+def test_running_counters_can_be_queried(spark, sf001, scratch):
+    src_dir = f"{scratch}/src"
+    files = _split(f"{sf001}/listen_log.parquet", src_dir, 2)
+    started = jobs.start_play_counters(spark, jobs.LogSource(source=src_dir), f"{scratch}/counters")
+    songs, songs_query = jobs.start_user_song_counts(spark, jobs.LogSource(source=src_dir), f"{scratch}/songs")
+    queries = [songs_query, *[query for _, query in started]]
+    try:
+        for name, chunk in files:
+            pq.write_table(chunk, f"{scratch}/arriving")
+            os.rename(f"{scratch}/arriving", name)  # a file lands whole
+            for query in queries:
+                query.processAllAvailable()
+            assert all(query.isActive for query in queries)
+            lis = ev.parse_listen_events(spark.read.parquet(src_dir))
+            assert _rows(spark.table("user_play_counts"), ["userId", "songplays"]) == _rows(
+                lis.groupBy("userId").agg(F.count("*").alias("songplays")), ["userId", "songplays"])
+            assert spark.table("artist_play_counts").agg(F.sum("songplays")).first()[0] == lis.count()
+            assert spark.table("user_song_counts").agg(F.sum("total_songs")).first()[0] == ev.drop_malformed(
+                spark.read.parquet(src_dir)).count()
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def test_profiles_keep_no_python_state(spark, sf001, scratch):
+    from cadence.operators import metrics as m
+
+    totals = m.profile_totals(ev.parse_player_events(read_log(spark, sf001, "player_log")))
+    assert "Python" not in m.profiles(totals)._jdf.queryExecution().toString()
+
+
 def test_stream_tables_equal_batch(spark, odd_dir, scratch):
     from cadence.plans import streams
 
