@@ -9,20 +9,23 @@ available and stop (``trigger(availableNow=True)``).
 Copies of a record landed twice share ``(topic, partition, offset)``. A broker
 topic delivers each offset once (the checkpoint tracks offsets), so streams
 read from a broker keep no de-duplication state. Streams over landed log
-files drop copies with a keyed de-duplication whose state lives in the state
-store; with ``dedupe_within`` set (for example ``"3 days"`` of broker time)
-that state is bounded by a watermark instead, for logs where copies are known
-to land close together.
+files drop copies by the offsets they have seen, one bit per offset in the
+state store; with ``dedupe_within`` set (for example ``"3 days"`` of broker
+time) the state is bounded by a watermark instead, for logs where copies are
+known to land close together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cadence.operators import events as ev
 from cadence.operators import metrics as m
@@ -30,6 +33,7 @@ from cadence.operators import windows as win
 from cadence.sources.logs import LOG_COLUMNS, LOG_SCHEMA, RECORD_ID, read_log_stream
 from cadence.streaming.sinks import BatchTable
 
+SEEN_BLOCK = 1 << 15  # offsets whose seen bits share one state row of 4 KB
 LOCATION_TRIGGER = "3 seconds"  # re-emit interval of the whole location table
 
 
@@ -57,10 +61,10 @@ class LogSource:
         """True when the source itself delivers every record once (a broker topic)."""
         return self.fmt == "kafka"
 
-    def records(self, spark: SparkSession, dedupe_within: str | None = None) -> DataFrame:
+    def records(self, spark: SparkSession, dedupe_within: str | None = None, compact: bool = True) -> DataFrame:
         """The log as a stream with one row per record."""
         log = self.read(spark)
-        return log if self.unique_records else distinct_stream(log, dedupe_within)
+        return log if self.unique_records else distinct_stream(log, dedupe_within, compact)
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -70,12 +74,34 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
-def distinct_stream(log: DataFrame, dedupe_within: str | None = None) -> DataFrame:
-    """Drop copies of records already seen by the stream."""
+def _unseen(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Rows of one block of offsets that no earlier row or trigger had; marks them as seen."""
+    bits = np.frombuffer(state.get[0], np.uint8) if state.exists else np.zeros(SEEN_BLOCK // 8, np.uint8)
+    seen = np.unpackbits(bits).astype(bool)
+    for rows in chunks:
+        place = rows["offset"].fillna(0).to_numpy(np.int64) % SEEN_BLOCK
+        new = ~seen[place] & ~pd.Series(place).duplicated().to_numpy()
+        seen[place] = True
+        yield rows[new][LOG_COLUMNS]
+    state.update((np.packbits(seen).tobytes(),))
+
+
+def distinct_stream(log: DataFrame, dedupe_within: str | None = None, compact: bool = True) -> DataFrame:
+    """Drop copies of records already seen by the stream.
+
+    The state holds one bit per offset, in one row per block of
+    ``SEEN_BLOCK`` offsets of a topic partition. With ``compact=False`` it
+    holds one row per record instead, for queries with a Python state function
+    of their own.
+    """
     if dedupe_within:
         return (log.withWatermark("timestamp", dedupe_within)
                 .dropDuplicatesWithinWatermark(RECORD_ID))
-    return log.dropDuplicates(RECORD_ID)
+    if not compact:
+        return log.dropDuplicates(RECORD_ID)
+    blocks = log.select("*", F.expr(f"offset div {SEEN_BLOCK}").alias("block"))
+    return blocks.groupBy("topic", "partition", "block").applyInPandasWithState(
+        _unseen, LOG_SCHEMA, "seen binary", "append", GroupStateTimeout.NoTimeout)
 
 
 def finish(query: StreamingQuery, bounded: bool) -> StreamingQuery:

@@ -160,9 +160,12 @@ def start_recommender(spark: SparkSession, player: LogSource, catalog: DataFrame
     if not store.is_committed(-1):
         store.write(stored, -1)
 
-    events = ev.score_events(ev.parse_player_events(
-        player.records(spark, dedupe_within), distinct=False))
-    known = events.where(F.col("user_id").isNotNull()).select(
+    def events(compact: bool) -> DataFrame:
+        return ev.score_events(ev.parse_player_events(
+            player.records(spark, dedupe_within, compact), distinct=False))
+
+    # Spark runs one Python state function per query, and the picks have their own.
+    known = events(compact=False).where(F.col("user_id").isNotNull()).select(
         "user_id", "partition", "offset", "artist_name",
         F.col("track_id").cast("long").alias("track_id"), "action_score")
 
@@ -191,7 +194,7 @@ def start_recommender(spark: SparkSession, player: LogSource, catalog: DataFrame
     for name, build in (("user_interactions", m.user_interactions),
                         ("artist_preferences", m.artist_preferences),
                         ("track_popularity", m.track_popularity)):
-        tables[name], query = start_aggregate(build(events), f"{work_dir}/{name}", "complete", once=once,
+        tables[name], query = start_aggregate(build(events(compact=True)), f"{work_dir}/{name}", "complete", once=once,
                                               name=name, view=name, read=_PUBLISHED[name])
         queries.append(query)
     return tables, queries

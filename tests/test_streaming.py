@@ -50,6 +50,22 @@ def test_landing_survives_restarts(spark, sf01, scratch):
     assert _rows(landed, cols) == _rows(want, cols)
 
 
+def test_copies_are_dropped_across_triggers_and_restarts(spark, scratch):
+    edge = jobs.SEEN_BLOCK
+    # Record ids made up for the test: copies in one file, in later files and on both sides of a block's edge.
+    files = [[("a", 0, 0), ("a", 0, 0), ("a", 0, edge - 1), ("a", 1, 0), (None, None, None)],
+             [("a", 0, edge), ("a", 0, edge - 1), ("b", 0, 0), (None, None, None), ("a", None, 5)],
+             [("a", 0, edge), ("a", 0, 3 * edge), ("a", 0, 0), ("a", None, 5), ("a", 0, None), ("a", 0, None)]]
+    src = jobs.LogSource(source=f"{scratch}/src", max_files_per_trigger=1)
+    for rows in files:
+        log = spark.createDataFrame([(None, b"x", *r, None) for r in rows], jobs.LOG_SCHEMA)
+        log.coalesce(1).write.mode("append").parquet(f"{scratch}/src")
+        landed = jobs.read_records(spark, src, f"{scratch}/reader")
+    got = [tuple(r) for r in landed.select("topic", "partition", "offset").collect()]
+    assert len(got) == len(set(got)) and set(got) == {r for rows in files for r in rows}
+    assert landed.filter("value = X'78' and key is null").count() == len(got)
+
+
 def test_streaming_recommender_matches_batch(spark, sf01, scratch):
     src_dir, work = f"{scratch}/src", f"{scratch}/app"
     files = _split(f"{sf01}/player_log.parquet", src_dir, 4, repeat_first=10)
