@@ -50,11 +50,14 @@ def _as_written(text: Column, value: Column, name: str) -> Column:
     """``value``, or the number it was parsed from as the payload writes it.
 
     The parser turns ``1.50`` into ``1.5`` and ``1e3`` into ``1000.0``; the
-    literal after the field's name replaces them if it is the same number.
+    literal after the field's name replaces them if it is the same number. Only
+    values that look like such a number are searched for in the payload.
     """
     literal = F.regexp_extract(text, rf'"{name}"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][0-9.eE+-]*)', 1)
-    same = F.contains(value, F.lit(".")) & (literal.try_cast("double") == value.try_cast("double"))
-    return F.when(same, literal).otherwise(value)
+    first = F.left(value, F.lit(1))
+    number = F.contains(value, F.lit(".")) & ((first == "-") | first.between("0", "9"))
+    same = literal.try_cast("double") == value.try_cast("double")
+    return F.when(number, F.when(same, literal).otherwise(value)).otherwise(value)
 
 
 def _text_value(text: Column, value: Column, name: str) -> Column:

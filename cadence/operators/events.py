@@ -7,6 +7,8 @@ an unreadable payload gives a row whose fields are all null.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField,
@@ -66,6 +68,9 @@ RECOMMENDATION_SCHEMA = StructType([
     StructField("generated_at", StringType()),
 ])
 
+# Room for offsets in front of which the partition number stands when a log position is one number.
+OFFSETS = Decimal(1 << 63)
+
 PLAYER_COLUMNS = ["partition", "offset"] + PLAYER_EVENT_SCHEMA.fieldNames()
 LISTEN_COLUMNS = (["partition", "offset", "ts", "event_time"]
                   + LISTEN_EVENT_SCHEMA.fieldNames()[1:])
@@ -102,6 +107,43 @@ def parse_player_events(log: DataFrame, distinct: bool = True, keep_topic: bool
     return parsed.select(*cols)
 
 
+def _only(schema: StructType, fields: list[str]) -> StructType:
+    return StructType([schema[f] for f in fields])
+
+
+def listen_fields(log: DataFrame, fields: list[str]) -> DataFrame:
+    """``topic, partition, offset`` and the named listen-event fields of every row, copies included.
+
+    Only these fields are read from the payload.
+    """
+    texts = log.select("topic", "partition", "offset", utf8_text(F.col("value")).alias("_text"))
+    return select_json_fields(texts, "_text", _only(LISTEN_EVENT_SCHEMA, fields), ["topic", "partition", "offset"])
+
+
+def player_fields(log: DataFrame, fields: list[str]) -> DataFrame:
+    """As :func:`listen_fields`, for player events."""
+    texts = log.select("topic", "partition", "offset", utf8_text(F.col("value")).alias("_text"))
+    return select_json_fields(texts, "_text", _only(PLAYER_EVENT_SCHEMA, fields), ["topic", "partition", "offset"])
+
+
+def first_deliveries(log: DataFrame, fields: list[str]) -> DataFrame:
+    """Listen events counted once however often their payload was delivered.
+
+    ``payload`` (a digest of the value bytes), ``partition`` and ``offset`` of
+    the first delivery and the named fields. Grouping by the digest also drops
+    copies of a record, and equal payloads have equal fields, so the texts are
+    group keys and a hash aggregate with map-side combining does the rest. The
+    position travels as one number, the partition in front of the offset.
+    """
+    position = F.col("partition").cast("decimal(10,0)") * F.lit(OFFSETS) + F.col("offset")
+    texts = log.where(F.col("value").isNotNull()).select(
+        F.md5("value").alias("payload"), position.alias("_at"), utf8_text(F.col("value")).alias("_text"))
+    parsed = select_json_fields(texts, "_text", _only(LISTEN_EVENT_SCHEMA, fields), ["payload", "_at"])
+    first = parsed.groupBy("payload", *fields).agg(F.min("_at").alias("_at"))
+    return first.select("payload", F.expr(f"cast(_at div {OFFSETS} as int)").alias("partition"),
+                        (F.col("_at") % F.lit(OFFSETS)).cast("long").alias("offset"), *fields)
+
+
 def score_events(events: DataFrame) -> DataFrame:
     """Adds ``action_score``: like 3, play 1, skip -1, dislike -3, anything else 0."""
     return events.withColumn("action_score", action_score(F.col("action_type")))

@@ -71,17 +71,18 @@ def artist_tracks_by_price(catalog: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- user side
 
-def user_events(events: DataFrame, block_size: int = 1 << 20) -> DataFrame:
+def user_events(events: DataFrame, block_size: int = 1 << 20, keep: tuple[str, ...] = ()) -> DataFrame:
     """Scored events of known users with ``n``, their position in arrival order.
 
     ``n`` is a running count per user computed block-wise (see
     :mod:`cadence.operators.running`), so a very active user is not one task.
+    ``keep`` names further event columns to carry.
     """
     ev = events.where(F.col("user_id").isNotNull())
     if "action_score" not in ev.columns:
         ev = ev.withColumn("action_score", action_score(F.col("action_type")))
     ev = ev.select("user_id", "partition", "offset", "artist_name",
-                   F.col("track_id").cast("long").alias("track_id"), "action_score")
+                   F.col("track_id").cast("long").alias("track_id"), "action_score", *keep)
     blocks = [F.col("partition"), F.floor(F.col("offset") / F.lit(block_size))]
     return running_total(ev, ["user_id"], ["partition", "offset"], blocks, out="n")
 

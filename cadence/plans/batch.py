@@ -14,9 +14,11 @@ from cadence.functions.messages import (artist_count_message, recommendation_mes
                                         user_count_message)
 from cadence.functions.timefields import iso_utc
 from cadence.operators import events as ev
+from cadence.operators import listening as lis
 from cadence.operators import metrics as m
 from cadence.operators import recommend as rec
 from cadence.operators import running as run
+from cadence.operators import taste
 from cadence.operators import windows as win
 from cadence.operators.lookup import count_lookup, recommendation_lookup
 from cadence.operators.store import as_store_rows, compact_change_log
@@ -40,12 +42,12 @@ def player_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.score_events(ev.parse_player_events(read_log(spark, data_dir, "player_log")))
 
 
-def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Known users' scored events with their arrival position ``n``.
+def user_history(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Known users' scored events with their arrival position ``n`` and the columns in ``keep``.
 
     Materialized once: the recommender jobs read it in several branches.
     """
-    return materialize(rec.user_events(player_events(spark, data_dir)))
+    return materialize(rec.user_events(player_events(spark, data_dir), keep=keep))
 
 
 # ------------------------------------------------------------------ logs and parsing
@@ -298,6 +300,18 @@ def running_artist_score(spark, data_dir):
     return run.running_artist_score(player_events(spark, data_dir))
 
 
+# ------------------------------------------------------------------ listening
+
+def listening_sessions(spark, data_dir):
+    """Every user's sessions: span, events, songs, artists and the page the user left on."""
+    return lis.listening_sessions(read_log(spark, data_dir, "listen_log"))
+
+
+def weekly_song_chart(spark, data_dir):
+    """The hundred most played songs of each week with their place in the week before."""
+    return lis.weekly_song_chart(read_log(spark, data_dir, "listen_log"))
+
+
 # ------------------------------------------------------------------ recommender
 
 def artist_rank(spark, data_dir):
@@ -332,6 +346,24 @@ def recommend_latest(spark, data_dir):
     return rec.latest_picks(user_history(spark, data_dir), load_catalog(spark, data_dir))
 
 
+def recommendation_backtest(spark, data_dir):
+    """What became of every track that the recommender offered."""
+    history = user_history(spark, data_dir, keep=("action_type",))
+    picks = rec.recommend_history(history, load_catalog(spark, data_dir))
+    return taste.recommendation_backtest(materialize(picks), history)
+
+
+def revenue_playlist(spark, data_dir):
+    """Each user's ten unseen tracks with the highest expected revenue."""
+    history = user_history(spark, data_dir, keep=("album_title",))
+    return taste.revenue_playlist(history, load_catalog(spark, data_dir))
+
+
+def similar_artists(spark, data_dir):
+    """The ten artists whose fans overlap most with each artist's own."""
+    return taste.similar_artists(player_events(spark, data_dir))
+
+
 def stale_recommendations(spark, data_dir):
     """Users whose stored pick differs from the pick on their full history now."""
     uev = user_history(spark, data_dir)
@@ -384,9 +416,9 @@ def recommendation_lookup_job(spark, data_dir):
 
 def play_count_lookup(spark, data_dir):
     """Song plays of every id seen in the listen or player log, 0 when never counted."""
-    lis = listens(spark, data_dir)
-    counts = m.user_play_counts(lis)
-    req = (lis.where(F.col("userId").isNotNull()).select("userId")
+    events = listens(spark, data_dir)
+    counts = m.user_play_counts(events)
+    req = (events.where(F.col("userId").isNotNull()).select("userId")
            .unionByName(parse_player_events(spark, data_dir).where(F.col("user_id").isNotNull())
                         .select(F.col("user_id").alias("userId"))))
     return count_lookup(req, counts, "userId", "songplays", out="count")
@@ -400,3 +432,15 @@ def frame_decode(spark, data_dir):
     from cadence.session import ship_package
     ship_package(spark)
     return decode(read_log(spark, data_dir, "frames"))
+
+
+# ------------------------------------------------------------------ learnt preferences
+
+def collaborative_recommendations(spark, data_dir, work_dir: str | None = None):
+    """Ten unmet tracks per user by a model of what all users liked, which is kept under ``work_dir``."""
+    from cadence.operators.factors import collaborative_recommendations as recommend
+    from cadence.session import run_work_dir, ship_package
+    ship_package(spark)
+    events = player_events(spark, data_dir).where(F.col("track_id").isNotNull())
+    return recommend(materialize(rec.user_events(events)),
+                     f"{run_work_dir(spark, work_dir, 'collaborative_recommendations')}/model")

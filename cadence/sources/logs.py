@@ -36,6 +36,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any file system that Spark can reach."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def read_log(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Batch read of a stored record log with the broker's columns."""
     return read_table(spark, data_dir, table).select(*LOG_COLUMNS)
