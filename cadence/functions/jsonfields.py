@@ -46,7 +46,7 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(is_json(text) & F.regexp_like(text, F.lit(_OBJECT_START)), F.lit(False))
 
 
-def _as_written(text: Column, value: Column, name: str) -> Column:
+def as_written(text: Column, value: Column, name: str) -> Column:
     """``value``, or the number it was parsed from as the payload writes it.
 
     The parser turns ``1.50`` into ``1.5`` and ``1e3`` into ``1000.0``; the
@@ -72,7 +72,7 @@ def _text_value(text: Column, value: Column, name: str) -> Column:
     kind = F.schema_of_variant(F.try_variant_get(json_variant(text), f"$.{name}", "variant"))
     is_text = ~(kind.isin("BOOLEAN") | F.startswith(kind, F.lit("OBJECT"))
                 | F.startswith(kind, F.lit("ARRAY")))
-    return F.when(value.isNull() | ~looks_structured, _as_written(text, value, name)).when(is_text, value)
+    return F.when(value.isNull() | ~looks_structured, as_written(text, value, name)).when(is_text, value)
 
 
 def select_json_fields(df: DataFrame, text: str, schema: StructType, keep: list[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType)
 
-from cadence.functions.jsonfields import (is_json, json_variant, payload_reason,
+from cadence.functions.jsonfields import (as_written, is_json, json_variant, payload_reason,
                                           select_json_fields)
 from cadence.functions.scoring import action_score
 from cadence.functions.text import utf8_text
@@ -111,19 +111,13 @@ def _only(schema: StructType, fields: list[str]) -> StructType:
     return StructType([schema[f] for f in fields])
 
 
-def listen_fields(log: DataFrame, fields: list[str]) -> DataFrame:
-    """``topic, partition, offset`` and the named listen-event fields of every row, copies included.
+def payload_fields(log: DataFrame, schema: StructType, fields: list[str], keep: list[str]) -> DataFrame:
+    """The log columns in ``keep`` and the named payload fields of every row, copies included.
 
     Only these fields are read from the payload.
     """
-    texts = log.select("topic", "partition", "offset", utf8_text(F.col("value")).alias("_text"))
-    return select_json_fields(texts, "_text", _only(LISTEN_EVENT_SCHEMA, fields), ["topic", "partition", "offset"])
-
-
-def player_fields(log: DataFrame, fields: list[str]) -> DataFrame:
-    """As :func:`listen_fields`, for player events."""
-    texts = log.select("topic", "partition", "offset", utf8_text(F.col("value")).alias("_text"))
-    return select_json_fields(texts, "_text", _only(PLAYER_EVENT_SCHEMA, fields), ["topic", "partition", "offset"])
+    texts = log.select(*keep, utf8_text(F.col("value")).alias("_text"))
+    return select_json_fields(texts, "_text", _only(schema, fields), keep)
 
 
 def first_deliveries(log: DataFrame, fields: list[str]) -> DataFrame:
@@ -164,10 +158,23 @@ def parse_listen_events(log: DataFrame, distinct: bool = True, ts_unit: str = "s
     return parsed.select(*cols)
 
 
-def parse_schemaless(log: DataFrame, distinct: bool = True) -> DataFrame:
-    """Payloads as variant JSON of any shape, every field and nesting kept."""
+def parse_schemaless(log: DataFrame, distinct: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Payloads as variant JSON of any shape, every field and nesting kept, and the log columns in ``keep``."""
     log = distinct_records(log) if distinct else log
-    return log.select("partition", "offset", json_variant(utf8_text(F.col("value"))).alias("data"))
+    return log.select("partition", "offset", json_variant(utf8_text(F.col("value"))).alias("data"), *keep)
+
+
+def payload_users(log: DataFrame, keep: list[str], known: bool = False) -> DataFrame:
+    """The columns in ``keep`` and ``user_id``, the payload's ``userId``, of rows with valid JSON.
+
+    Strings are taken as they are and other values as their JSON text; with
+    ``known`` only strings and numbers count as a user.
+    """
+    data, text = F.col("data"), utf8_text(F.col("value"))
+    user = json_user_field(data, text) if known else json_text_field(data, "userId", text)
+    ids = [c for c in keep if c not in ("partition", "offset")]
+    parsed = parse_schemaless(log, distinct=False, keep=(*ids, "value"))
+    return parsed.where(data.isNotNull()).select(*keep, user.alias("user_id"))
 
 
 def drop_malformed(log: DataFrame, distinct: bool = True) -> DataFrame:
@@ -194,22 +201,23 @@ def known_user_filter(listens: DataFrame, user_col: str = "userId") -> DataFrame
     return listens.where(u.isNotNull() & (u != F.lit("")))
 
 
-def json_text_field(data, field: str):
+def json_text_field(data, field: str, text):
     """Top-level ``field`` of variant JSON as text: a string as is, any other value as its JSON text.
 
     Null when the field is missing or JSON null or the value is not an object.
+    ``text`` is what ``data`` was parsed from; numbers read as written there.
     """
     value = F.try_variant_get(data, f"$.{field}", "variant")
-    as_json = F.when(~F.is_variant_null(value), F.to_json(value))
+    as_json = as_written(text, F.when(~F.is_variant_null(value), F.to_json(value)), field)
     return (F.when(F.startswith(as_json, F.lit('"')), F.try_variant_get(value, "$", "string"))
             .otherwise(as_json))
 
 
-def json_user_field(data, field: str = "userId"):
+def json_user_field(data, text, field: str = "userId"):
     """A user id from variant JSON: a string as is, a number as its literal text, else null."""
     value = F.try_variant_get(data, f"$.{field}", "variant")
     kind = F.schema_of_variant(value)
     is_number = kind.isin("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT") | \
         kind.startswith("DECIMAL")
     return (F.when(kind == F.lit("STRING"), F.try_variant_get(value, "$", "string"))
-            .when(is_number, F.to_json(value)))
+            .when(is_number, as_written(text, F.to_json(value), field)))

@@ -24,7 +24,7 @@ from cadence.operators.lookup import count_lookup, recommendation_lookup
 from cadence.operators.store import as_store_rows, compact_change_log
 from cadence.session import materialize
 from cadence.sources.catalog import load_catalog
-from cadence.sources.logs import (distinct_records, keyed_json_records, offset_replay, read_log,
+from cadence.sources.logs import (RECORD_ID, distinct_records, keyed_json_records, offset_replay, read_log,
                                   topic_preview)
 
 LOGS = ("listen_log", "player_log", "pick_log", "frames")
@@ -234,18 +234,15 @@ def known_user_play_counts(spark, data_dir, work_dir: str | None = None):
     wd = run_work_dir(spark, work_dir, "known_user_play_counts")
     (ev.malformed_records(read_log(spark, data_dir, "listen_log"))
      .where(F.col("reason") != "not_object").write.mode("overwrite").parquet(f"{wd}/skipped"))
-    good = ev.drop_malformed(read_log(spark, data_dir, "listen_log"))
-    users = ev.parse_schemaless(good, distinct=False).select(
-        ev.json_user_field(F.col("data")).alias("userId"))
-    return m.count_by(ev.known_user_filter(users), "userId", count_name="songplays")
+    users = ev.payload_users(read_log(spark, data_dir, "listen_log"), RECORD_ID, known=True).distinct()
+    return m.count_by(ev.known_user_filter(users.withColumnRenamed("user_id", "userId")), "userId",
+                      count_name="songplays")
 
 
 def user_song_counts(spark, data_dir):
     """Records per payload ``userId`` (as JSON text), valid JSON payloads only."""
-    good = ev.drop_malformed(read_log(spark, data_dir, "listen_log"))
-    data = ev.parse_schemaless(good, distinct=False)
-    return m.count_by(data.select(ev.json_text_field(F.col("data"), "userId").alias("user_id")),
-                      "user_id", count_name="total_songs")
+    users = ev.payload_users(read_log(spark, data_dir, "listen_log"), RECORD_ID).distinct()
+    return m.count_by(users, "user_id", count_name="total_songs")
 
 
 def seen_tracks(spark, data_dir):

@@ -114,7 +114,7 @@ def console_sink(spark: SparkSession, data_dir: str, work_dir: str | None = None
     """
     from cadence.operators import metrics as m
     wd = run_work_dir(spark, work_dir, "console_sink")
-    lis = jobs._listens(spark, log_source(data_dir, "listen_log"), None)
+    lis = jobs._listens(spark, log_source(data_dir, "listen_log"), None, ["location"])
     jobs.console(m.location_counts(lis), "complete", name="location_counts_console",
                  truncate=truncate, num_rows=num_rows, checkpoint=f"{wd}/checkpoint")
     return jobs.location_counts(spark, log_source(data_dir, "listen_log"), f"{wd}/table")

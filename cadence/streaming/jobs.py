@@ -26,10 +26,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from cadence.operators import events as ev
 from cadence.operators import metrics as m
 from cadence.operators import windows as win
+from cadence.functions.timefields import event_time
 from cadence.session import ship_package
 from cadence.sources.logs import LOG_COLUMNS, LOG_SCHEMA, RECORD_ID, read_log_stream
 from cadence.streaming.sinks import BatchTable
@@ -62,10 +64,23 @@ class LogSource:
         """True when the source itself delivers every record once (a broker topic)."""
         return self.fmt == "kafka"
 
-    def records(self, spark: SparkSession, dedupe_within: str | None = None, compact: bool = True) -> DataFrame:
-        """The log as a stream with one row per record."""
-        log = self.read(spark)
-        return log if self.unique_records else distinct_stream(log, dedupe_within, compact)
+    def distinct(self, rows: DataFrame, dedupe_within: str | None = None, **options) -> DataFrame:
+        """``rows`` of this log (:func:`distinct_stream`) with copies of records dropped, if there can be any."""
+        return rows if self.unique_records else distinct_stream(rows, dedupe_within, **options)
+
+    def records(self, spark: SparkSession, dedupe_within: str | None = None) -> DataFrame:
+        """The log as a stream with one row per record, payloads unread."""
+        return self.distinct(self.read(spark), dedupe_within)
+
+    def events(self, spark: SparkSession, schema: StructType, fields: list[str], dedupe_within: str | None = None,
+               **options) -> DataFrame:
+        """The named payload fields as a stream with one row per record.
+
+        Payloads are parsed where they are read; only the fields go through
+        the state that drops copies.
+        """
+        keep = RECORD_ID + (["timestamp"] if dedupe_within else [])
+        return self.distinct(ev.payload_fields(self.read(spark), schema, fields, keep), dedupe_within, **options)
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -83,14 +98,15 @@ def _unseen(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> It
         place = rows["offset"].fillna(0).to_numpy(np.int64) % SEEN_BLOCK
         new = ~seen[place] & ~pd.Series(place).duplicated().to_numpy()
         seen[place] = True
-        yield rows[new][LOG_COLUMNS]
+        yield rows[new].drop(columns="block")
     state.update((np.packbits(seen).tobytes(),))
 
 
-def distinct_stream(log: DataFrame, dedupe_within: str | None = None, compact: bool = True) -> DataFrame:
-    """Drop copies of records already seen by the stream.
+def distinct_stream(log: DataFrame, dedupe_within: str | None = None, compact: bool = True,
+                    mode: str = "append") -> DataFrame:
+    """Drop rows of records already seen by the stream; ``log`` needs the columns that name a record.
 
-    The state holds one bit per offset, in one row per block of
+    ``mode`` is the query's output mode if no aggregate follows. The state holds one bit per offset, in one row per block of
     ``SEEN_BLOCK`` offsets of a topic partition. With ``compact=False`` it
     holds one row per record instead, for queries with a Python state function
     of their own.
@@ -103,7 +119,7 @@ def distinct_stream(log: DataFrame, dedupe_within: str | None = None, compact: b
     ship_package(log.sparkSession)
     blocks = log.select("*", F.expr(f"offset div {SEEN_BLOCK}").alias("block"))
     return blocks.groupBy("topic", "partition", "block").applyInPandasWithState(
-        _unseen, LOG_SCHEMA, "seen binary", "append", GroupStateTimeout.NoTimeout)
+        _unseen, log.schema, "seen binary", mode, GroupStateTimeout.NoTimeout)
 
 
 def finish(query: StreamingQuery, bounded: bool) -> StreamingQuery:
@@ -166,21 +182,23 @@ def run_records(spark: SparkSession, records: DataFrame, work_dir: str, *, once:
 
 # ------------------------------------------------------------------ aggregates
 
-def _listens(spark, src, dedupe_within):
-    return ev.parse_listen_events(src.records(spark, dedupe_within), distinct=False)
+def _listens(spark: SparkSession, src: LogSource, dedupe_within: str | None, fields: list[str], **options) -> DataFrame:
+    rows = src.events(spark, ev.LISTEN_EVENT_SCHEMA, fields, dedupe_within, **options)
+    return rows.withColumn("event_time", event_time(F.col("ts"))) if "ts" in fields else rows
 
 
 def start_aggregate(agg: DataFrame, work_dir: str, mode: str, *, once: bool = True,
-                    trigger: str | None = None, name: str | None = None, view: str | None = None,
-                    read: Callable[[BatchTable], DataFrame] = BatchTable.latest_batch
-                    ) -> tuple[BatchTable, StreamingQuery]:
+                    trigger: str | None = None, name: str | None = None,
+                    views: dict[str, Callable[[BatchTable], DataFrame]] | None = None,
+                    keys: list[str] | None = None) -> tuple[BatchTable, StreamingQuery]:
     """Start a streaming aggregate writing into a :class:`BatchTable`; do not wait.
 
-    With ``view``, what ``read`` takes from the table can be queried under that
-    name while the stream runs; every committed batch renews it.
+    ``views`` can be queried by name while the stream runs; every committed
+    batch renews them. A table of which only the newest row per ``keys``
+    matters is compacted from time to time.
     """
     table = BatchTable(agg.sparkSession, f"{work_dir}/table", agg.schema)
-    writer = (agg.writeStream.outputMode(mode).foreachBatch(table.writer(view, read))
+    writer = (agg.writeStream.outputMode(mode).foreachBatch(table.writer(views, keys))
               .option("checkpointLocation", f"{work_dir}/checkpoint"))
     if name:
         writer = writer.queryName(name)
@@ -192,9 +210,9 @@ def start_aggregate(agg: DataFrame, work_dir: str, mode: str, *, once: bool = Tr
 
 
 def run_aggregate(agg: DataFrame, work_dir: str, mode: str, *, once: bool = True,
-                  trigger: str | None = None, name: str | None = None) -> BatchTable:
+                  trigger: str | None = None, name: str | None = None, keys: list[str] | None = None) -> BatchTable:
     """Run a streaming aggregate into a :class:`BatchTable` under ``work_dir`` until the input is used up."""
-    table, query = start_aggregate(agg, work_dir, mode, once=once, trigger=trigger, name=name)
+    table, query = start_aggregate(agg, work_dir, mode, once=once, trigger=trigger, name=name, keys=keys)
     finish(query, once)
     return table
 
@@ -202,7 +220,7 @@ def run_aggregate(agg: DataFrame, work_dir: str, mode: str, *, once: bool = True
 def location_counts(spark: SparkSession, src: LogSource, work_dir: str, *,
                     trigger: str = LOCATION_TRIGGER, dedupe_within: str | None = None) -> DataFrame:
     """Listen events per location, the whole table re-emitted every ``trigger`` (complete mode)."""
-    agg = m.location_counts(_listens(spark, src, dedupe_within))
+    agg = m.location_counts(_listens(spark, src, dedupe_within, ["location"]))
     return run_aggregate(agg, work_dir, "complete", once=False, trigger=trigger,
                          name="location_counts").latest_batch()
 
@@ -210,67 +228,72 @@ def location_counts(spark: SparkSession, src: LogSource, work_dir: str, *,
 def location_count_updates(spark: SparkSession, src: LogSource, work_dir: str, *,
                            dedupe_within: str | None = None) -> DataFrame:
     """Per trigger, only the location counts that changed (update mode), with ``batch_id``."""
-    agg = m.location_counts(_listens(spark, src, dedupe_within))
+    agg = m.location_counts(_listens(spark, src, dedupe_within, ["location"]))
     return run_aggregate(agg, work_dir, "update").appended()
 
 
 def level_counts(spark: SparkSession, src: LogSource, work_dir: str, *, sliding: bool = False,
                  dedupe_within: str | None = None) -> DataFrame:
     """Window counts per level in update mode; the table holds each window's latest count."""
-    lis = _listens(spark, src, dedupe_within)
+    lis = _listens(spark, src, dedupe_within, ["ts", "level"])
     agg = win.sliding_level_counts(lis) if sliding else win.tumbling_level_counts(lis)
-    return run_aggregate(agg, work_dir, "update").latest_per_key(["window_start", "window_end", "level"])
+    keys = ["window_start", "window_end", "level"]
+    return run_aggregate(agg, work_dir, "update", keys=keys).latest_per_key(keys)
 
 
 def watermarked_level_counts(spark: SparkSession, src: LogSource, work_dir: str, *,
                              delay: str = win.WATERMARK_DELAY,
                              dedupe_within: str | None = None) -> DataFrame:
     """Closed one-minute windows per level, each emitted once (append mode, watermark ``delay``)."""
-    agg = win.watermarked_level_counts(_listens(spark, src, dedupe_within), delay)
+    agg = win.watermarked_level_counts(_listens(spark, src, dedupe_within, ["ts", "level"]), delay)
     return run_aggregate(agg, work_dir, "append").appended().drop("batch_id")
 
 
-def _newest_per(*keys: str) -> Callable[[BatchTable], DataFrame]:
-    return lambda table: table.latest_per_key(list(keys))
+def _counter(counter: str, key: str) -> Callable[[BatchTable], DataFrame]:
+    """Reads one counter from the table that holds both."""
+    return lambda table: (table.latest_per_key(["counter", "key"]).where(F.col("counter") == counter)
+                          .select(F.col("key").alias(key), "songplays"))
+
+
+PLAY_COUNTERS = {"user_play_counts": _counter("user", "userId"), "artist_play_counts": _counter("artist", "artist")}
 
 
 def start_play_counters(spark: SparkSession, src: LogSource, work_dir: str, *, once: bool = False,
                         trigger: str | None = None, dedupe_within: str | None = None
-                        ) -> list[tuple[BatchTable, StreamingQuery]]:
+                        ) -> tuple[BatchTable, StreamingQuery]:
     """Start the song-play counters per user and per artist and leave them running.
 
-    Two queries over the same source, each with its own checkpoint and state.
-    The counts can be queried as ``user_play_counts`` and ``artist_play_counts``
-    while they run; stop the returned queries to end them.
+    One query reads and parses every record once and feeds both counters, so
+    they always stand at the same record. They can be queried as
+    ``user_play_counts`` and ``artist_play_counts`` while the query runs; stop
+    it to end them.
     """
-    lis = _listens(spark, src, dedupe_within)
-    return [start_aggregate(counts(lis), f"{work_dir}/{folder}", "update", once=once, trigger=trigger,
-                            name=name, view=view, read=_newest_per(key))
-            for counts, folder, name, view, key in (
-                (m.user_play_counts, "users", "user_plays", "user_play_counts", "userId"),
-                (m.artist_play_counts, "artists", "artist_plays", "artist_play_counts", "artist"))]
+    lis = _listens(spark, src, dedupe_within, ["userId", "artist"])
+    entries = lis.select(F.explode(F.array(
+        F.struct(F.lit("user").alias("counter"), F.col("userId").alias("key")),
+        F.struct(F.lit("artist").alias("counter"), F.col("artist").alias("key")))).alias("e")).select("e.*")
+    counts = entries.groupBy("counter", "key").agg(F.count("*").alias("songplays"))
+    return start_aggregate(counts, f"{work_dir}/counters", "update", once=once, trigger=trigger, name="play_counters",
+                           views=PLAY_COUNTERS, keys=["counter", "key"])
 
 
 def play_counters(spark: SparkSession, src: LogSource, work_dir: str, *,
                   dedupe_within: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Both song-play counters after the records that are available now."""
-    (users, first), (artists, second) = start_play_counters(spark, src, work_dir, once=True,
-                                                            dedupe_within=dedupe_within)
-    finish(first, True)
-    finish(second, True)
-    return users.latest_per_key(["userId"]), artists.latest_per_key(["artist"])
+    table, query = start_play_counters(spark, src, work_dir, once=True, dedupe_within=dedupe_within)
+    finish(query, True)
+    return tuple(read(table) for read in PLAY_COUNTERS.values())
 
 
 def start_user_song_counts(spark: SparkSession, src: LogSource, work_dir: str, *, once: bool = False,
                            trigger: str | None = None, view: str = "user_song_counts",
                            dedupe_within: str | None = None) -> tuple[BatchTable, StreamingQuery]:
     """Start counting records per payload ``userId``; the counts stay current as ``view``."""
-    log = src.records(spark, dedupe_within)
-    data = ev.parse_schemaless(ev.drop_malformed(log, distinct=False), distinct=False)
-    agg = m.count_by(data.select(ev.json_text_field(F.col("data"), "userId").alias("user_id")),
-                     "user_id", count_name="total_songs")
-    return start_aggregate(agg, work_dir, "update", once=once, trigger=trigger, name=view, view=view,
-                           read=_newest_per("user_id"))
+    keep = RECORD_ID + (["timestamp"] if dedupe_within else [])
+    users = src.distinct(ev.payload_users(src.read(spark), keep), dedupe_within)
+    agg = m.count_by(users, "user_id", count_name="total_songs")
+    return start_aggregate(agg, work_dir, "update", once=once, trigger=trigger, name=view, keys=["user_id"],
+                           views={view: lambda table: table.latest_per_key(["user_id"])})
 
 
 def user_song_counts_view(spark: SparkSession, src: LogSource, work_dir: str, *,
@@ -284,7 +307,8 @@ def user_song_counts_view(spark: SparkSession, src: LogSource, work_dir: str, *,
 def update_passthrough(spark: SparkSession, src: LogSource, work_dir: str, *,
                        dedupe_within: str | None = None) -> DataFrame:
     """Every parsed, timestamped listen event emitted once in update mode (no aggregate)."""
-    rows = _listens(spark, src, dedupe_within).select("partition", "offset", "event_time", "level", "userId")
+    rows = _listens(spark, src, dedupe_within, ["ts", "level", "userId"], mode="update").select(
+        "partition", "offset", "event_time", "level", "userId")
     return run_aggregate(rows, work_dir, "update").appended().drop("batch_id")
 
 
@@ -329,9 +353,18 @@ def deliver(spark: SparkSession, src: LogSource, readers_dir: str, reader: str,
 
 # ------------------------------------------------------------------ player metrics and profiles
 
-def _player_events(spark, src, dedupe_within):
-    return ev.score_events(ev.parse_player_events(src.records(spark, dedupe_within),
-                                                  distinct=False))
+#: The recommender's metric tables and the payload fields that each needs.
+METRICS = {
+    "user_interactions": (m.user_interactions, ["user_id", "action_type"]),
+    "artist_preferences": (m.artist_preferences, ["user_id", "artist_name", "unit_price", "action_type"]),
+    "track_popularity": (m.track_popularity, [*m.TRACK_KEY, "unit_price", "action_type"]),
+}
+
+
+def player_events(spark: SparkSession, src: LogSource, fields: list[str], dedupe_within: str | None = None,
+                  **options) -> DataFrame:
+    """The named fields of every player action with its score, as a stream."""
+    return ev.score_events(src.events(spark, ev.PLAYER_EVENT_SCHEMA, fields, dedupe_within, **options))
 
 
 def player_metric(spark: SparkSession, src: LogSource, work_dir: str, metric: str, *,
@@ -341,9 +374,8 @@ def player_metric(spark: SparkSession, src: LogSource, work_dir: str, metric: st
     Each trigger re-publishes the whole filtered, sorted table, so a group whose
     score falls to 0 or below disappears instead of leaving a stale row.
     """
-    build = {"user_interactions": m.user_interactions, "artist_preferences": m.artist_preferences,
-             "track_popularity": m.track_popularity}[metric]
-    agg = build(_player_events(spark, src, dedupe_within))
+    build, fields = METRICS[metric]
+    agg = build(player_events(spark, src, fields, dedupe_within))
     rows = run_aggregate(agg, work_dir, "complete", name=metric).latest_batch()
     order = {"artist_preferences": m.by_artist_score, "track_popularity": m.by_revenue}.get(metric)
     return order(rows) if order else rows
@@ -356,9 +388,10 @@ def user_profiles(spark: SparkSession, src: LogSource, work_dir: str, *,
     The state holds totals per user, artist and track, so a very active user is
     spread over many tasks; profiles are put together when the table is read.
     """
-    totals = m.profile_totals(_player_events(spark, src, dedupe_within))
-    table = run_aggregate(totals, work_dir, "update", name="user_profiles")
-    return m.profiles(table.latest_per_key(["user_id", "artist_name", "track_id"]))
+    fields = ["user_id", "artist_name", "track_id", "action_type"]
+    totals = m.profile_totals(player_events(spark, src, fields, dedupe_within))
+    keys = ["user_id", "artist_name", "track_id"]
+    return m.profiles(run_aggregate(totals, work_dir, "update", name="user_profiles", keys=keys).latest_per_key(keys))
 
 
 def quarantine_malformed(spark: SparkSession, sources: list[LogSource], work_dir: str, *,
@@ -370,7 +403,10 @@ def quarantine_malformed(spark: SparkSession, sources: list[LogSource], work_dir
     """
     out = spark.createDataFrame([], "topic string, partition int, offset bigint, reason string, value binary")
     for i, src in enumerate(sources):
-        bad = ev.malformed_records(src.records(spark, dedupe_within), distinct=False)
+        if dedupe_within:
+            bad = ev.malformed_records(src.records(spark, dedupe_within), distinct=False)
+        else:  # only the few unreadable records have to be remembered
+            bad = src.distinct(ev.malformed_records(src.read(spark), distinct=False))
         finish(bad.writeStream.format("parquet").outputMode("append")
                .option("path", f"{work_dir}/table-{i}")
                .option("checkpointLocation", f"{work_dir}/checkpoint-{i}")

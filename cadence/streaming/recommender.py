@@ -34,11 +34,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cadence.functions.prices import price_or_zero
 from cadence.functions.timefields import iso_utc
-from cadence.operators import events as ev
 from cadence.operators import metrics as m
 from cadence.operators.recommend import ranked_catalog
 from cadence.session import ship_package
-from cadence.streaming.jobs import LogSource, finish, start_aggregate
+from cadence.streaming.jobs import METRICS, LogSource, finish, player_events, start_aggregate
 from cadence.streaming.sinks import BatchTable
 
 MAX_CATALOG_TRACKS = 5_000_000  # largest catalog shipped to every executor
@@ -160,12 +159,9 @@ def start_recommender(spark: SparkSession, player: LogSource, catalog: DataFrame
     if not store.is_committed(-1):
         store.write(stored, -1)
 
-    def events(compact: bool) -> DataFrame:
-        return ev.score_events(ev.parse_player_events(
-            player.records(spark, dedupe_within, compact), distinct=False))
-
     # Spark runs one Python state function per query, and the picks have their own.
-    known = events(compact=False).where(F.col("user_id").isNotNull()).select(
+    fields = ["user_id", "artist_name", "track_id", "action_type"]
+    known = player_events(spark, player, fields, dedupe_within, compact=False).where(F.col("user_id").isNotNull()).select(
         "user_id", "partition", "offset", "artist_name",
         F.col("track_id").cast("long").alias("track_id"), "action_score")
 
@@ -191,11 +187,10 @@ def start_recommender(spark: SparkSession, player: LogSource, catalog: DataFrame
     # The three metric tables are separate queries over the same log, started
     # together with the recommender and re-published in complete mode.
     tables = {"store": store}
-    for name, build in (("user_interactions", m.user_interactions),
-                        ("artist_preferences", m.artist_preferences),
-                        ("track_popularity", m.track_popularity)):
-        tables[name], query = start_aggregate(build(events(compact=True)), f"{work_dir}/{name}", "complete", once=once,
-                                              name=name, view=name, read=_PUBLISHED[name])
+    for name, (build, fields) in METRICS.items():
+        table = build(player_events(spark, player, fields, dedupe_within))
+        tables[name], query = start_aggregate(table, f"{work_dir}/{name}", "complete", once=once, name=name,
+                                              views={name: _PUBLISHED[name]})
         queries.append(query)
     return tables, queries
 

@@ -28,6 +28,9 @@ from pyspark.sql.types import StructType
 from cadence.operators.metrics import latest_per_key
 
 
+COMPACT_EVERY = 100  # micro-batches between two compactions of a keyed table
+
+
 class BatchTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
         self.spark = spark
@@ -65,19 +68,24 @@ class BatchTable:
         (self.spark.createDataFrame([(int(batch_id),)], "batch_id long")
          .write.mode("append").parquet(self._commits_path()))
 
-    def writer(self, view: str | None = None,
-               read: Callable[[BatchTable], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
+    def writer(self, views: dict[str, Callable[[BatchTable], DataFrame]] | None = None,
+               keys: list[str] | None = None, compact_every: int = COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
         """A ``foreachBatch`` function writing each micro-batch into this table.
 
-        With ``view``, the result of ``read(table)`` is a temporary view of the
-        table's session from now on and is renewed after every batch.
+        Every entry of ``views`` is a temporary view of the table's session
+        from now on, with what its function reads from the table, and is
+        renewed after every batch. With ``keys``, only the newest row per key
+        counts: micro-batch ``b`` becomes batch ``2b``, and every
+        ``compact_every`` micro-batches the table is compacted into ``2b + 1``.
         """
         def publish() -> None:
-            if view:
-                read(self).createOrReplaceTempView(view)
+            for name, read in (views or {}).items():
+                read(self).createOrReplaceTempView(name)
 
         def _write(df: DataFrame, batch_id: int) -> None:
-            self.write(df, batch_id)
+            self.write(df, 2 * batch_id if keys else batch_id)
+            if keys and batch_id % compact_every == compact_every - 1:
+                self.compact(keys, 2 * batch_id + 1)
             publish()
 
         publish()

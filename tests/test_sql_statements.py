@@ -6,6 +6,7 @@ import os
 import duckdb
 import pytest
 
+from cadence.operators import listening, taste
 from cadence.operators import metrics as m
 from cadence.operators import recommend as rec
 from cadence.operators import store
@@ -46,6 +47,11 @@ STATEMENTS = {
     "stale_recommendations": rec.STALE_RECOMMENDATIONS_SQL,
     "recommendation_messages": rec.RECOMMENDATION_MESSAGES_SQL,
     "pick_store_compaction": store.PICK_STORE_COMPACTION_SQL,
+    "listening_sessions": listening.LISTENING_SESSIONS_SQL,
+    "weekly_song_chart": listening.WEEKLY_SONG_CHART_SQL,
+    "similar_artists": taste.SIMILAR_ARTISTS_SQL,
+    "revenue_playlist": taste.REVENUE_PLAYLIST_SQL,
+    "recommendation_backtest": taste.RECOMMENDATION_BACKTEST_SQL,
 }
 
 

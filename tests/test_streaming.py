@@ -138,9 +138,9 @@ def test_counters_and_views(spark, sf001, scratch):
 def test_running_counters_can_be_queried(spark, sf001, scratch):
     src_dir = f"{scratch}/src"
     files = _split(f"{sf001}/listen_log.parquet", src_dir, 2)
-    started = jobs.start_play_counters(spark, jobs.LogSource(source=src_dir), f"{scratch}/counters")
+    _, counters = jobs.start_play_counters(spark, jobs.LogSource(source=src_dir), f"{scratch}/counters")
     songs, songs_query = jobs.start_user_song_counts(spark, jobs.LogSource(source=src_dir), f"{scratch}/songs")
-    queries = [songs_query, *[query for _, query in started]]
+    queries = [songs_query, counters]
     try:
         for name, chunk in files:
             pq.write_table(chunk, f"{scratch}/arriving")
