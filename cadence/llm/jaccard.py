@@ -29,8 +29,11 @@ SHINGLE = 5
 #: closer sets agree more often. Sets of few elements are dealt out repeatedly.
 KEYS = 32
 SKETCH_BITS = 512
-#: Pairs of a set that are verified before the full comparison, to join near copies cheaply.
-FIRST_LINKS = 8
+#: Pairs of a set that are verified before the full comparison, to join near copies cheaply: some for
+#: every set, then more for those that none of them links.
+FIRST_LINKS = (2, 8)
+#: Sets under one key that a task compares with each other, or with another block of the key.
+BLOCK = 1024
 FILTER_BITS = 1 << 25
 SAMPLED = 256
 
@@ -148,15 +151,25 @@ def _items(rows: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def _open_members(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Members of the keys that hold more than one group so far, with their group's ``root``."""
+    """Members of the keys that hold more than one group so far, with their group's ``root``.
+
+    A key with many members is dealt into blocks (``own``). Every pair of
+    blocks, ``low`` and ``high``, is compared apart, so a member comes once for each.
+    """
     placed = members.join(roots, F.col("set") == F.col("node"), "left").select(
         "key", "set", F.coalesce("root", "set").alias("root"))
-    several = placed.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")).filter("x <> y")
-    return placed.join(several.select("key"), "key")
+    several = placed.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y"),
+                                        F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).filter("x <> y")
+    dealt = placed.join(several.select("key", "blocks"), "key").withColumn(
+        "own", F.pmod(F.xxhash64("key", "set"), F.col("blocks")).cast("int"))
+    return (dealt.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("key", F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high"), "own", "set", "root"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` whose full sets are similar."""
+    """Pairs ``a``, ``b`` whose full sets are similar. Only sets that occur in a pair are moved."""
+    pairs = stored(pairs, "close-pairs")
+    sets = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "set", "left_semi")
     shared = F.size(F.array_intersect("left", "right"))
     return (pairs.join(sets.select(F.col("set").alias("a"), F.col("items").alias("left")), "a")
             .join(sets.select(F.col("set").alias("b"), F.col("items").alias("right")), "b")
@@ -210,27 +223,33 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     candidates = stored(
         named.join(members.select("set").distinct(), "set", "left_semi").groupBy("set").agg(
             F.min(F.struct("doc_id", "text_hash")).alias("sample"), F.first("n_shingles").alias("n"),
-            F.first("band").alias("band"), F.first("sketches").alias("sketches"),
-            F.flatten(F.first("keys")).alias("keys")), "candidate-sets")
+            F.first("band").alias("band"), F.first("sketches").alias("sketches")), "candidate-sets")
     sets = stored(_items(rows, candidates).dropDuplicates(["set"]), "shingle-sets")
 
     # Near copies of one text are first linked through one member of theirs, chosen anew for every key.
-    traits = candidates.select("set", "n", "band", "sketches", "keys")
+    traits = candidates.select("set", "n", "band", "sketches")
+    cell = ["key", "low", "high"]
     side = lambda table, x: table.select(*[
-        F.col(c) if c == "key" else F.col(c).alias(f"{c}_{x}") for c in table.columns])
+        F.col(c) if c in cell else F.col(c).alias(f"{c}_{x}") for c in table.columns])
     chosen = members.groupBy("key").agg(F.min_by("set", F.xxhash64("key", "set")).alias("set_b"))
     pairs = (members.join(chosen, "key").filter("set <> set_b").select(F.col("set").alias("set_a"), "set_b").distinct()
-             .join(side(traits.drop("keys"), "a"), "set_a").join(side(traits.drop("keys"), "b"), "set_b")
+             .join(side(traits, "a"), "set_a").join(side(traits, "b"), "set_b")
              .filter(_close(percent)))
-    some = Window.partitionBy("set_a").orderBy(F.xxhash64("set_a", "set_b"), "set_b")
-    pairs = pairs.withColumn("number", F.row_number().over(some)).filter(F.col("number") <= FIRST_LINKS)
-    links = stored(_verified(pairs.select(F.col("set_a").alias("a"), F.col("set_b").alias("b")), sets, percent),
-                   "similar-pairs")
-
-    # Keys that still hold several groups are compared in full; a pair counts at the first key it shares.
-    inside = _open_members(members, connected_components(links)).join(traits, "set")
-    pairs = side(inside, "a").join(side(inside, "b"), "key").filter(
+    some = Window.partitionBy("a").orderBy(F.xxhash64("a", "b"), "b")
+    pairs = stored(pairs.select(F.col("set_a").alias("a"), F.col("set_b").alias("b"))
+                   .withColumn("number", F.row_number().over(some)).filter(F.col("number") <= FIRST_LINKS[1]), "first-pairs")
+    early = F.col("number") <= FIRST_LINKS[0]
+    links = stored(_verified(pairs.filter(early).select("a", "b"), sets, percent), "similar-pairs")
+    more = pairs.filter(~early).join(links.select(F.explode(F.array("a", "b")).alias("a")).distinct(), "a", "left_anti")
+    links = links.union(stored(_verified(more.select("a", "b"), sets, percent), "similar-pairs"))
+
+    # Keys that still hold several groups are compared in full; a pair counts at the first of them it shares.
+    inside = stored(_open_members(members, connected_components(links)), "open-segments")
+    keys = inside.groupBy("set").agg(F.collect_set("key").alias("keys"))
+    inside = inside.join(traits.join(keys, "set"), "set")
+    pairs = side(inside, "a").join(side(inside, "b"), cell).filter(
         (F.col("set_a") > F.col("set_b")) & (F.col("root_a") != F.col("root_b"))
+        & ((F.col("low") == F.col("high")) | (F.col("own_a") != F.col("own_b")))
         & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & _close(percent)
         & (F.col("key") == F.array_min(F.array_intersect("keys_a", "keys_b"))))
     rest = _verified(pairs.select(F.col("set_a").alias("a"), F.col("set_b").alias("b")), sets, percent)

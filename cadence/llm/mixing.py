@@ -5,7 +5,8 @@ source's target over its size). Lining the documents up and adding the
 expected copies gives a running sum; with one random offset per source, a
 document is taken once for each whole number that its step of the sum crosses.
 Documents of like size stand together in the line, so the words taken stay
-close to the target.
+close to the target. Of several offsets per source, the one that comes nearest
+to it is used.
 """
 
 from __future__ import annotations
@@ -13,7 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cadence.llm.storage import stored
+
 WORD = r"[^\x20\x09-\x0D]+"
+OFFSETS = 32  # tried per source
 
 
 def word_count(text: Column) -> Column:
@@ -51,6 +55,11 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sha
         F.col("cap"), F.coalesce(common * F.col("weight"), F.col("cap"))).alias("target"))
 
 
+def _copies(last: Column, rate: Column, offset: Column) -> Column:
+    """Whole numbers that the running sum crosses at the document with number ``last`` of its source."""
+    return F.least(F.floor(last * rate + offset) - F.floor((last - 1) * rate + offset), F.ceil(rate))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
                 most: float = 2.0, seed: int = 17, blocks: int = 1024) -> DataFrame:
     """``docs`` with ``size``, ``source_size``, ``target`` and ``copies`` (how often the mix takes it).
@@ -60,8 +69,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     its own, equal rows are separate documents, an empty table gives an empty
     one. The line of a source is cut into blocks by size class and by
     ``blocks`` hash ranges: documents are numbered within blocks and block
-    starts come from the block counts, so no task holds a whole source. The
-    same rows and seed give the same copies.
+    starts come from the block counts, so no task holds a whole source. What
+    each offset would take is summed up for all of them at once. The same rows
+    and seed give the same copies.
     """
     wanted = [c for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
     place = F.xxhash64(F.lit(seed), "doc_id")
@@ -69,29 +79,41 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
              .withColumn("_mix", F.col("_mix").withField("place", place))
              .withColumn("_class", F.floor(F.log2(F.col("_mix.size") + 1) * 8))
              .withColumn("_block", F.pmod("_mix.place", F.lit(blocks))))
-    counts = sized.groupBy("source", "_class", "_block").agg(
-        F.count("*").alias("n"), F.sum("_mix.size").alias("words"))
+    own = Window.partitionBy("source", "_class", "_block").orderBy("_mix.place", "doc_id", "_mix.size")
+    number = F.row_number().over(own)
+    # All that the plan needs of a document; the texts are read once for this and once for the result.
+    line_up = stored(sized.select("source", "_class", "_block", F.col("_mix.size").alias("size"), number.alias("number")),
+                     "mix-sizes")
+    counts = line_up.groupBy("source", "_class", "_block").agg(
+        F.count("*").alias("n"), F.sum("size").alias("words"))
     sizes = counts.groupBy("source").agg(F.sum("words").alias("source_size"))
     line = Window.partitionBy("source").orderBy("_class", "_block")
     starts = counts.select("source", "_class", "_block",
                            (F.sum("n").over(line) - F.col("n")).alias("start"))
     targets = source_targets(sizes, weights, share, most)
-    starts = (starts.alias("b").join(targets.alias("t"), F.expr("b.source <=> t.source"))
-              .select(F.col("b.source").alias("_source"), F.col("b._class").alias("_class_b"),
-                      F.col("b._block").alias("_block_b"), "start", F.struct(
-                          "t.source_size", "t.target").alias("_plan")))
-    own = Window.partitionBy("source", "_class", "_block").orderBy("_mix.place", "doc_id", "_mix.size")
-    numbered = sized.withColumn("_number", F.row_number().over(own))
-    joined = numbered.join(starts, F.col("source").eqNullSafe(F.col("_source"))
-                           & (F.col("_class") == F.col("_class_b"))
-                           & (F.col("_block") == F.col("_block_b")))
-    rate = F.when(F.col("_plan.source_size") > 0,
-                  F.col("_plan.target") / F.col("_plan.source_size")).otherwise(0.0)
-    offset = F.pmod(F.xxhash64(F.lit(seed), F.lit("offset"), "source"), F.lit(1 << 40)) / float(1 << 40)
-    after = F.floor((F.col("start") + F.col("_number")) * rate + offset)
-    before = F.floor((F.col("start") + F.col("_number") - 1) * rate + offset)
-    return joined.select(*wanted, F.col("_mix.size").alias("size"), "_plan.source_size",
-                         "_plan.target", F.least(after - before, F.ceil(rate)).alias("copies"))
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    random = F.pmod(F.xxhash64(F.lit(seed), F.lit("offset"), "source"), F.lit(1 << 40)) / float(1 << 40)
+    starts = stored(starts.alias("b").join(targets.alias("t"), F.expr("b.source <=> t.source")).select(
+        F.col("b.source").alias("_source"), F.col("b._class").alias("_class_b"), F.col("b._block").alias("_block_b"),
+        F.struct("start", "t.source_size", "t.target", rate.alias("rate")).alias("_plan")), "mix-plan")
+
+    def planned(rows: DataFrame) -> DataFrame:
+        return rows.join(starts, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_class") == F.col("_class_b"))
+                         & (F.col("_block") == F.col("_block_b")))
+
+    offsets = [F.pmod(random + k / OFFSETS, F.lit(1.0)) for k in range(OFFSETS)]
+    last = F.col("_plan.start") + F.col("number")
+    tried = planned(line_up).groupBy("source").agg(F.max("_plan.target").alias("target"), *[
+        F.sum(F.col("size") * _copies(last, F.col("_plan.rate"), offset)).alias(f"taken_{k}")
+        for k, offset in enumerate(offsets)])
+    nearest = F.array_min(F.array(*[F.struct(F.abs(F.col(f"taken_{k}") - F.col("target")).alias("miss"), offset.alias("offset"))
+                                    for k, offset in enumerate(offsets)]))
+    chosen = tried.select(F.col("source").alias("_of"), nearest["offset"].alias("_offset"))
+    starts = starts.join(chosen, F.col("_source").eqNullSafe(F.col("_of"))).drop("_of")
+    last = F.col("_plan.start") + F.col("_number")
+    return planned(sized.withColumn("_number", number)).select(
+        *wanted, F.col("_mix.size").alias("size"), "_plan.source_size", "_plan.target",
+        _copies(last, F.col("_plan.rate"), F.col("_offset")).alias("copies"))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:

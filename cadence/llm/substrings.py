@@ -137,20 +137,42 @@ def previous_smaller(values: np.ndarray) -> np.ndarray:
     return found
 
 
+def window_ranks(data: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Rank of the window at every ``start`` among all windows; equal windows have one rank.
+
+    The first eight bytes are one number. Ranks of a width joined in pairs give
+    those of up to twice the width, as in building a suffix array, and take a
+    few bytes per position where the windows themselves would take fifty.
+    """
+    code = np.append(data, np.zeros(WIDTH, np.uint8)).astype(np.uint64)
+    for step in (1, 2, 4):
+        code = code[:-step] << np.uint64(8 * step) | code[step:]
+    width = 8
+    while True:
+        order = np.argsort(code)
+        code = code[order]
+        rank = np.empty(len(code), np.uint32)
+        rank[order] = np.cumsum(np.concatenate([[False], code[1:] != code[:-1]]), dtype=np.uint32)
+        if width == WIDTH:
+            return rank
+        step = min(width, WIDTH - width)
+        width += step
+        left, right = (rank[:-step], rank[step:]) if width < WIDTH else (rank[start], rank[start + step])
+        code = left.astype(np.uint64) << np.uint64(32) | right
+
+
 def earlier_matches(data: np.ndarray, offsets: np.ndarray, doc: np.ndarray) -> np.ndarray:
     """For every window of the texts, whether a text of a smaller ``doc`` has the same window.
 
     Suffixes are sorted to a depth of one window. The previous and the next
     position of a smaller ``doc`` in that order hold the longest earlier
-    match; it spans a window if all suffixes up to there begin with it.
+    match; it spans a window if both have the same rank.
     """
     counts = np.diff(offsets) - WIDTH + 1
     start = np.arange(int(counts.sum())) + np.repeat(offsets[:-1] - np.cumsum(counts) + counts, counts)
-    owner = np.repeat(doc, counts)
-    windows = np.lib.stride_tricks.sliding_window_view(data, WIDTH)[start]
-    order = np.argsort(windows.view(f"S{WIDTH}").ravel(), kind="stable")
-    windows, owner = windows[order], owner[order]
-    run = np.cumsum(np.concatenate([[False], (windows[1:] != windows[:-1]).any(1)]))
+    rank = window_ranks(data, start)
+    order = np.argsort(rank, kind="stable")
+    owner, run = np.repeat(doc, counts)[order], rank[order].astype(np.int64)
     before = previous_smaller(owner)
     after = len(owner) - 1 - previous_smaller(owner[::-1])[::-1]
     padded = np.append(run, -1)
