@@ -55,15 +55,16 @@ def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
     Cuts are made between bytes, so a character that is cut in two goes whole.
     """
-    text = F.when(F.col("n_removed") == 0, F.col("row.text")).otherwise(
-        F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")))
-    cut = remove_repeats(_rows(docs), order="id").withColumn("left", text)
-    cut = cut.filter((F.col("n_removed") == 0) | F.col("left").rlike(WORD))
-    row = F.col("row").withField("text", F.col("left"))
+    others = F.struct(*[F.col(c) for c in docs.columns if c != "text"]).alias("row")
+    whole = F.col("n_removed") == 0
+    cut = remove_repeats(docs.select(others, F.col("doc_id").alias("id"), "text"), order="id")
+    cut = cut.withColumn("left", F.when(whole, F.col("text")).otherwise(
+        F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))))
+    values = {c: F.col(f"row.`{c}`") for c in docs.columns if c != "text"} | {"text": F.col("left")}
     if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.when(F.col("n_removed") == 0, F.col("row.n_chars")).otherwise(
-            F.char_length("left").cast(docs.schema["n_chars"].dataType)))
-    return cut.select(row.alias("row")).select("row.*")
+        values["n_chars"] = F.when(whole, values["n_chars"]).otherwise(
+            F.char_length("left").cast(docs.schema["n_chars"].dataType))
+    return cut.filter(whole | F.col("left").rlike(WORD)).select(*[values[c].alias(c) for c in docs.columns])
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
