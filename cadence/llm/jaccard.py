@@ -170,6 +170,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` whose full sets are similar. Only sets that occur in a pair are moved."""
     pairs = stored(pairs, "close-pairs")
     sets = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "set", "left_semi")
+    sets = sets.dropDuplicates(["set"])  # a repeated row gives its set again
     shared = F.size(F.array_intersect("left", "right"))
     return (pairs.join(sets.select(F.col("set").alias("a"), F.col("items").alias("left")), "a")
             .join(sets.select(F.col("set").alias("b"), F.col("items").alias("right")), "b")
@@ -224,7 +225,7 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
         named.join(members.select("set").distinct(), "set", "left_semi").groupBy("set").agg(
             F.min(F.struct("doc_id", "text_hash")).alias("sample"), F.first("n_shingles").alias("n"),
             F.first("band").alias("band"), F.first("sketches").alias("sketches")), "candidate-sets")
-    sets = stored(_items(rows, candidates).dropDuplicates(["set"]), "shingle-sets")
+    sets = stored(_items(rows, candidates), "shingle-sets")
 
     # Near copies of one text are first linked through one member of theirs, chosen anew for every key.
     traits = candidates.select("set", "n", "band", "sketches")
