@@ -98,12 +98,13 @@ def latest_user_details(log: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ the same results in DuckDB SQL
 
-_ONCE = LISTEN_FIELDS_SQL + """,
+# Listen events counted once however often they were delivered.
+ONCE_SQL = LISTEN_FIELDS_SQL + """,
 firsts AS (SELECT min({'p': "partition", 'o': "offset"}) AS f FROM listen_log WHERE value IS NOT NULL GROUP BY value),
 once AS (SELECT ev.* FROM ev JOIN firsts ON ev."partition" = f.p AND ev."offset" = f.o)
 """
 
-LISTENING_SESSIONS_SQL = _ONCE + """,
+LISTENING_SESSIONS_SQL = ONCE_SQL + """,
 known AS (SELECT *, page = 'NextSong' AS song_page,
                  row_number() OVER (PARTITION BY userId, sessionId
                                     ORDER BY itemInSession DESC NULLS LAST, event_time DESC NULLS LAST,
@@ -115,7 +116,7 @@ SELECT userId, sessionId, min(event_time) AS started_at, max(event_time) AS ende
 FROM known GROUP BY userId, sessionId
 """
 
-WEEKLY_SONG_CHART_SQL = _ONCE + """,
+WEEKLY_SONG_CHART_SQL = ONCE_SQL + """,
 songs AS (SELECT CAST(date_trunc('week', event_time) AS DATE) AS week_start, song, artist, count(*) AS plays,
                  count(DISTINCT nullif(userId, '')) AS listeners
           FROM once WHERE page = 'NextSong' AND event_time IS NOT NULL AND song IS NOT NULL AND artist IS NOT NULL
@@ -126,7 +127,7 @@ FROM ranked r LEFT JOIN ranked p ON p.week_start = r.week_start - 7 AND p.song =
 WHERE r.rank <= 100
 """
 
-SONG_PLAYS_SQL = _ONCE + """,
+SONG_PLAYS_SQL = ONCE_SQL + """,
 known AS (SELECT t.id, t.album_id, al.artist_id, t.milliseconds
           FROM tracks t JOIN albums al ON t.album_id = al.id JOIN artists a ON al.artist_id = a.id)
 SELECT "partition", "offset", event_time AS start_time, CAST(event_time AS DATE) AS play_date, userId, level, location,

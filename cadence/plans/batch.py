@@ -14,12 +14,14 @@ from cadence.functions.messages import (artist_count_message, recommendation_mes
                                         user_count_message)
 from cadence.functions.timefields import iso_utc
 from cadence.operators import events as ev
+from cadence.operators import listeners
 from cadence.operators import listening as lis
 from cadence.operators import metrics as m
 from cadence.operators import recommend as rec
 from cadence.operators import running as run
 from cadence.operators import taste
 from cadence.operators import windows as win
+from cadence.operators.health import stream_health as log_health
 from cadence.operators.lookup import count_lookup, recommendation_lookup
 from cadence.operators.store import as_store_rows, compact_change_log
 from cadence.session import materialize
@@ -309,6 +311,31 @@ def weekly_song_chart(spark, data_dir):
     return lis.weekly_song_chart(read_log(spark, data_dir, "listen_log"))
 
 
+def song_feedback(spark, data_dir):
+    """Plays, thumbs and playlist additions of every song."""
+    return listeners.song_feedback(read_log(spark, data_dir, "listen_log"))
+
+
+def subscription_history(spark, data_dir):
+    """Every listener's spells on one subscription level."""
+    return listeners.subscription_history(read_log(spark, data_dir, "listen_log"))
+
+
+def account_sharing(spark, data_dir):
+    """Listeners who had several sessions open at the same moment."""
+    return listeners.account_sharing(listening_sessions(spark, data_dir))
+
+
+def listener_retention(spark, data_dir):
+    """How many of each day's new listeners came back on each later day."""
+    return listeners.listener_retention(read_log(spark, data_dir, "listen_log"))
+
+
+def stream_health(spark, data_dir):
+    """Volume, copies, resent and unreadable payloads and delays of both event logs by the hour."""
+    return log_health(read_log(spark, data_dir, "listen_log"), read_log(spark, data_dir, "player_log"))
+
+
 # ------------------------------------------------------------------ recommender
 
 def artist_rank(spark, data_dir):

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cadence.session import run_work_dir
 from cadence.sources.catalog import load_catalog
 from cadence.sources.logs import LOG_SCHEMA, after_positions, read_log, save_start_positions
+from cadence.operators.callbacks import song_line
 from cadence.operators.store import compact_change_log
 from cadence.streaming import jobs
 from cadence.streaming.recommender import run_recommender
@@ -35,6 +36,13 @@ def player_event_landing(spark: SparkSession, data_dir: str, work_dir: str | Non
     return jobs.land_player_events(spark, log_source(data_dir, "player_log"), wd)
 
 
+def record_callback(spark: SparkSession, data_dir: str, fn=song_line, table: str = "listen_log",
+                    work_dir: str | None = None) -> DataFrame:
+    """What a user's function returned for every readable record of a log, here a line per song."""
+    wd = run_work_dir(spark, work_dir, "record_callback")
+    return jobs.call_per_record(spark, log_source(data_dir, table), fn, wd)
+
+
 def topic_read(spark: SparkSession, data_dir: str, table: str = "listen_log", start: str = "earliest",
                work_dir: str | None = None) -> DataFrame:
     """Records of a log delivered by a stream reader started at ``start``.

@@ -143,13 +143,15 @@ def topic_preview(log: DataFrame, n: int = 10) -> DataFrame:
 
     Reads only a prefix of the log: the first ``k`` rows are de-duplicated and
     ``k`` grows (x4) only while copies leave fewer than ``n`` distinct records,
-    so a preview of a huge log scans a few rows instead of shuffling all.
+    so a preview of a huge log scans a few rows instead of shuffling all. An
+    unordered limit may pick other rows when it runs again, so the records
+    found are returned as they are.
     """
     k = max(n, 1)
     while True:
-        head = distinct_records(log.limit(k)).limit(n)
-        if head.count() >= n or log.limit(k + 1).count() <= k:
-            return head
+        head = distinct_records(log.limit(k)).limit(n).toArrow()
+        if head.num_rows >= n or log.limit(k + 1).count() <= k:
+            return log.sparkSession.createDataFrame(head, log.schema)
         k *= 4
 
 

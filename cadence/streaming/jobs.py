@@ -31,6 +31,7 @@ from pyspark.sql.types import StructType
 from cadence.operators import events as ev
 from cadence.operators import metrics as m
 from cadence.operators import windows as win
+from cadence.operators.callbacks import apply_per_record
 from cadence.functions.timefields import event_time
 from cadence.session import ship_package
 from cadence.sources.logs import LOG_COLUMNS, LOG_SCHEMA, RECORD_ID, read_log_stream
@@ -180,6 +181,22 @@ def run_records(spark: SparkSession, records: DataFrame, work_dir: str, *, once:
     return spark.read.parquet(f"{work_dir}/table").select(*LOG_COLUMNS)
 
 
+def call_per_record(spark: SparkSession, src: LogSource, fn: Callable[[dict], object], work_dir: str, *,
+                    once: bool = True, dedupe_within: str | None = None) -> DataFrame:
+    """Call ``fn`` on every record's decoded payload; ``partition, offset, result`` of the calls that succeeded.
+
+    A record that is not JSON, or on which ``fn`` raises, is skipped. Run again
+    with the same ``work_dir``, the reader goes on after the last batch it finished.
+    """
+    called = apply_per_record(src.records(spark, dedupe_within), fn, distinct=False)
+    results = called.where(F.col("error").isNull()).select("partition", "offset", "result")
+    writer = (results.writeStream.format("parquet").outputMode("append")
+              .option("path", f"{work_dir}/table")
+              .option("checkpointLocation", f"{work_dir}/checkpoint"))
+    finish((writer.trigger(availableNow=True) if once else writer).start(), once)
+    return spark.read.schema(results.schema).parquet(f"{work_dir}/table")
+
+
 # ------------------------------------------------------------------ aggregates
 
 def _listens(spark: SparkSession, src: LogSource, dedupe_within: str | None, fields: list[str], **options) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from cadence.operators import listening, taste
+from cadence.operators import health, listeners, listening, taste
 from cadence.operators import metrics as m
 from cadence.operators import recommend as rec
 from cadence.operators import store
@@ -49,6 +49,11 @@ STATEMENTS = {
     "pick_store_compaction": store.PICK_STORE_COMPACTION_SQL,
     "listening_sessions": listening.LISTENING_SESSIONS_SQL,
     "weekly_song_chart": listening.WEEKLY_SONG_CHART_SQL,
+    "song_feedback": listeners.SONG_FEEDBACK_SQL,
+    "subscription_history": listeners.SUBSCRIPTION_HISTORY_SQL,
+    "account_sharing": listeners.ACCOUNT_SHARING_SQL,
+    "listener_retention": listeners.LISTENER_RETENTION_SQL,
+    "stream_health": health.STREAM_HEALTH_SQL,
     "similar_artists": taste.SIMILAR_ARTISTS_SQL,
     "revenue_playlist": taste.REVENUE_PLAYLIST_SQL,
     "recommendation_backtest": taste.RECOMMENDATION_BACKTEST_SQL,
