@@ -35,6 +35,8 @@ FIRST_LINKS = (2, 8)
 #: Sets under one key that a task compares with each other, or with another block of the key.
 BLOCK = 1024
 FILTER_BITS = 1 << 25
+#: Sets of up to so many elements enter their sketch whole; beyond, most of its bits would be random.
+WHOLE = 600
 SAMPLED = 256
 
 _ODD = mix(np.arange(1, SHINGLE + 1, dtype=np.uint64)) | np.uint64(1)
@@ -85,7 +87,7 @@ def segment_keys(items: np.ndarray, band: int) -> np.ndarray:
 
 
 def parity_sketch(items: np.ndarray, band: int) -> np.ndarray:
-    """512 parity bits over the set's elements, or over a hash sample of about 256 for large sets."""
+    """512 parity bits over the set's elements, or over a hash sample of up to 256 for sets beyond ``WHOLE``."""
     thin = sampling(band)
     items = items[(items & np.uint64((1 << thin) - 1)) == 0] if thin else items
     bits = np.bincount(((items >> np.uint64(30)) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
@@ -94,7 +96,8 @@ def parity_sketch(items: np.ndarray, band: int) -> np.ndarray:
 
 def sampling(band: int) -> int:
     """Elements enter the sketch of a band with a chance of 2 to minus this."""
-    return max(int(np.ceil(np.log2(_BANDS[band + 1] / SAMPLED))), 0)
+    largest = _BANDS[band + 1]
+    return int(np.ceil(np.log2(largest / SAMPLED))) if largest > WHOLE else 0
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
