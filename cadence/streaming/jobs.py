@@ -103,20 +103,15 @@ def _unseen(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> It
     state.update((np.packbits(seen).tobytes(),))
 
 
-def distinct_stream(log: DataFrame, dedupe_within: str | None = None, compact: bool = True,
-                    mode: str = "append") -> DataFrame:
+def distinct_stream(log: DataFrame, dedupe_within: str | None = None, mode: str = "append") -> DataFrame:
     """Drop rows of records already seen by the stream; ``log`` needs the columns that name a record.
 
     ``mode`` is the query's output mode if no aggregate follows. The state holds one bit per offset, in one row per block of
-    ``SEEN_BLOCK`` offsets of a topic partition. With ``compact=False`` it
-    holds one row per record instead, for queries with a Python state function
-    of their own.
+    ``SEEN_BLOCK`` offsets of a topic partition.
     """
     if dedupe_within:
         return (log.withWatermark("timestamp", dedupe_within)
                 .dropDuplicatesWithinWatermark(RECORD_ID))
-    if not compact:
-        return log.dropDuplicates(RECORD_ID)
     ship_package(log.sparkSession)
     blocks = log.select("*", F.expr(f"offset div {SEEN_BLOCK}").alias("block"))
     return blocks.groupBy("topic", "partition", "block").applyInPandasWithState(

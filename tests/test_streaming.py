@@ -2,6 +2,8 @@ import datetime as dt
 import json
 import os
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +15,7 @@ from cadence.operators.store import compact_change_log
 from cadence.plans import batch
 from cadence.sources.catalog import load_catalog
 from cadence.sources.logs import read_log
-from cadence.streaming import jobs
+from cadence.streaming import jobs, recommender
 from cadence.streaming.recommender import run_recommender
 
 
@@ -248,3 +250,63 @@ def test_batch_table_commits_retries_and_compaction(spark, scratch):
     table.write(spark.createDataFrame([("c", 4)], schema), 2)
     assert table.appended().agg(F.min("batch_id")).first()[0] == 1
     assert sorted(map(tuple, table.latest_per_key(["user_id"]).collect())) == [("a", 3), ("b", 2), ("c", 4)]
+
+
+class _Entries(dict):
+    """State of one user in memory, noting which entries are written."""
+
+    def __init__(self):
+        super().__init__()
+        self.written = []
+
+    def exists(self):
+        return () in self
+
+    def update(self, value):
+        self[()] = value
+
+    def get(self, key=()):
+        return self[key]
+
+    def updateValue(self, key, value):
+        self.written.append(key)
+        self[key] = value
+
+    def getValue(self, key):
+        return self[key] if key in self else None
+
+    def containsKey(self, key):
+        return key in self
+
+    def iterator(self):
+        return iter(list(self.items()))
+
+
+def test_picks_write_only_changed_entries(monkeypatch):
+    kept = {}
+
+    class Handle:
+        def getMapState(self, name, *schemas):
+            return kept.setdefault(name, _Entries())
+
+        getValueState = getMapState
+
+    # Actions made up for the test: (offset, artist, track, score).
+    def send(*actions):
+        rows = pd.DataFrame([("t", 0, *a) for a in actions],
+                            columns=["topic", "partition", "offset", "artist_name", "track_id", "action_score"])
+        for entries in kept.values():
+            entries.written.clear()
+        return [tuple(r) for out in picks.handleInputRows(("u",), iter([rows]), None) for r in out.to_numpy()]
+
+    offers = {"a": np.array([1, 2, 3]), "b": np.array([7, 8])}
+    monkeypatch.setattr(recommender, "read_offers", lambda folder: offers)
+    picks = recommender.UserPicks("offers", drop_copies=True, min_count=2)
+    picks.init(Handle())
+    assert send((0, "a", 1, 2), (1, "b", None, 1)) == [("u", 2, 2, "a", 2)]
+    assert send((1, "b", None, 1), (0, "a", 1, 2)) == []  # copies
+    assert send((40_000, "b", 7, 3), (40_000, "b", 7, 3)) == [("u", 3, 8, "b", 4)]
+    assert kept["artists"].written == [("b",)] and kept["tracks"].written == [(7,)]
+    assert kept["records"].written == [("t", 0, 1)]
+    offers["b"] = np.array([7])  # the catalog no longer has track 8
+    assert send((40_001, None, None, 0)) == [("u", 4, 2, "a", 2)]
