@@ -133,17 +133,22 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     equal payloads of at least ``LEAST_SHARED`` bytes, the one with the
     smallest page_id keeps the payload and the others refer to it; rows that
     repeat that id keep it too. Null ids come last and are referred to by
-    nobody. ``folder`` must be reachable from every executor. Each task writes
+    nobody. Texts of any length are stored whole; other columns are not read.
+    ``folder`` must be reachable from every executor. Each task writes
     files of its own name; files of failed attempts are not in the index.
     """
     body = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", body.alias("payload")).withColumn("digest", F.sha2("payload", 256))
-    shared = (rows.filter(F.octet_length("payload") >= LEAST_SHARED).groupBy("digest")
-              .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n"))
-    revisit = F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
-    rows = rows.join(shared, "digest", "left").select(
-        "page_id", "url", "digest", F.when(~revisit, F.col("payload")).alias("payload"),
-        F.when(revisit, F.col("first")).alias("refers_to"))
+    # Only ids and digests of copies meet; payloads move by page, or stay where they are if the revisits are few.
+    shared = stored(rows.filter(F.octet_length("payload") >= LEAST_SHARED).select("page_id", "digest"), "warc-digests")
+    first = shared.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1")
+    revisits = stored(shared.join(first.drop("n"), "digest").filter("refers_to is not null and not page_id <=> refers_to")
+                      .select(F.col("page_id").alias("copy_id"), F.col("digest").alias("copy_digest"), "refers_to")
+                      .distinct(), "warc-revisits")
+    rows = (rows.join(revisits, F.col("page_id").eqNullSafe(F.col("copy_id")) & (F.col("digest") == F.col("copy_digest")),
+                      "left")
+            .select("page_id", "url", "digest", F.when(F.col("refers_to").isNull(), F.col("payload")).alias("payload"),
+                    "refers_to"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(folder)
