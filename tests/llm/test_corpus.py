@@ -204,8 +204,9 @@ def test_archives_round_trip(spark, scratch):
         assert fields["WARC-Record-ID"] == f"<urn:x-page:{entry.page_id}>" and payload == html[entry.page_id]
 
 
-def test_neighbours_recall(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "CANDIDATE_BLOCK", 700)  # so that queries visit some of several groups
+@pytest.mark.parametrize("block", [100, 8192])
+def test_neighbours_recall(spark, monkeypatch, block):
+    monkeypatch.setattr(neighbours, "CANDIDATE_BLOCK", block)
     rng = np.random.default_rng(3)
     vectors = (rng.normal(size=(12, 16))[rng.integers(0, 12, 3000)] + 0.7 * rng.normal(size=(3000, 16))).astype(np.float32)
     vectors[100:130] = vectors[100]
