@@ -44,7 +44,7 @@ from cadence.operators.recommend import ranked_catalog
 from cadence.session import new_work_dir, ship_package
 from cadence.sources.logs import RECORD_ID
 from cadence.streaming.jobs import (METRICS, SEEN_BLOCK, LogSource, finish, player_events, start_aggregate,
-                                    use_rocksdb_state)
+                                    rocksdb_state)
 from cadence.streaming.sinks import BatchTable
 
 MAX_CATALOG_TRACKS = 5_000_000  # largest catalog that every Python worker holds
@@ -233,7 +233,6 @@ def start_recommender(spark: SparkSession, player: LogSource, catalog: DataFrame
         raise ValueError(f"the catalog has {tracks} tracks; at most {max_catalog_tracks} can be sent to every executor")
     offers = new_work_dir(spark, "offers")
     write_offers(catalog, offers)
-    use_rocksdb_state(spark)
     picks = known.groupBy("user_id").transformWithStateInPandas(
         UserPicks(offers, not (dedupe_within or player.unique_records)), _PICK, "append", "None")
 
@@ -247,7 +246,8 @@ def start_recommender(spark: SparkSession, player: LogSource, catalog: DataFrame
     writer = (picks.writeStream.outputMode("append")
               .foreachBatch(upsert)
               .queryName("recommender").option("checkpointLocation", f"{work_dir}/checkpoint"))
-    queries = [(writer.trigger(availableNow=True) if once else writer).start()]
+    with rocksdb_state(spark):
+        queries = [(writer.trigger(availableNow=True) if once else writer).start()]
 
     # The three metric tables are separate queries over the same log, started
     # together with the recommender and re-published in complete mode.
