@@ -1,8 +1,8 @@
 """Streaming jobs over the stored logs, run to completion on what is available.
 
-Each job reads ``<data_dir>/<log>.parquet`` as a stream (the folder is the
-stream source, the file name its filter) and keeps its checkpoint and output
-under a fresh folder below the session's checkpoint root (or ``work_dir``).
+Each job reads ``<data_dir>/<log>.parquet``, a file or a folder of files, as a
+stream and keeps its checkpoint and output under a fresh folder below the
+session's checkpoint root (or ``work_dir``).
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from cadence.streaming.recommender import run_recommender
 
 
 def log_source(data_dir: str, table: str, **kw) -> jobs.LogSource:
-    """Stream source over the files of ``table`` (``<table>.parquet``, or a glob) in ``data_dir``."""
+    """Stream source over ``table`` (``<table>.parquet``, or a glob) in ``data_dir``."""
     pattern = table if any(ch in table for ch in "*?[") else f"{table}.parquet"
     return jobs.LogSource(source=data_dir, table=pattern, **kw)
 

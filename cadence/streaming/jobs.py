@@ -47,7 +47,7 @@ class LogSource:
     """Where a stream reads a record log from.
 
     ``source`` is a folder of landed log files (``fmt`` their format and
-    ``table`` a file-name glob) or, with ``fmt="kafka"``, the broker endpoint
+    ``table`` a name or glob of files or folders in it) or, with ``fmt="kafka"``, the broker endpoint
     with ``table`` the topic and ``options`` the client settings.
     """
     source: str
@@ -158,7 +158,7 @@ def land_listen_events(spark: SparkSession, src: LogSource, work_dir: str, *,
               .option("path", f"{work_dir}/table")
               .option("checkpointLocation", f"{work_dir}/checkpoint"))
     finish((writer.trigger(availableNow=True) if once else writer).start(), once)
-    return spark.read.parquet(f"{work_dir}/table")
+    return spark.read.schema(parsed.schema).parquet(f"{work_dir}/table")
 
 
 def land_player_events(spark: SparkSession, src: LogSource, work_dir: str, *,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cadence.operators import events as ev
 from cadence.operators import recommend as rec
 from cadence.operators.store import compact_change_log
-from cadence.plans import batch
+from cadence.plans import batch, streams
 from cadence.sources.catalog import load_catalog
 from cadence.sources.logs import read_log
 from cadence.streaming import jobs, recommender
@@ -52,6 +52,23 @@ def test_landing_survives_restarts(spark, sf01, scratch):
     assert _rows(landed, cols) == _rows(want, cols)
 
 
+def test_logs_stored_as_folders_are_read_whole(spark, sf001, scratch):
+    for log in ("listen_log", "player_log"):
+        for name, chunk in _split(f"{sf001}/{log}.parquet", f"{scratch}/{log}.parquet", 3, repeat_first=5):
+            pq.write_table(chunk, name)
+    place = ["partition", "offset"]
+    for job in (streams.listen_event_landing,
+                streams.location_counts):
+        cols = ["location", "count"] if job is streams.location_counts else place
+        found, want = (_rows(job(spark, folder), cols) for folder in (scratch, sf001))
+        assert found == want and found, job.__name__
+
+
+def test_an_empty_log_lands_as_an_empty_table(spark, scratch):
+    os.makedirs(f"{scratch}/listen_log.parquet")
+    assert streams.listen_event_landing(spark, scratch).count() == 0
+
+
 def test_copies_are_dropped_across_triggers_and_restarts(spark, scratch):
     edge = jobs.SEEN_BLOCK
     # Record ids made up for the test: copies in one file, in later files and on both sides of a block's edge.
