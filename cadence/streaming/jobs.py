@@ -436,5 +436,5 @@ def quarantine_malformed(spark: SparkSession, sources: list[LogSource], work_dir
                .option("path", f"{work_dir}/table-{i}")
                .option("checkpointLocation", f"{work_dir}/checkpoint-{i}")
                .trigger(availableNow=True).start(), True)
-        out = out.unionByName(spark.read.parquet(f"{work_dir}/table-{i}"))
+        out = out.unionByName(spark.read.schema(bad.schema).parquet(f"{work_dir}/table-{i}"))
     return out

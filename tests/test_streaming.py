@@ -58,7 +58,7 @@ def test_logs_stored_as_folders_are_read_whole(spark, sf001, scratch):
             pq.write_table(chunk, name)
     place = ["partition", "offset"]
     for job in (streams.listen_event_landing,
-                streams.location_counts):
+                streams.malformed_quarantine, streams.location_counts):
         cols = ["location", "count"] if job is streams.location_counts else place
         found, want = (_rows(job(spark, folder), cols) for folder in (scratch, sf001))
         assert found == want and found, job.__name__
