@@ -170,7 +170,7 @@ def land_player_events(spark: SparkSession, src: LogSource, work_dir: str, *,
               .option("path", f"{work_dir}/table")
               .option("checkpointLocation", f"{work_dir}/checkpoint"))
     finish((writer.trigger(availableNow=True) if once else writer).start(), once)
-    return spark.read.parquet(f"{work_dir}/table")
+    return spark.read.schema(scored.schema).parquet(f"{work_dir}/table")
 
 
 def read_records(spark: SparkSession, src: LogSource, work_dir: str, *, once: bool = True,
