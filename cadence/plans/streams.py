@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cadence.session import run_work_dir
 from cadence.sources.catalog import load_catalog
-from cadence.sources.logs import LOG_SCHEMA, after_positions, read_log, save_start_positions
+from cadence.sources.logs import LOG_SCHEMA, after_positions, log_paths, read_log, save_start_positions
 from cadence.operators.callbacks import song_line
 from cadence.operators.store import compact_change_log
 from cadence.streaming import jobs
@@ -53,7 +53,7 @@ def topic_read(spark: SparkSession, data_dir: str, table: str = "listen_log", st
     wd = run_work_dir(spark, work_dir, "topic_read")
     src = log_source(data_dir, table)
     if start == "latest":
-        current = spark.read.schema(LOG_SCHEMA).option("pathGlobFilter", src.table).parquet(data_dir)
+        current = spark.read.schema(LOG_SCHEMA).parquet(log_paths(src.source, src.table))
         positions = save_start_positions(spark, current, f"{wd}/start_positions")
         stream = after_positions(src.records(spark), positions)
         return jobs.run_records(spark, stream, wd)

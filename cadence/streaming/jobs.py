@@ -186,7 +186,7 @@ def run_records(spark: SparkSession, records: DataFrame, work_dir: str, *, once:
               .option("path", f"{work_dir}/table")
               .option("checkpointLocation", f"{work_dir}/checkpoint"))
     finish((writer.trigger(availableNow=True) if once else writer).start(), once)
-    return spark.read.parquet(f"{work_dir}/table").select(*LOG_COLUMNS)
+    return spark.read.schema(stream.schema).parquet(f"{work_dir}/table")
 
 
 def call_per_record(spark: SparkSession, src: LogSource, fn: Callable[[dict], object], work_dir: str, *,

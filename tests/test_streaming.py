@@ -57,11 +57,12 @@ def test_logs_stored_as_folders_are_read_whole(spark, sf001, scratch):
         for name, chunk in _split(f"{sf001}/{log}.parquet", f"{scratch}/{log}.parquet", 3, repeat_first=5):
             pq.write_table(chunk, name)
     place = ["partition", "offset"]
-    for job in (streams.listen_event_landing, streams.player_event_landing,
+    for job in (streams.topic_read, streams.listen_event_landing, streams.player_event_landing,
                 streams.malformed_quarantine, streams.location_counts):
         cols = ["location", "count"] if job is streams.location_counts else place
         found, want = (_rows(job(spark, folder), cols) for folder in (scratch, sf001))
         assert found == want and found, job.__name__
+    assert streams.topic_read(spark, scratch, start="latest").count() == 0
 
 
 def test_an_empty_log_lands_as_an_empty_table(spark, scratch):
