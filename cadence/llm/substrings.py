@@ -6,8 +6,9 @@ longest earlier match of a position. One suffix array over a corpus fits no
 machine, so equal strings are brought together first. Every 50-byte window has
 an anchor, its 16-byte sequence of smallest hash. Windows in a row with one
 anchor form a stretch, and only stretches with a common anchor can share a
-window. Copies of a whole stretch count once; the suffix arrays are built over
-the different stretches of each anchor.
+window. Copies of a whole stretch count once. A window has at least 17 bytes
+before or after its anchor, so stretches that share one also share those bytes
+there; the suffix arrays are built over the different stretches that do.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from cadence.llm.texts import column_bytes, mix, pieces
 from cadence.session import new_work_dir
 
 WIDTH, GRAM = 50, 16
+SIDE = (WIDTH - GRAM) // 2  # bytes that every window has before its anchor or after it
 CHUNK = 1 << 18
 BLOCK_BYTES = 4 << 20
 LAST = np.iinfo(np.int64).max
@@ -45,9 +47,11 @@ def _doubled(x: np.ndarray, width: int, join) -> np.ndarray:
     return x
 
 
-def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """First window, number of windows, anchor hash and content hash of every stretch in the texts.
+def stretches(data: np.ndarray, offsets: np.ndarray, with_sides: bool = False) -> tuple[np.ndarray, ...]:
+    """First window, number of windows, anchor hash, content hash and side hashes of every stretch in the texts.
 
+    The two side hashes are those of the anchor with ``SIDE`` bytes before and
+    after it, 0 where the stretch has fewer, and all 0 unless ``with_sides``.
     Long texts are read in chunks; a stretch that a chunk border cuts is two stretches.
     """
     out = []
@@ -73,19 +77,27 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         content = length.astype(np.uint64)
         for k in range(7):
             content = content + code[first + k * (length - GRAM) // 6] * _ODD[k]
-        out.append((first + at, count, mix(code[anchor[first]]), mix(content)))
+        place = anchor[first]
+        sides = np.zeros((len(first), 2), np.uint32)
+        for k, begin in enumerate((place - SIDE, place) if with_sides else ()):  # three grams cover anchor and side
+            inside = (begin >= first) & (begin + SIDE + GRAM <= first + length)
+            begin = begin[inside]
+            side = sum(code[begin + step] * odd for step, odd in zip((0, GRAM, SIDE), _ODD))
+            sides[inside, k] = np.maximum(mix(side) >> np.uint64(32), np.uint64(1))
+        out.append((first + at, count, mix(code[place]), mix(content), sides))
     return tuple(np.concatenate(x) for x in zip(*out, strict=True)) if out else (
-        np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64))
+        np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64),
+        np.zeros((0, 2), np.uint32))
 
 
 class Block:
     """Texts of one stored block with their distinct stretches, in an order that depends on the content alone."""
 
-    def __init__(self, payload: bytes, ranges: int, text: str, order: str):
+    def __init__(self, payload: bytes, ranges: int, text: str, order: str, with_sides: bool = False):
         self.rows = pa.ipc.open_stream(payload).read_next_batch()
         self.data, self.offsets = column_bytes(self.rows.column(self.rows.schema.get_field_index(text)))
         ids = self.rows.column(self.rows.schema.get_field_index(order)).fill_null(LAST).to_numpy()
-        self.first, self.count, anchor, content = stretches(self.data, self.offsets)
+        self.first, self.count, anchor, content, sides = stretches(self.data, self.offsets, with_sides)
         doc = ids[np.searchsorted(self.offsets, self.first, side="right") - 1]
         group = (anchor % np.uint64(ranges) << np.uint64(32)) | (anchor >> np.uint64(32))
         place = np.lexsort((doc, content, group))
@@ -96,7 +108,7 @@ class Block:
         self.item[place] = np.cumsum(new) - 1
         self.sample = place[new]
         self.anchor = (group[new] & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-        self.content, self.doc = content[new], doc[new]
+        self.content, self.doc, self.sides = content[new], doc[new], sides[self.sample]
         self.range = (group[new] >> np.uint64(32)).astype(np.int64)
         self.parts = np.flatnonzero(np.diff(self.range, prepend=-1, append=-1))
 
@@ -110,19 +122,27 @@ class Block:
 FREE, COPIED, COMPARED = 0, 1, 2
 
 
+def _repeated(anchor: np.ndarray, side: np.ndarray) -> np.ndarray:
+    """Which of the different stretches have a side in common with another one of their anchor."""
+    key = anchor.astype(np.uint64) << np.uint64(32) | side
+    _, which, count = np.unique(key, return_inverse=True, return_counts=True)
+    return (side > 0) & (count[which] > 1)
+
+
 def _judge(group: pd.DataFrame) -> pd.DataFrame:
     """State of every stretch of an anchor range, for each block it came from."""
-    anchor, content, doc = (np.concatenate([np.frombuffer(x, t) for x in group[c]]) for c, t in (
-        ("anchor", np.uint32), ("content", np.uint64), ("doc", np.int64)))
+    anchor, content, doc, sides = (np.concatenate([np.frombuffer(x, t) for x in group[c]]) for c, t in (
+        ("anchor", np.uint32), ("content", np.uint64), ("doc", np.int64), ("sides", np.uint32)))
     order = np.lexsort((doc, content, anchor))
     anchor, content, doc = anchor[order], content[order], doc[order]
     other = np.concatenate([[True], anchor[1:] != anchor[:-1]])
     new = np.concatenate([[True], content[1:] != content[:-1]]) | other
     first = np.flatnonzero(new)
     earliest = doc[first][np.cumsum(new) - 1]
-    kinds = np.add.reduceat(new, np.flatnonzero(other))[np.cumsum(other) - 1]
+    before, after = sides.reshape(-1, 2)[order[first]].T
+    alike = _repeated(anchor[first], before) | _repeated(anchor[first], after)
     state = np.empty(len(order), np.uint8)
-    state[order] = np.where(earliest < doc, COPIED, np.where(kinds > 1, COMPARED, FREE))
+    state[order] = np.where(earliest < doc, COPIED, np.where(alike[np.cumsum(new) - 1], COMPARED, FREE))
     cuts = np.cumsum([len(x) // 4 for x in group["anchor"]])
     return pd.DataFrame({"block": group["block"], "range": group["range"],
                          "state": [x.tobytes() for x in np.split(state, cuts[:-1])]})
@@ -238,15 +258,15 @@ def remove_repeats(docs: DataFrame, text: str = "text", order: str = "doc_id") -
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, payload in zip(*batch.columns, strict=True):
-                block = Block(payload.as_py(), ranges, text, order)
-                rows = [(r, number.as_py(), *(x[s].tobytes() for x in (block.anchor, block.content, block.doc)))
+                block = Block(payload.as_py(), ranges, text, order, with_sides=True)
+                rows = [(r, number.as_py(), *(x[s].tobytes() for x in (block.anchor, block.content, block.doc, block.sides)))
                         for r, s in block.slices()]
                 if rows:
                     yield pa.RecordBatch.from_pylist(
-                        [dict(zip(("range", "block", "anchor", "content", "doc"), x, strict=True)) for x in rows])
+                        [dict(zip(("range", "block", "anchor", "content", "doc", "sides"), x, strict=True)) for x in rows])
 
     states = _flat(stored(
-        blocks.mapInArrow(describe, "range long, block long, anchor binary, content binary, doc binary")
+        blocks.mapInArrow(describe, "range long, block long, anchor binary, content binary, doc binary, sides binary")
         .groupBy("range").applyInPandas(_judge, "block long, range long, state binary"), "stretch-states"), "state")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

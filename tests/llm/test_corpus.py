@@ -9,6 +9,8 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -82,6 +84,20 @@ def test_repeats_equal_brute_force(docs):
     assert sorted((2 ** 63 if r[0] is None else r[0], *r[1:4], bytes(r[4])) for r in got) == sorted(expected)
 
 
+def test_a_common_phrase_alone_needs_no_comparison():
+    rng = random.Random(5)
+    noise = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=80))
+    rows = pa.record_batch({"doc_id": range(100), "text": [f"{noise()} a phrase in every text {noise()}" for _ in range(100)]})
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as writer:
+        writer.write_batch(rows)
+    block = substrings.Block(sink.getvalue().to_pybytes(), 1, "text", "doc_id", with_sides=True)
+    assert np.unique(block.anchor, return_counts=True)[1].max() > 20  # the phrase brings many texts together
+    judged = substrings._judge(pd.DataFrame([{
+        "block": 0, "range": 0, **{c: getattr(block, c).tobytes() for c in ("anchor", "content", "doc", "sides")}}]))
+    assert set(judged["state"][0]) == {substrings.FREE}
+
+
 def test_benchmark_items_are_found_with_changed_words(spark):
     rng = random.Random(8)
     items = [prose(rng, words=30) for _ in range(12)]
