@@ -48,10 +48,14 @@ def signatures(word: Column) -> Column:
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """Pairs of ``words`` (``word``, ``n``) exactly one inserted, deleted or replaced letter apart, in both directions."""
+    """Pairs of ``words`` (``word``, ``n``) exactly one inserted, deleted or replaced letter apart, in both directions.
+
+    A word has many signatures, so a small table of words can mean a very large
+    one of signatures; joins are told not to send it through the driver.
+    """
     marked = words.select("word", "n", F.explode(signatures(F.col("word"))).alias("signature"))
     side = lambda x: marked.select("signature", F.col("word").alias(f"word_{x}"), F.col("n").alias(f"n_{x}"))
-    pairs = (side("a").join(side("b"), "signature")
+    pairs = (side("a").join(side("b").hint("merge"), "signature")
              .filter((F.col("word_a") < F.col("word_b")) & (F.levenshtein("word_a", "word_b", 1) == 1))
              .select("word_a", "n_a", "word_b", "n_b").distinct())
     return pairs.select(F.explode(F.array(*[
@@ -64,7 +68,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     roots = stored(forms.select("word", F.col("form").alias("root")), "spelling-roots")
     while True:
         ahead = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = stored(roots.join(ahead, "root", "left").select("word", F.coalesce("next", "root").alias("root"),
+        moved = stored(roots.join(ahead.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"),
                                                                  F.col("next").isNotNull().alias("moved")), "spelling-roots")
         if moved.filter("moved").isEmpty():
             return moved.select("word", "root")
@@ -92,8 +96,8 @@ def spelling_variants(docs: DataFrame, text: str = "text", min_length: int = MIN
     near = near_words(words).groupBy("word").agg(
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("rank"), "near")).alias("best"))
     often = -F.col("best.rank") >= 2 * F.col("n")
-    judged = stored(words.join(near, "word", "left").select(
+    judged = stored(words.join(near.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(often, F.col("best.near")).alias("form"),
         F.when(often, -F.col("best.rank")).alias("form_n")), "spelling-forms")
-    return judged.join(_roots(judged.filter("form is not null")), "word", "left").select(
+    return judged.join(_roots(judged.filter("form is not null")).hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from cadence.llm import near_vectors, spelling, turn_trie
+from cadence.llm.storage import stored
 
 
 def components(n, links):
@@ -119,3 +120,8 @@ def test_spelling_variants_equal_brute_force(spark):
     data = spark.createDataFrame([(t, "clash") for t in texts], "text string, word string")
     assert sorted(map(tuple, spelling.spelling_variants(data).collect()), key=str) == variants_of(texts)
     assert spelling.spelling_variants(data.limit(0)).count() == 0
+
+
+def test_signatures_of_words_stay_off_the_driver(spark):
+    words = stored(spark.createDataFrame([("chain", 9), ("chains", 3)], "word string, n long"), "words")
+    assert "Broadcast" not in spelling.near_words(words)._jdf.queryExecution().executedPlan().toString()
