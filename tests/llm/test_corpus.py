@@ -242,6 +242,18 @@ def test_neighbours_recall(spark, monkeypatch, block):
     assert few.count() == 3 and neighbours.nearest_neighbours(table.limit(0), table).count() == 0
 
 
+def test_neighbours_of_queries_unlike_the_table_are_found(spark):
+    rng = np.random.default_rng(8)
+    vectors = (rng.normal(size=(30, 32))[rng.integers(0, 30, 6000)] + 0.3 * rng.normal(size=(6000, 32))).astype(np.float32)
+    vectors[::20] = rng.normal(size=(300, 32))
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest_neighbours(table, table.filter("vec_id % 20 = 0"), k=10, sample=1024).toPandas()
+    score = vectors[::20].astype(float) @ vectors.T.astype(float)
+    score[np.arange(300), np.arange(0, 6000, 20)] = -np.inf
+    best = {(20 * q, k) for q, row in enumerate(np.argsort(-score, 1)[:, :10]) for k in row}
+    assert len(best & set(zip(found["query_id"], found["vec_id"]))) / len(best) > 0.9
+
+
 def test_pipeline_stages_accept_odd_rows(spark, docs, sf001):
     rows = docs
     for name, stage in corpus_pipeline.STAGES:
