@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cadence.functions.timefields import event_time
 from cadence.operators.events import first_deliveries, known_user_filter
 from cadence.operators.metrics import LISTEN_FIELDS_SQL
+from cadence.session import materialize
 
 SONG_PAGE = "NextSong"  # page of an event that is a song play
 CHART_LENGTH = 100
@@ -57,14 +58,17 @@ def weekly_song_chart(log: DataFrame, length: int = CHART_LENGTH) -> DataFrame:
     """Songs with rank ``length`` or better in their week, and their rank in the week before.
 
     A rank depends only on how many songs had how many plays, so it comes from
-    a histogram per week and no task has to sort a week's songs.
+    a histogram per week and no task has to sort a week's songs. The songs'
+    plays are kept once counted, as the log would otherwise be parsed for every
+    use of them.
     """
     plays = first_deliveries(log, ["ts", "page", "song", "artist", "userId"]).where(
         (F.col("page") == SONG_PAGE) & F.col("ts").isNotNull() & F.col("song").isNotNull() & F.col("artist").isNotNull())
     key = ["week_start", "song", "artist"]
-    songs = (plays.groupBy(week_start(F.col("ts")).alias("week_start"), "song", "artist", "userId")
-             .agg(F.count("*").alias("plays")).groupBy(*key)
-             .agg(F.sum("plays").alias("plays"), F.count(F.when(F.col("userId") != "", 1)).alias("listeners")))
+    songs = materialize(
+        plays.groupBy(week_start(F.col("ts")).alias("week_start"), "song", "artist", "userId")
+        .agg(F.count("*").alias("plays")).groupBy(*key)
+        .agg(F.sum("plays").alias("plays"), F.count(F.when(F.col("userId") != "", 1)).alias("listeners")))
     more = Window.partitionBy("week_start").orderBy(F.desc("plays")).rowsBetween(Window.unboundedPreceding, -1)
     ranks = (songs.groupBy("week_start", "plays").agg(F.count("*").alias("songs"))
              .select("week_start", "plays", (F.coalesce(F.sum("songs").over(more), F.lit(0)) + 1).cast("int").alias("rank")))

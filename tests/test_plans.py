@@ -38,3 +38,7 @@ def test_history_fold_is_the_only_python_step(spark, sf001):
     plan = _plan(batch.recommend_history(spark, sf001))
     assert plan.count("FlatMapGroupsInPandas") == 1
     assert "BatchEvalPython" not in plan
+
+
+def test_the_chart_does_not_parse_the_log_again(spark, sf001):
+    assert "FileScan" not in _plan(batch.weekly_song_chart(spark, sf001))
