@@ -117,6 +117,18 @@ def test_artist_rank_and_candidates(spark, sf001):
     assert u == {p for p in c if p not in seen}
 
 
+def test_unseen_candidates_are_not_moved_once_listed(spark, sf001, capsys):
+    uev = rec.user_events(parse_player_events(read_log(spark, sf001, "player_log")))
+    cat = load_catalog(spark, sf001)
+    unseen = rec.unseen_tracks(uev, cat, part=3)
+    assert sorted(unseen.collect()) == sorted(rec.candidate_tracks(uev, cat).join(
+        uev.select("user_id", "track_id"), ["user_id", "track_id"], "left_anti").select(unseen.columns).collect())
+    capsys.readouterr()
+    rec.unseen_tracks(uev, cat).explain()
+    last_join = next(line for line in capsys.readouterr().out.splitlines() if "Join" in line or "Exchange" in line)
+    assert "Inner" in last_join and "part" in last_join
+
+
 def test_artist_tracks_by_price(spark, sf01):
     cat = load_catalog(spark, sf01)
     got = {r["artist_name"]: r["track_id"] for r in rec.artist_tracks_by_price(cat).collect()}
