@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.prices import price_cents
 from cadence.operators.metrics import MIN_INTERACTIONS, PLAYER_EVENTS_SQL
-from cadence.operators.recommend import _history_sql
+from cadence.operators.recommend import PART, _history_sql
 from cadence.session import materialize
 
 LIST_LENGTH = 10      # entries per artist or user
@@ -71,50 +71,62 @@ def similar_artists(events: DataFrame, length: int = LIST_LENGTH, block: int = B
 # ------------------------------------------------------------------ playlist by expected revenue
 
 def revenue_playlist(events: DataFrame, catalog: DataFrame, length: int = LIST_LENGTH,
-                     recent: int = RECENT_EVENTS, min_count: int = MIN_INTERACTIONS) -> DataFrame:
+                     recent: int = RECENT_EVENTS, min_count: int = MIN_INTERACTIONS, part: int = PART) -> DataFrame:
     """Each user's ``length`` unseen tracks with the highest expected revenue.
 
     ``events`` are a user's scored events numbered ``n`` with ``album_title``.
     Expected revenue is the price times the preference for the artist plus that
     for the album, a user's ``recent`` last events counting double. Tracks of
     albums without events of their own differ in price only, so per user and
-    artist no more of the dearest are looked at than can be needed; user-track
-    pairs are never listed in full.
+    artist no more of the dearest are looked at than can be needed. What a user
+    has met and which albums count is gathered beforehand for every ``part``
+    tracks of an artist, so offers are settled where they arise, and only
+    their numbers are moved to be ranked.
     """
+    pair = ["user_id", "artist_name"]
     totals = events.groupBy("user_id").agg(F.count("*").alias("events")).where(F.col("events") >= min_count)
     weight = F.when(F.col("n") > F.col("events") - recent, 2).otherwise(1)
     albums = materialize(
         events.join(totals, "user_id").where(F.col("artist_name").isNotNull())
-        .groupBy("user_id", "artist_name", "album_title")
-        .agg(F.sum(F.col("action_score") * weight).alias("album_score")))
-    artists = albums.groupBy("user_id", "artist_name").agg(F.sum("album_score").alias("artist_score"))
+        .groupBy(*pair, "album_title").agg(F.sum(F.col("action_score") * weight).alias("album_score"))
+        .withColumn("artist_score", F.sum("album_score").over(Window.partitionBy(*pair))))
     seen = events.where(F.col("track_id").isNotNull()).select("user_id", "track_id").distinct()
 
     cents = F.coalesce(price_cents(F.col("unit_price")), F.lit(0))
     price = Window.partitionBy("artist_name").orderBy(F.desc("cents"), "track_id")
     tracks = materialize(catalog.where(F.col("artist_name").isNotNull()).withColumn("cents", cents)
-                         .withColumn("place", F.row_number().over(price)))
-
-    # Tracks of albums that the user has acted on, each with the album's score on top.
-    known = (albums.where(F.col("album_title").isNotNull())
-             .join(tracks, ["artist_name", "album_title"]).join(artists, ["user_id", "artist_name"])
-             .withColumn("preference", F.col("artist_score") + F.col("album_score")))
-    # Of the artist's other tracks, as many of the dearest as can't all be seen or on those albums.
-    met = seen.join(tracks.select("artist_name", "track_id"), "track_id").groupBy("user_id", "artist_name").agg(
-        F.count("*").alias("met"))
-    listed = known.groupBy("user_id", "artist_name").agg(F.count("*").alias("listed"))
-    enough = F.lit(length) + F.coalesce("met", F.lit(0)) + F.coalesce("listed", F.lit(0))
-    other = (artists.where(F.col("artist_score") > 0)
-             .join(met, ["user_id", "artist_name"], "left").join(listed, ["user_id", "artist_name"], "left")
-             .select("user_id", "artist_name", F.col("artist_score").alias("preference"), enough.alias("enough"))
-             .join(tracks, "artist_name").where(F.col("place") <= F.col("enough"))
-             .join(albums.select("user_id", "artist_name", "album_title"), ["user_id", "artist_name", "album_title"], "left_anti"))
-    columns = ["user_id", "track_id", "track_name", "artist_name", "album_title", "cents", "preference"]
-    offers = (known.select(columns).union(other.select(columns)).where(F.col("preference") > 0)
-              .join(seen, ["user_id", "track_id"], "left_anti")
-              .withColumn("revenue", F.col("preference") * F.col("cents")))
+                         .withColumn("place", F.row_number().over(price))
+                         .withColumn("part", F.floor((F.col("place") - 1) / part)))
+
+    # Per part of an artist's tracks: those the user has met, and the albums that the user has acted on.
+    met = seen.join(tracks.select("artist_name", "part", "track_id"), "track_id").select(
+        *pair, "part", "track_id", F.lit(1).cast("long").alias("tracks"))
+    shelves = tracks.groupBy("artist_name", "album_title", "part").agg(F.count("*").alias("tracks"))
+    own = albums.join(shelves, ["artist_name", "album_title"]).select(
+        *pair, "part", "tracks", "artist_score", F.struct("album_title", "album_score").alias("album"))
+    known = materialize(met.unionByName(own, allowMissingColumns=True).groupBy(*pair, "part").agg(
+        F.collect_set("track_id").alias("met"), F.map_from_entries(F.collect_list("album")).alias("albums"),
+        F.max("artist_score").alias("known_score"), F.sum("tracks").alias("tracks")))
+    # Of the artist's other tracks, as many of the dearest as can't all be met or on those albums.
+    enough = F.lit(length) + F.coalesce("tracks", F.lit(0))
+    liked = (albums.where(F.col("artist_score") > 0).select(*pair, "artist_score").distinct()
+             .join(known.groupBy(*pair).agg(F.sum("tracks").alias("tracks")), pair, "left")
+             .select(*pair, "artist_score", enough.alias("enough"))
+             .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("enough") - 1) / part)))))
+    wanted = liked.join(known.drop("tracks"), [*pair, "part"], "full").withColumn(
+        "artist_score", F.coalesce("artist_score", "known_score")).where(F.col("artist_score").isNotNull())
+
+    album_score = F.try_element_at("albums", F.col("album_title"))
+    offers = (wanted.join(tracks.select("artist_name", "part", "place", "track_id", "album_title", "cents"),
+                          ["artist_name", "part"])
+              .where(~F.coalesce(F.array_contains("met", F.col("track_id")), F.lit(False)))
+              .where(album_score.isNotNull() | (F.col("place") <= F.col("enough")))
+              .withColumn("preference", F.col("artist_score") + F.coalesce(album_score, F.lit(0)))
+              .where(F.col("preference") > 0)
+              .select(*pair, "place", "track_id", "preference", (F.col("preference") * F.col("cents")).alias("revenue")))
     best = Window.partitionBy("user_id").orderBy(F.desc("revenue"), "track_id")
-    return (offers.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= length)
+    chosen = offers.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= length).drop("track_id")
+    return (chosen.join(tracks, ["artist_name", "place"])
             .select("user_id", "rank", "track_id", "track_name", "artist_name", "album_title",
                     (F.col("cents") / 100).alias("unit_price"), "preference",
                     (F.col("revenue") / 100).alias("expected_revenue")))

@@ -121,3 +121,12 @@ def test_learnt_recommendations(spark, data_root, scratch):
     again = factors.recommend_tracks(training, path, some, block=500)
     assert {(r.user_id, r["rank"]): r.track_id for r in again.collect()} == {
         (u, k + 1): t for u in ("user_1", "user_2", "user_3") if u in got for k, t in enumerate(got[u])}
+
+
+def test_playlist_is_the_same_for_any_part_size(spark, sf001, capsys):
+    history, catalog = batch.user_history(spark, sf001, keep=("album_title",)), load_catalog(spark, sf001)
+    want = taste.revenue_playlist(history, catalog)
+    assert rows(want) and rows(taste.revenue_playlist(history, catalog, part=2)) == rows(want)
+    capsys.readouterr()
+    want.explain()
+    assert "LeftAnti" not in capsys.readouterr().out  # offers are not moved to be compared with what a user has met
