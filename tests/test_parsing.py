@@ -133,3 +133,10 @@ def test_numbers_in_text_fields_read_as_written(spark):
                                 LOG_SCHEMA)
     got = {r["offset"]: r["user_id"] for r in ev.parse_player_events(log).collect()}
     assert got == {i: want for i, (_, want) in enumerate(cases)}
+
+
+def test_filter_on_a_field_parses_payloads_once(spark, sf001, capsys):
+    events = ev.first_deliveries(read_log(spark, sf001, "listen_log"), ["page", "song", "userId"])
+    capsys.readouterr()
+    events.where("page = 'NextSong' and userId <> ''").explain()
+    assert capsys.readouterr().out.count("from_json(") == 1
