@@ -6,12 +6,12 @@ segment stands for the segment, so equal keys find all similar pairs. Sizes of
 similar sets are alike, so every size band has its own d. A 512-bit parity
 sketch, whose Hamming distance is at most the number of differing elements,
 drops pairs that only share a common passage. What is left is verified on the
-full sets.
+full sets, which are built for these pairs alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +29,12 @@ SHINGLE = 5
 #: closer sets agree more often. Sets of few elements are dealt out repeatedly.
 KEYS = 32
 SKETCH_BITS = 512
-#: Pairs of a set that are verified before the full comparison, to join near copies cheaply: some for
-#: every set, then more for those that none of them links.
-FIRST_LINKS = (2, 8)
+#: Pairs of a set that are verified before the full comparison, to join near copies cheaply.
+FIRST_LINKS = 8
 #: Sets under one key that a task compares with each other, or with another block of the key.
 BLOCK = 1024
+#: Elements of the sets that a task holds to verify their pairs, or to verify them against another such block.
+HELD = 1 << 20
 FILTER_BITS = 1 << 25
 #: Sets of up to so many elements enter their sketch whole; beyond, most of its bits would be random.
 WHOLE = 600
@@ -62,6 +63,11 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
             yield np.zeros(0, np.uint64)
 
 
+def set_name(items: np.ndarray) -> int:
+    """A hash of the whole set."""
+    return int((mix(items).sum() + np.uint64(len(items))).view(np.int64))
+
+
 def segment_keys(items: np.ndarray, band: int) -> np.ndarray:
     """Keys of the set's segments in a size band."""
     segments = int(2 * (_BANDS[band + 1] - 1) // 7) + 1
@@ -101,16 +107,19 @@ def sampling(band: int) -> int:
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Size and name of every text's set; keys and sketches only where the set is new to the batch."""
     for batch in batches:
         data, offsets = column_bytes(batch.column(2))
         sizes, names, bands, keys, sketches = [], [], [], [], []
+        met = set()
         for a, b in pieces(offsets):
             for items in shingle_sets(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]):
                 sizes.append(len(items))
-                if not len(items):
-                    names.append(None), bands.append(None), keys.append(None), sketches.append(None)
+                names.append(set_name(items) if len(items) else None)
+                if names[-1] is None or names[-1] in met:
+                    bands.append(None), keys.append(None), sketches.append(None)
                     continue
-                names.append(int((mix(items).sum() + np.uint64(len(items))).view(np.int64)))
+                met.add(names[-1])
                 band = int(np.searchsorted(_BANDS, len(items), side="right")) - 1
                 bands.append(band)
                 keys.append([segment_keys(items, k).view(np.int64) for k in (band, band + 1)])
@@ -122,35 +131,31 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "text_hash", "n_shingles", "set", "band", "keys", "sketches"])
 
 
-def _items(rows: DataFrame, candidates: DataFrame) -> DataFrame:
-    """``set`` and ``items``, all its shingle hashes, for one text of every candidate set.
+def _items(rows: DataFrame, samples: DataFrame) -> DataFrame:
+    """``set`` and ``items``, all its shingle hashes, for the texts in ``samples`` (``doc_id``, ``text_hash``).
 
-    A bit table of fixed size, made from the candidates' text hashes, spares
-    most other texts; the join then takes out those that it let through.
+    A bit table of fixed size, made from the samples, spares most other texts;
+    the few that it lets through come along.
     """
-    wanted = candidates.select("set", F.col("sample.doc_id").alias("id"), F.col("sample.text_hash").alias("hash"))
-    place = F.pmod("hash", F.lit(FILTER_BITS))
-    words = (wanted.groupBy(F.shiftright(place, 6).alias("word"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(hash, {FILTER_BITS}) & 63 as int))")).alias("bits"))
-             .toPandas())
+    place = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(FILTER_BITS)).alias("place")
+    words = (samples.select(place).groupBy(F.shiftright("place", 6).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")).toPandas())
     table = np.zeros(FILTER_BITS // 64, np.int64)
     table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place = batch.column(1).to_numpy() % FILTER_BITS
+            place = batch.column(0).to_numpy()
             batch = batch.filter(pa.array((table[place >> 6] >> (place & 63)) & 1 == 1))
-            data, offsets = column_bytes(batch.column(2))
+            data, offsets = column_bytes(batch.column(1))
             for a, b in pieces(offsets):
-                found = [x.view(np.int64) for x in
-                         shingle_sets(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])]
+                found = {set_name(x): x.view(np.int64) for x in
+                         shingle_sets(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])}
                 yield pa.RecordBatch.from_arrays(
-                    [*(c[a:b] for c in batch.columns[:2]), pa.array(found, pa.list_(pa.int64()))],
-                    names=["doc_id", "text_hash", "items"])
+                    [pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.list_(pa.int64()))],
+                    names=["set", "items"])
 
-    found = rows.mapInArrow(run, "doc_id long, text_hash long, items array<long>")
-    return found.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
-                      ).select("set", "items")
+    return rows.select(place, "text").mapInArrow(run, "set long, items array<long>")
 
 
 def _open_members(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -169,15 +174,44 @@ def _open_members(members: DataFrame, roots: DataFrame) -> DataFrame:
             .select("key", F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high"), "own", "set", "root"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` whose full sets are similar. Only sets that occur in a pair are moved."""
+def _similar(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A function that keeps those of its pairs whose sets, given beside them, are similar."""
+    def run(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+        place = {name: k for k, name in enumerate(sets["set"].to_pylist())}
+        lists = sets["items"].combine_chunks()
+        items, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+        kept = []
+        for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist(), strict=True):
+            i, j = place[a], place[b]
+            both = np.sort(np.concatenate([items[ends[i]:ends[i + 1]], items[ends[j]:ends[j + 1]]]))
+            shared = np.count_nonzero(both[1:] == both[:-1])
+            kept.append(shared * 100 >= (len(both) - shared) * percent)
+        return pairs.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+    return run
+
+
+def _verified(pairs: DataFrame, candidates: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` whose full sets are similar.
+
+    Only sets that occur in a pair are built. All pairs of a family, sets
+    connected by pairs, meet in one task, so a set moves once and not with
+    each of its pairs. Large families are dealt into blocks; every two blocks
+    with pairs between them meet apart.
+    """
     pairs = stored(pairs, "close-pairs")
-    sets = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "set", "left_semi")
-    sets = sets.dropDuplicates(["set"])  # a repeated row gives its set again
-    shared = F.size(F.array_intersect("left", "right"))
-    return (pairs.join(sets.select(F.col("set").alias("a"), F.col("items").alias("left")), "a")
-            .join(sets.select(F.col("set").alias("b"), F.col("items").alias("right")), "b")
-            .filter(shared * 100 >= (F.size("left") + F.size("right") - shared) * percent).select("a", "b"))
+    family = connected_components(pairs).withColumnRenamed("node", "set").join(candidates.select("set", "sample", "n"), "set")
+    blocks = family.groupBy("root").agg(F.ceil(F.sum("n") / HELD).cast("int").alias("blocks"))
+    family = stored(family.join(blocks, "root").select(
+        "set", "sample", "root", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int").alias("block")), "families")
+
+    cell = ["root", "low", "high"]
+    pairs = (pairs.join(family.select(F.col("set").alias("a"), "root", F.col("block").alias("block_a")), "a")
+             .join(family.select(F.col("set").alias("b"), F.col("block").alias("block_b")), "b")
+             .select("root", F.least("block_a", "block_b").alias("low"), F.greatest("block_a", "block_b").alias("high"),
+                     "a", "b"))
+    homes = pairs.select(*[F.col(c).alias(c) for c in cell], F.explode(F.array("a", "b")).alias("set")).distinct()
+    sets = _items(rows, family.select("sample.*")).join(homes, "set")
+    return pairs.groupBy(*cell).cogroup(sets.groupBy(*cell)).applyInArrow(_similar(percent), "a long, b long")
 
 
 def _close(percent: int) -> Column:
@@ -217,18 +251,16 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     features = stored(rows.mapInArrow(
         _features, "doc_id long, text_hash long, n_shingles long, set long, band int, "
         "keys array<array<long>>, sketches array<array<long>>"), "shingle-features")
-    named = features.filter("set is not null")
-    keys = (named.groupBy("set").agg(F.first("keys").alias("keys"))
-            .select("set", F.explode(F.flatten("keys")).alias("key")).repartition("key"))
+    named = features.filter("keys is not null")
+    keys = named.select("set", F.explode(F.flatten("keys")).alias("key")).repartition("key")
     shared = (keys.groupBy("key").agg(F.min("set").alias("least"), F.max("set").alias("most"))
               .filter("least <> most").select("key"))
-    members = stored(keys.join(shared, "key"), "shared-segments")
+    members = stored(keys.join(shared, "key").distinct(), "shared-segments")
 
     candidates = stored(
         named.join(members.select("set").distinct(), "set", "left_semi").groupBy("set").agg(
             F.min(F.struct("doc_id", "text_hash")).alias("sample"), F.first("n_shingles").alias("n"),
             F.first("band").alias("band"), F.first("sketches").alias("sketches")), "candidate-sets")
-    sets = stored(_items(rows, candidates), "shingle-sets")
 
     # Near copies of one text are first linked through one member of theirs, chosen anew for every key.
     traits = candidates.select("set", "n", "band", "sketches")
@@ -240,12 +272,9 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
              .join(side(traits, "a"), "set_a").join(side(traits, "b"), "set_b")
              .filter(_close(percent)))
     some = Window.partitionBy("a").orderBy(F.xxhash64("a", "b"), "b")
-    pairs = stored(pairs.select(F.col("set_a").alias("a"), F.col("set_b").alias("b"))
-                   .withColumn("number", F.row_number().over(some)).filter(F.col("number") <= FIRST_LINKS[1]), "first-pairs")
-    early = F.col("number") <= FIRST_LINKS[0]
-    links = stored(_verified(pairs.filter(early).select("a", "b"), sets, percent), "similar-pairs")
-    more = pairs.filter(~early).join(links.select(F.explode(F.array("a", "b")).alias("a")).distinct(), "a", "left_anti")
-    links = links.union(stored(_verified(more.select("a", "b"), sets, percent), "similar-pairs"))
+    pairs = (pairs.select(F.col("set_a").alias("a"), F.col("set_b").alias("b"))
+             .withColumn("number", F.row_number().over(some)).filter(F.col("number") <= FIRST_LINKS).select("a", "b"))
+    links = stored(_verified(pairs, candidates, rows, percent), "similar-pairs")
 
     # Keys that still hold several groups are compared in full; a pair counts at the first of them it shares.
     inside = stored(_open_members(members, connected_components(links)), "open-segments")
@@ -256,7 +285,7 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
         & ((F.col("low") == F.col("high")) | (F.col("own_a") != F.col("own_b")))
         & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & _close(percent)
         & (F.col("key") == F.array_min(F.array_intersect("keys_a", "keys_b"))))
-    rest = _verified(pairs.select(F.col("set_a").alias("a"), F.col("set_b").alias("b")), sets, percent)
+    rest = _verified(pairs.select(F.col("set_a").alias("a"), F.col("set_b").alias("b")), candidates, rows, percent)
     roots = connected_components(links.union(rest))
 
     grouped = features.select("doc_id", "text_hash", "n_shingles", "set").join(

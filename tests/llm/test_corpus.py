@@ -16,6 +16,7 @@ import pytest
 import corpus_pipeline
 from cadence.llm import (decontaminate, jaccard, language, mixing, neighbours, quality, substrings, token_counts,
                          toxicity, warc)
+from cadence.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string, size string"
 SYLLABLES = {"xx": "ba de fi go lu mar nes pol".split(), "yy": "ska tro vik zem hul jyx orn qua".split()}
@@ -66,6 +67,30 @@ def test_groups_equal_brute_force(docs):
     assert sorted(((str(r[0]), r[1], r[2]) for r in got), key=str) == expected
 
 
+def test_groups_do_not_depend_on_blocks(spark, monkeypatch):
+    rng = random.Random(6)
+    text, rows = prose(rng, words=120).split(), []
+    for k in range(80):  # neighbours are similar, the first and the last text are not
+        text[rng.randrange(len(text))] = f"changed{k}"
+        rows.append((k, " ".join(text)))
+    docs = spark.createDataFrame([*rows, rows[5], (100, prose(rng))], "doc_id long, text string")
+    monkeypatch.setattr(jaccard, "HELD", 500)
+    got = jaccard.similar_documents(docs).select("doc_id", "component_id").collect()
+    assert sorted(map(tuple, got)) == sorted([*((k, 0) for k, _ in rows), (5, 0), (100, 100)])
+
+
+def test_full_sets_are_built_for_close_pairs_only(spark):
+    rng = random.Random(7)
+    common = prose(rng, words=900)  # brings all texts together, but makes none similar
+    texts = [f"{prose(rng, words=900)} {common}" for _ in range(150)]
+    folder = checkpoint_root(spark).removeprefix("file:")
+    written = lambda: sum(os.path.getsize(os.path.join(d, f)) for d, _, names in os.walk(folder) for f in names)
+    before = written()
+    groups = jaccard.similar_documents(spark.createDataFrame(enumerate(texts), "doc_id long, text string"))
+    assert groups.select("component_id").distinct().count() == len(texts)
+    assert written() - before < sum(map(len, texts)) / 4
+
+
 def test_repeats_equal_brute_force(docs):
     rows = [(2 ** 63 if i is None else i, (t or "").encode()) for i, t in plain(docs)]
     first = {}
